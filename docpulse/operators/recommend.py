@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docpulse.operators.ratings import encode_ids
+from docpulse.session import materialize
 
 # Parameter grid: rank, regularisation and iteration counts; 8 fits in all.
 DEFAULT_GRID = {"rank": (8, 12), "reg_param": (1.0, 10.0), "max_iter": (10, 20)}
@@ -52,44 +54,48 @@ def scored_error(model: ALSModel, rows: DataFrame) -> DataFrame:
 
 def train_recommender(splits: DataFrame, users: DataFrame, items: DataFrame, path: str,
                       grid: dict[str, Sequence] = DEFAULT_GRID, seed: int = 42,
-                      blocks: int = 4) -> DataFrame:
+                      blocks: int = 2, parallelism: int = 8) -> DataFrame:
     """Fit ALS for every grid point on ``train``, choose the best on ``validation``, save it.
 
     ``splits`` holds encoded ratings with a ``split`` column.  Validation RMSE counts only
     rows whose user and item occur in the training split.  The lowest RMSE wins, ties to
     the first grid point in (rank, reg_param, max_iter) order.  The winner is saved with
     the dictionaries, without a refit.  Returns one row per grid point.
+
+    Grid points are fitted concurrently from ``parallelism`` threads, each submitting its
+    own Spark jobs; the choice does not depend on the order in which fits finish.
     """
     spark = splits.sparkSession
-    train = splits.where(F.col("split") == "train").select("user_code", "item_code", "rating")
-    validation = splits.where(F.col("split") == "validation").select("user_code", "item_code", "rating")
+    rows = materialize(splits.select("split", "user_code", "item_code", "rating"))
+    train = rows.where(F.col("split") == "train").drop("split")
+    validation = rows.where(F.col("split") == "validation").drop("split")
     if validation.isEmpty():
         raise ValueError("the validation split is empty; the model cannot be chosen")
     if train.isEmpty():
         raise ValueError("the training split is empty")
-    train = train.persist()
-    validation = validation.persist()
+    points = list(itertools.product(
+        sorted(grid["rank"]), sorted(grid["reg_param"]), sorted(grid["max_iter"])
+    ))
+
+    def fit(point):
+        rank, reg, iters = point
+        model = _als(rank, reg, iters, seed, blocks).fit(train)
+        return model, scored_error(model, validation).first()["rmse"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = list(pool.map(fit, points))
     results, best, best_model = [], None, None
-    try:
-        for rank, reg, iters in itertools.product(
-            sorted(grid["rank"]), sorted(grid["reg_param"]), sorted(grid["max_iter"])
-        ):
-            model = _als(rank, reg, iters, seed, blocks).fit(train)
-            row = scored_error(model, validation).first()
-            rmse = row["rmse"]
-            results.append((int(rank), float(reg), int(iters), rmse))
-            if rmse is not None and not math.isnan(rmse) and (best is None or rmse < best[3]):
-                best, best_model = results[-1], model
-    finally:
-        train.unpersist()
-        validation.unpersist()
+    for (rank, reg, iters), (model, rmse) in zip(points, fitted):
+        results.append((int(rank), float(reg), int(iters), rmse))
+        if rmse is not None and not math.isnan(rmse) and (best is None or rmse < best[3]):
+            best, best_model = results[-1], model
     if best_model is None:
         raise ValueError("no grid point could be scored on the validation split")
     best_model.write().overwrite().save(f"{path}/model")
     users.write.mode("overwrite").parquet(f"{path}/users")
     items.write.mode("overwrite").parquet(f"{path}/items")
-    rows = [(r, g, i, e, (r, g, i, e) == best) for r, g, i, e in results]
-    return spark.createDataFrame(rows, GRID_SCHEMA)
+    report = [(r, g, i, e, (r, g, i, e) == best) for r, g, i, e in results]
+    return spark.createDataFrame(report, GRID_SCHEMA)
 
 
 def load_recommender(spark: SparkSession, path: str) -> tuple[ALSModel, DataFrame, DataFrame]:

@@ -12,9 +12,18 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-RECORD_TYPE = "array<struct<byte_offset:bigint,char_offset:bigint,line:string>>"
-TOKEN_TYPE = "array<struct<token:string,begin_offset:bigint,end_offset:bigint>>"
+from pyspark.sql import types as T
+
+RECORD_TYPE = T.ArrayType(T.StructType([
+    T.StructField("byte_offset", T.LongType()),
+    T.StructField("char_offset", T.LongType()),
+    T.StructField("line", T.StringType()),
+]))
+TOKEN_TYPE = T.ArrayType(T.StructType([
+    T.StructField("token", T.StringType()),
+    T.StructField("begin_offset", T.LongType()),
+    T.StructField("end_offset", T.LongType()),
+]))
 
 # A token is a maximal run of letters (L), marks (M) and decimal digits (Nd).
 TOKEN_PATTERN = regex.compile(r"[\p{L}\p{M}\p{Nd}]+")
