@@ -17,12 +17,52 @@ from pyspark.sql import functions as F
 from docpulse.session import materialize
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Parquet table."""
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or an object store)."""
+    fs, jvm = _file_system(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system."""
+    fs, jvm = _file_system(spark, path)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a committed Parquet table."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty frame with ``schema`` when nothing was written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows into the ``batch_id`` partition of ``path``.
+
+    Replaying a batch id replaces that partition only, so a retried batch never writes
+    its rows twice.
+    """
+    out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
