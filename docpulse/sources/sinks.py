@@ -37,8 +37,19 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Parquet table."""
-    return path_exists(spark, f"{path}/_SUCCESS")
+    """True when ``path`` holds committed table data (files or partition folders).
+
+    A dynamic-partition write leaves no ``_SUCCESS`` marker at the table root, so the
+    folder's visible entries are checked instead; staging folders start with '.' or '_'.
+    """
+    if not is_directory(spark, path):
+        return False
+    fs, jvm = _file_system(spark, path)
+    for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
+        name = status.getPath().getName()
+        if not name.startswith((".", "_")):
+            return True
+    return False
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:

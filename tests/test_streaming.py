@@ -62,7 +62,11 @@ def link_files(files, folder, upto):
 
 def drop_last_commit(checkpoint):
     commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
-    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    # Forget the last commit, as if the job had died after writing but before committing.
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        path = f"{checkpoint}/commits/{name}"
+        if os.path.exists(path):
+            os.remove(path)
     return commits[-1]
 
 
