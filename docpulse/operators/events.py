@@ -199,11 +199,20 @@ def content_updates(activity: DataFrame, update_type: str = UPDATED) -> DataFram
 def activity_feed(raw: DataFrame, shape: str = "whole") -> DataFrame:
     """Mirror every topic record to the dashboard feed, before any decoding.
 
-    ``whole`` keeps the payload; ``wrapped`` wraps it as ``{"msg": payload}``.
+    ``whole`` keeps the payload; ``wrapped`` wraps it as ``{"msg": payload}``; ``cut``
+    keeps ``{"nodeId", "path", "type"}`` of a decodable payload, ``path`` holding its
+    ``activityData`` (records that are not JSON objects give ``{}``).
     """
     value = F.col("value")
     if shape == "wrapped":
         value = F.to_json(F.struct(value.alias("msg")))
+    elif shape == "cut":
+        obj = F.coalesce(parse_json_object(value), parse_json_object(_tail_from_brace(value)))
+        value = F.to_json(F.struct(
+            field(obj, "nodeId").alias("nodeId"),
+            field(obj, "activityData").alias("path"),
+            field(obj, "type").alias("type"),
+        ))
     elif shape != "whole":
         raise ValueError(f"unknown feed shape {shape!r}")
     return raw.select(*RECORD_KEY, value.alias("value"))

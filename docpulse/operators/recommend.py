@@ -139,22 +139,37 @@ def recommend(model: ALSModel, users: DataFrame, items: DataFrame, rated: DataFr
               requested: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-predicted documents each requested user has not rated.
 
-    ``rated`` holds ``(username, node_id)`` rows; ``requested`` holds ``username``.  The
-    model is asked for ``k`` plus the largest number of items any requested user has
-    rated, so that after removing rated items at least ``k`` candidates remain for each
-    user (or all of them).  Ties in score go to the smaller ``node_id``.
+    ``rated`` holds ``(username, node_id)`` rows; ``requested`` holds ``username``.  A user
+    who rated ``s`` items needs the model's top ``k + s`` to be sure of ``k`` unrated ones
+    (or all of them).  Users are grouped in bands of ``s`` (powers of two), and each band
+    asks the model for ``k`` plus its band's bound, so a heavy user does not widen the
+    top-N of everyone else.  Ties in score go to the smaller ``node_id``.
     """
     wanted = requested.select("username").distinct().join(users, "username")
     seen = (
         rated.select("username", "node_id").distinct()
         .join(wanted.select("username"), "username", "left_semi")
     )
-    most_seen = seen.groupBy("username").count().select(F.max("count")).first()[0] or 0
-    n = k + int(most_seen)
-    recs = model.recommendForUserSubset(wanted.select("user_code"), n)
-    exploded = recs.select(
-        "user_code", F.explode("recommendations").alias("r")
-    ).select("user_code", F.col("r.item_code").alias("item_code"), F.col("r.rating").alias("score"))
+    seen_counts = seen.groupBy("username").agg(F.count(F.lit(1)).alias("s"))
+    banded = wanted.join(seen_counts, "username", "left").select(
+        "username", "user_code",
+        F.ceil(F.log2(F.coalesce(F.col("s"), F.lit(0)) + 1)).cast("int").alias("band"),
+    )
+    bands = sorted(r.band for r in banded.select("band").distinct().collect())
+    parts = []
+    for band in bands:
+        subset = banded.where(F.col("band") == band).select("user_code")
+        recs = model.recommendForUserSubset(subset, k + (1 << band))
+        parts.append(recs.select("user_code", F.explode("recommendations").alias("r")))
+    if not parts:
+        return requested.sparkSession.createDataFrame(
+            [], "username string, rank int, node_id string, score double")
+    exploded = parts[0]
+    for part in parts[1:]:
+        exploded = exploded.unionByName(part)
+    exploded = exploded.select(
+        "user_code", F.col("r.item_code").alias("item_code"), F.col("r.rating").alias("score")
+    )
     named = exploded.join(wanted, "user_code").join(items, "item_code")
     unseen = named.join(seen, ["username", "node_id"], "left_anti")
     order = Window.partitionBy("username").orderBy(F.col("score").desc(), F.col("node_id").asc())

@@ -17,6 +17,7 @@ from docpulse.operators import sites
 from docpulse.operators import trending as tr
 from docpulse.operators.control import decode_control_commands as decode_commands
 from docpulse.plans.logs import ACCEPTED_LOG_SQL, accepted_rows
+from docpulse.session import materialize
 from docpulse.sources import tables
 from docpulse.vocabulary import (
     ACTIVITY_EVENT_CLASS, COMMENTED, DOCUMENT_PAGE_PREFIX, FOLDER_PAGE_PREFIX, INTEREST_TYPES,
@@ -350,8 +351,16 @@ def event_user_node_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def related_nodes(spark: SparkSession, root: str, year_month: str = RELATED_MONTH) -> DataFrame:
-    """Documents related to one month's interest events through other users."""
-    delta = interest_events(spark, root).where(F.col("year_month") == year_month)
+    """Documents related to one month's interest events through other users.
+
+    The month's interest rows feed four branches of the plan; they are checkpointed once
+    (three short columns) so that the payloads are decoded once, not once per branch.
+    """
+    delta = materialize(
+        interest_events(spark, root)
+        .where(F.col("year_month") == year_month)
+        .select("year_month", "username", "node_id")
+    )
     return gi.related_nodes(delta, gi.user_node_edges(delta))
 
 

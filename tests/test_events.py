@@ -85,3 +85,12 @@ def test_feed_mirrors_every_record(spark):
     values = [event(), "heartbeat", ""]
     feed = ev.activity_feed(records(spark, values)).orderBy("msg_offset").collect()
     assert [r.value for r in feed] == values
+
+
+def test_feed_shapes(spark):
+    values = [event(nodeId="d7"), "heartbeat"]
+    wrapped = [r.value for r in ev.activity_feed(records(spark, values), "wrapped").orderBy("msg_offset").collect()]
+    assert wrapped == [json.dumps({"msg": values[0]}, separators=(",", ":")), '{"msg":"heartbeat"}']
+    cut = [json.loads(r.value) for r in ev.activity_feed(records(spark, values), "cut").orderBy("msg_offset").collect()]
+    assert cut[0]["nodeId"] == "d7" and cut[0]["type"] == LIKED and "page" in cut[0]["path"]
+    assert cut[1] == {}

@@ -150,3 +150,17 @@ def test_tagging_with_a_callers_model(spark):
 
     got = sorted((r.begin_offset, r.entity) for r in en.tag_entities_with(records, load).collect())
     assert got == [(0, "Zoë"), (8, "Ada"), (12, "Byron"), (21, "Acme"), (36, "Paris")]
+
+
+def test_read_content_folder(spark, scratch):
+    import os
+
+    from docpulse.sources.content_files import read_content_folder
+
+    os.makedirs(f"{scratch}/a/b")
+    for rel, data in {"a/x.txt": b"hello", "a/b/y.pdf": b"%PDF", "a/b/z": b"zz", "a/w.docx": b"PK"}.items():
+        with open(f"{scratch}/{rel}", "wb") as fh:
+            fh.write(data)
+    got = {r.file_name: (r.size, r.mime_from_name) for r in read_content_folder(spark, scratch).collect()}
+    assert got == {"x.txt": (5, "text/plain"), "y.pdf": (4, "application/pdf"), "z": (2, "text/plain"),
+                   "w.docx": (2, "")}
