@@ -98,11 +98,13 @@ def decode_events(raw: DataFrame, event_class: str = ACTIVITY_EVENT_CLASS,
         "page": F.get_json_object(activity_data, "$.page"),
     }
     passthrough = [c for c in keep if c in raw.columns]
+    decoded = F.struct(
+        F.col("status"), *[F.when(ok, expr).alias(name) for name, expr in fields.items()]
+    )
+    # The fields come out of a generator, so filters on them (status, node id) stay above
+    # it and the optimizer cannot copy the parse into every predicate.
     return parsed.withColumn("status", status).select(
-        *RECORD_KEY,
-        *passthrough,
-        "status",
-        *[F.when(ok, expr).alias(name) for name, expr in fields.items()],
+        *RECORD_KEY, *passthrough, F.inline(F.array(decoded))
     )
 
 
