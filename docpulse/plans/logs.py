@@ -335,11 +335,13 @@ def run_monthly_log_analytics_job(lines: DataFrame, out: str,
         sinks.write_table(pop.popular_sites(engaged), f"{out}/popular_sites",
                           ["year_month"], ["site_id"])
         edges = gi.user_node_edges(engaged)
-        sinks.write_table(edges, f"{out}/nodes_by_user", ["year_month"], ["username", "node_id"])
+        sinks.write_table(edges, f"{out}/nodes_by_user", ["year_month"], ["username", "node_id"],
+                          cluster=True)
     finally:
         engaged.unpersist()
     stored_edges = sinks.read_table(spark, f"{out}/nodes_by_user", EDGE_SCHEMA)
-    sinks.write_table(stored_edges, f"{out}/users_by_node", ["year_month"], ["node_id", "username"])
+    sinks.write_table(stored_edges, f"{out}/users_by_node", ["year_month"], ["node_id", "username"],
+                      cluster=True)
     sinks.write_table(gi.user_node_interest(stored_edges), f"{out}/user_node_interest",
                       ["year_month"], ["username", "node_id"])
     return sinks.read_table(spark, f"{out}/popular_content", POPULAR_CONTENT_SCHEMA).select(

@@ -77,15 +77,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: Sequence[str]
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+                sort_by: Sequence[str] = (), mode: str = "overwrite",
+                cluster: bool = False) -> None:
     """Write ``df`` as a Parquet table, replacing only the partitions it contains.
 
-    Rows are clustered by the partition columns (one shuffle) and sorted within files by
-    ``sort_by``, so reads of one partition and key range touch few row groups.
+    Rows are sorted within each task by the partition columns and ``sort_by``, so files
+    hold sorted key runs and a read of one partition and key range skips most row groups.
+    With ``cluster`` the rows are first range-partitioned on those columns: a large month is
+    spread over many tasks, each writing one contiguous key range (fewer, tighter files for
+    lookup tables, at the cost of a sampling pass and a shuffle).  Without it the upstream
+    partitioning is kept and no shuffle is added.
     """
     out = df
-    if partition_by:
-        out = out.repartition(*partition_by)
+    if cluster and (partition_by or sort_by):
+        out = out.repartitionByRange(*partition_by, *sort_by)
     if sort_by or partition_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode(mode)
