@@ -31,8 +31,12 @@ def _field(i: int) -> Column:
 
 def _classified(lines: DataFrame, name_contains: str) -> DataFrame:
     """Lines of matching files with their fields and a reject reason (null when accepted)."""
+    # The fields come out of a generator, so the header and reason filters stay above it and
+    # the optimizer cannot copy the split into every pushed-down predicate; the file-name
+    # filter still reaches the Parquet scan.
     split = lines.where(F.col("file_name").contains(name_contains)).select(
-        "file_name", "line_no", "line", F.split(F.col("line"), "\t", -1).alias("fields")
+        "file_name", "line_no", "line",
+        F.inline(F.array(F.struct(F.split(F.col("line"), "\t", -1).alias("fields")))),
     )
     date_ok = _field(0).rlike(_DATE) & F.try_to_date(_field(0), "yyyyMMdd").isNotNull()
     code_ok = _field(4).rlike(_CODE) & F.expr("try_cast(fields[4] AS INT)").isNotNull()
