@@ -17,7 +17,7 @@ from docpulse.operators import sites
 from docpulse.operators import trending as tr
 from docpulse.operators.control import decode_control_commands as decode_commands
 from docpulse.plans.logs import ACCEPTED_LOG_SQL, accepted_rows
-from docpulse.session import materialize
+from docpulse.session import materialize, spread_small_input
 from docpulse.sources import tables
 from docpulse.vocabulary import (
     ACTIVITY_EVENT_CLASS, COMMENTED, DOCUMENT_PAGE_PREFIX, FOLDER_PAGE_PREFIX, INTEREST_TYPES,
@@ -259,7 +259,7 @@ FROM trending GROUP BY window_end
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return tables.activity_events(spark, root)
+    return spread_small_input(tables.activity_events(spark, root))
 
 
 def activities(spark: SparkSession, root: str) -> DataFrame:

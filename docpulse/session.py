@@ -82,3 +82,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if row_count_at_most(df, max_rows):
         return F.broadcast(df)
     return df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that reads as fewer partitions than the session's cores over all of them.
+
+    A table stored as one or two large row groups scans in one or two tasks, which would
+    leave an expensive per-row step (JSON decoding) on one core.  A round-robin repartition
+    fixes that for small inputs; an input with at least as many splits as cores — any large
+    table — is returned unchanged and gets no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
