@@ -35,6 +35,18 @@ def site_totals(activity: DataFrame, codes: Iterable[int] = SITE_CODES) -> DataF
     return filter_codes(activity, codes).groupBy("site_id").count()
 
 
+def active_users(activity: DataFrame, codes: Iterable[int] = ENGAGEMENT_CODES) -> DataFrame:
+    """Distinct users with engagement per month and site: ``(year_month, site_id, users)``.
+
+    Spark plans the distinct count in two aggregations: ``(month, site, user)`` is
+    de-duplicated first, partially in every task, so a site with most of the traffic is
+    spread over tasks by user before its users are counted.
+    """
+    return filter_codes(activity, codes).groupBy("year_month", "site_id").agg(
+        F.count_distinct("username").alias("users")
+    )
+
+
 def content_totals(activity: DataFrame, codes: Iterable[int] = ENGAGEMENT_CODES) -> DataFrame:
     """Engagement events per document over all months: ``(node_id, count)``."""
     return filter_codes(activity, codes).groupBy("node_id").count()

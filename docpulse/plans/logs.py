@@ -84,6 +84,11 @@ SELECT site_id, count(*) AS count
 FROM accepted WHERE activity_code IN ({_SITE_CODES}) GROUP BY site_id
 """
 
+SITE_ACTIVE_USERS_SQL = ACCEPTED_LOG_SQL + f"""
+SELECT year_month, site_id, count(DISTINCT username) AS users
+FROM accepted WHERE activity_code IN ({_CODES}) GROUP BY year_month, site_id
+"""
+
 CONTENT_TOTALS_SQL = ACCEPTED_LOG_SQL + f"""
 SELECT node_id, count(*) AS count
 FROM accepted WHERE activity_code IN ({_CODES}) GROUP BY node_id
@@ -220,6 +225,11 @@ def popular_sites(spark: SparkSession, root: str) -> DataFrame:
     return pop.popular_sites(accepted_rows(spark, root))
 
 
+def site_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct engaged users per site and month, from the exports."""
+    return pop.active_users(accepted_rows(spark, root))
+
+
 def content_totals(spark: SparkSession, root: str) -> DataFrame:
     """Engagement events per document over all months."""
     return pop.content_totals(accepted_rows(spark, root))
