@@ -56,13 +56,35 @@ def rank_within(counts: DataFrame, per: str, item: str, k: int | None = None) ->
     """Add ``rank`` (from 1) within each ``per`` group by count descending, then ``item``.
 
     With ``k`` only ranks up to ``k`` are kept; Spark plans the row-number filter as a
-    per-partition group limit before the final sort.
+    group limit in every task before the shuffle, so only ``k`` rows per task and group
+    move.  Without ``k`` the ranking is distributed (see :func:`distributed_rank`), so a
+    large group is never ranked in one task.
     """
+    if k is None:
+        return distributed_rank(counts, per, item)
     order = Window.partitionBy(per).orderBy(F.col("count").desc(), F.col(item).asc())
-    ranked = counts.withColumn("rank", F.row_number().over(order))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
-    return ranked
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def distributed_rank(counts: DataFrame, per: str, item: str) -> DataFrame:
+    """Exact row-number rank within ``per`` by count descending, then ``item``, at any group size.
+
+    Rows are range-partitioned on ``(per, count desc, item)``, so every task holds one
+    contiguous slice of the global order.  Rows are numbered within their slice, and each
+    slice's first number is the sum of the sizes of the slices of the same group before it.
+    The slice sizes form a table of at most groups x partitions rows.  ``(per, item)`` must
+    be unique, as it is for counts.
+    """
+    order = [F.col(per).asc(), F.col("count").desc(), F.col(item).asc()]
+    sliced = counts.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    sizes = sliced.groupBy(per, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(per).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(per, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(per, "_slice").orderBy(F.col("count").desc(), F.col(item).asc())
+    numbered = sliced.withColumn("_i", F.row_number().over(within))
+    return numbered.join(offsets, [per, "_slice"]).select(
+        *counts.columns, (F.col("_off") + F.col("_i")).cast("int").alias("rank")
+    )
 
 
 def ranked_content(activity: DataFrame) -> DataFrame:

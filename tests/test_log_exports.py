@@ -118,3 +118,19 @@ def test_ranked_content_counts_non_null_usernames(spark):
     ranked = {(r.year_month, r.node_id): (r["count"], r["rank"]) for r in pop.ranked_content(rows).collect()}
     assert ranked[("201506", "n1")] == (2, 1)
     assert ranked[("201506", "n2")] == (2, 2)
+
+
+def test_distributed_rank_matches_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    rng = random.Random(5)
+    # Invented counts: one month with many documents and ties, two small months.
+    rows = [("201601", f"n{i:04d}", rng.randint(1, 20)) for i in range(3000)]
+    rows += [("201602", "a", 1), ("201603", "b", 2), ("201603", "c", 2)]
+    counts = spark.createDataFrame(rows, "year_month string, node_id string, count long").repartition(7)
+    got = {(r.year_month, r.node_id): r["rank"] for r in pop.distributed_rank(counts, "year_month", "node_id").collect()}
+    order = Window.partitionBy("year_month").orderBy(F.col("count").desc(), F.col("node_id"))
+    want = {(r.year_month, r.node_id): r["rank"] for r in counts.withColumn("rank", F.row_number().over(order)).collect()}
+    assert got == want
