@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from docpulse.functions.ids import strip_version_suffix
 from docpulse.functions.time import utc_month
 from docpulse.operators import content as ct
 from docpulse.operators import entities as en
@@ -255,13 +256,13 @@ def start_entity_extraction(raw: DataFrame, content: DataFrame, gazetteer: DataF
     all in the batch's ``batch_id`` partition.  :func:`current_mentions` folds them so
     that the latest processing of a version replaces earlier ones.
     """
-    latest = ct.latest_content_versions(content)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = ev.content_updates(ev.activities_from_records(batch))
-        attached = materialize(ct.attach_content(updates, latest))
-        if attached.isEmpty():
+        updates = materialize(ev.content_updates(ev.activities_from_records(batch)))
+        if updates.isEmpty():
             return
+        lookups = updates.select(strip_version_suffix(F.col("node_id")).alias("node_id"))
+        latest = ct.latest_versions_of(content, lookups)
+        attached = materialize(ct.attach_content(updates, latest))
         found = attached.where(F.col("status") == "found").select("node_id").distinct()
         docs = latest.join(found, "node_id", "left_semi")
         converted = materialize(ct.extract_text(docs))
