@@ -17,11 +17,11 @@ from docpulse.operators import sites
 from docpulse.operators import trending as tr
 from docpulse.operators.control import decode_control_commands as decode_commands
 from docpulse.plans.logs import ACCEPTED_LOG_SQL, accepted_rows
-from docpulse.session import materialize, spread_small_input
-from docpulse.sources import tables
+from docpulse.session import materialize, run_dir, spread_small_input
+from docpulse.sources import sinks, tables
 from docpulse.vocabulary import (
-    ACTIVITY_EVENT_CLASS, COMMENTED, DOCUMENT_PAGE_PREFIX, FOLDER_PAGE_PREFIX, INTEREST_TYPES,
-    LIKED, RETRAIN_COMMAND, UPDATED,
+    ACTIVITY_EVENT_CLASS, COMMENTED, DASHBOARD_TOPIC, DOCUMENT_PAGE_PREFIX, FOLDER_PAGE_PREFIX,
+    INTEREST_TYPES, LIKED, RETRAIN_COMMAND, UPDATED,
 )
 
 # Month whose interest events form the batch of related_nodes.
@@ -300,8 +300,11 @@ def normalize_activities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Records that cannot become activity rows, with the reason."""
-    return ev.event_rejects(_raw(spark, root))
+    """Records that cannot become activity rows, written with the reason to a quarantine table."""
+    path = f"{run_dir(spark, 'event-rejects')}/event_rejects"
+    rejects = ev.event_rejects(_raw(spark, root))
+    sinks.write_table(rejects, path, ["reason"], ["topic_partition", "msg_offset"])
+    return sinks.read_table(spark, path, rejects.schema).select(*rejects.columns)
 
 
 def canonicalize_node_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -341,8 +344,11 @@ def union_activities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's most recent action on each document."""
-    return act.latest_activity(activities(spark, root))
+    """Each user's most recent action on each document, stored keyed by document and by user."""
+    path = f"{run_dir(spark, 'latest-activity')}/latest_activity"
+    latest = act.latest_activity(activities(spark, root))
+    act.write_latest_activity(latest, path)
+    return sinks.read_table(spark, f"{path}/by_node", latest.schema)
 
 
 def event_user_node_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -365,8 +371,13 @@ def related_nodes(spark: SparkSession, root: str, year_month: str = RELATED_MONT
 
 
 def interesting_nodes(spark: SparkSession, root: str) -> DataFrame:
-    """The dashboard message naming up to ten related documents."""
-    return gi.interesting_nodes(related_nodes(spark, root), 10)
+    """The dashboard message naming up to ten related documents, published without a key."""
+    message = gi.interesting_nodes(related_nodes(spark, root), 10)
+    path = f"{run_dir(spark, 'interesting-nodes')}/messages"
+    sinks.publish(message.select(F.lit(DASHBOARD_TOPIC).alias("topic"), "nodes", "value"), path=path)
+    return sinks.read_table(spark, path, "topic string, nodes array<string>, value string, key string").select(
+        "nodes", "value"
+    )
 
 
 def merge_site_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -400,6 +411,11 @@ def trending_top_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trending_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """One dashboard message per 20-second window with every document's count."""
-    return tr.trending_snapshots(trending_content(spark, root))
+    """One dashboard message per 20-second window with every document's count, published."""
+    snapshots = tr.trending_snapshots(trending_content(spark, root))
+    path = f"{run_dir(spark, 'trending-snapshots')}/messages"
+    sinks.publish(snapshots.select(F.lit(DASHBOARD_TOPIC).alias("topic"), "window_end", "value"), path=path)
+    return sinks.read_table(spark, path, "topic string, window_end timestamp, value string, key string").select(
+        "window_end", "value"
+    )
 

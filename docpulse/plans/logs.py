@@ -203,8 +203,11 @@ def read_activity_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Export lines that are neither headers nor valid rows, with the failing check."""
-    return logsrc.log_rejects(_lines(spark, root))
+    """Export lines that are neither headers nor valid rows, written to a quarantine table."""
+    path = f"{run_dir(spark, 'log-rejects')}/log_rejects"
+    rejects = logsrc.log_rejects(_lines(spark, root))
+    sinks.write_table(rejects, path, ["file_name"], ["line_no"])
+    return sinks.read_table(spark, path, rejects.schema).select(*rejects.columns)
 
 
 def filter_engagement_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -297,9 +300,12 @@ def log_duplicate_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def popular_content_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly popular-content rows as keyless JSON dashboard messages."""
+    """Monthly popular-content rows published as keyless JSON dashboard messages."""
     counts = pop.popular_content(accepted_rows(spark, root))
-    return sinks.to_messages(counts, DASHBOARD_TOPIC, ["year_month", "node_id", "count"])
+    messages = sinks.to_messages(counts, DASHBOARD_TOPIC, ["year_month", "node_id", "count"])
+    path = f"{run_dir(spark, 'popular-content-messages')}/messages"
+    sinks.publish(messages, path=path)
+    return sinks.read_table(spark, path, "topic string, value string, key string").select("topic", "value")
 
 
 # Jobs that write result tables.

@@ -106,8 +106,14 @@ def user_rating_history(spark: SparkSession, root: str, username: str = HISTORY_
 
 
 def encode_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Training ratings with dense 32-bit user and item codes."""
-    encoded, _, _ = rt.encode_ids(training_ratings(spark, root))
+    """Training ratings with dense 32-bit user and item codes; the dictionaries are saved."""
+    path = f"{run_dir(spark, 'dictionaries')}/recommender"
+    encoded, users, items = rt.encode_ids(training_ratings(spark, root))
+    users.write.mode("overwrite").parquet(f"{path}/users")
+    items.write.mode("overwrite").parquet(f"{path}/items")
+    saved_users = spark.read.parquet(f"{path}/users")
+    saved_items = spark.read.parquet(f"{path}/items")
+    encoded, _, _ = rt.encode_ids(training_ratings(spark, root), saved_users, saved_items)
     return encoded.select("username", "node_id", "activity_type", "rating", "user_code", "item_code")
 
 

@@ -150,8 +150,9 @@ def publish(messages: DataFrame, sink_format: str = "parquet", path: str | None
             **options: str) -> None:
     """Send messages with a null key to a message sink.
 
-    ``sink_format='kafka'`` writes to the ``topic`` column of each row (pass
-    ``kafka.bootstrap.servers``); a file format appends the rows to ``path``.
+    ``sink_format='kafka'`` writes ``topic``, a null ``key`` and ``value`` to Kafka (pass
+    ``kafka.bootstrap.servers``).  A file format appends the rows, with a null ``key`` and
+    any extra columns (such as a window end) kept for replays, to ``path``.
     """
     out = messages.withColumn("key", F.lit(None).cast("string"))
     if sink_format == "kafka":

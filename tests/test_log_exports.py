@@ -134,3 +134,25 @@ def test_distributed_rank_matches_window(spark):
     order = Window.partitionBy("year_month").orderBy(F.col("count").desc(), F.col("node_id"))
     want = {(r.year_month, r.node_id): r["rank"] for r in counts.withColumn("rank", F.row_number().over(order)).collect()}
     assert got == want
+
+
+def test_monthly_job_rerun_replaces_only_its_months(spark, scratch):
+    from docpulse.plans.logs import EDGE_SCHEMA, run_monthly_log_analytics_job
+    from docpulse.sources import sinks
+
+    both = lines_frame(spark, {"repo_activity-201506.txt": JUNE, "repo_activity-201507.txt": JULY})
+    first = sorted(map(tuple, run_monthly_log_analytics_job(both, scratch).collect()))
+    again = sorted(map(tuple, run_monthly_log_analytics_job(both, scratch).collect()))
+    assert first == again == [("201506", "n1", 2), ("201506", "n2", 2), ("201506", "n3", 1), ("201507", "n1", 1)]
+    # A re-export of July alone, with different content, replaces July only.
+    july = [HEADER, tsv("20150702", "08:00:00", "g9", "u4", "7", "s3", "n9", "content", "x")]
+    rerun = run_monthly_log_analytics_job(lines_frame(spark, {"repo_activity-201507-rerun.txt": july}), scratch)
+    assert sorted(map(tuple, rerun.collect())) == [
+        ("201506", "n1", 2), ("201506", "n2", 2), ("201506", "n3", 1), ("201507", "n9", 1)]
+    edges = sinks.read_table(spark, f"{scratch}/users_by_node", EDGE_SCHEMA).where("year_month = '201507'")
+    assert [(r.username, r.node_id) for r in edges.collect()] == [("u4", "n9")]
+    interest = spark.read.parquet(f"{scratch}/user_node_interest").where("year_month = '201506'")
+    assert interest.count() == 3
+    rejects = sinks.read_or_empty(spark, f"{scratch}/log_rejects",
+                                  "file_name string, line_no int, reason string, line string")
+    assert rejects.count() == 0
