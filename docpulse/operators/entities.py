@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docpulse.session import broadcast_if_small
 from docpulse.vocabulary import ENTITY_LABELS
 
+# Tasks run this module's code in Python workers; pickling it by value ships it with the
+# tasks, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MENTION_COLUMNS = [
     "node_id", "node_version", "entity_type", "entity", "begin_offset", "end_offset",
     "probability", "context", "count",

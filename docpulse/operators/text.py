@@ -8,22 +8,29 @@ document's text never leaves the task that read it.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tasks run this module's code in Python workers; pickling it by value ships it with the
+# tasks, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECORD_TYPE = T.ArrayType(T.StructType([
     T.StructField("byte_offset", T.LongType()),
     T.StructField("char_offset", T.LongType()),
     T.StructField("line", T.StringType()),
 ]))
-TOKEN_TYPE = T.ArrayType(T.StructType([
-    T.StructField("token", T.StringType()),
-    T.StructField("begin_offset", T.LongType()),
-    T.StructField("end_offset", T.LongType()),
-]))
+TOKEN_TYPE = T.StructType([
+    T.StructField("token", T.ArrayType(T.StringType())),
+    T.StructField("begin_offset", T.ArrayType(T.LongType())),
+    T.StructField("end_offset", T.ArrayType(T.LongType())),
+])
 
 # A token is a maximal run of letters (L), marks (M) and decimal digits (Nd).
 TOKEN_PATTERN = regex.compile(r"[\p{L}\p{M}\p{Nd}]+")
@@ -52,14 +59,12 @@ def records_of(text: str | None, delimiter: str) -> list[dict] | None:
     return out
 
 
-def tokens_of(text: str | None) -> list[dict] | None:
-    """Tokens of ``text`` with code-point offsets, end exclusive."""
+def tokens_of(text: str | None) -> tuple[list, list, list] | tuple[None, None, None]:
+    """Tokens of ``text`` with code-point offsets (end exclusive), as three parallel lists."""
     if text is None:
-        return None
-    return [
-        {"token": m.group(), "begin_offset": m.start(), "end_offset": m.end()}
-        for m in TOKEN_PATTERN.finditer(text)
-    ]
+        return None, None, None
+    found = [(m.group(), m.start(), m.end()) for m in TOKEN_PATTERN.finditer(text)]
+    return [f[0] for f in found], [f[1] for f in found], [f[2] for f in found]
 
 
 def split_records(docs: DataFrame, delimiter: str = "\n") -> DataFrame:
@@ -81,12 +86,24 @@ def split_records(docs: DataFrame, delimiter: str = "\n") -> DataFrame:
 
 
 @F.pandas_udf(TOKEN_TYPE)
-def _tokenize(texts: pd.Series) -> pd.Series:
-    return texts.map(tokens_of)
+def _tokenize(texts: pd.Series) -> pd.DataFrame:
+    tokens, begins, ends = zip(*texts.map(tokens_of)) if len(texts) else ((), (), ())
+    return pd.DataFrame({"token": list(tokens), "begin_offset": list(begins), "end_offset": list(ends)})
 
 
 def tokenize(docs: DataFrame) -> DataFrame:
-    """One row per token of each text, with code-point offsets (end exclusive)."""
+    """One row per token of each text, with code-point offsets (end exclusive).
+
+    The UDF returns three parallel arrays per text (cheap to move through Arrow); Spark
+    zips and explodes them.
+    """
+    cut = _tokenize(F.col("text"))
     return docs.select(
-        "node_id", "node_version", F.explode(_tokenize(F.col("text"))).alias("t")
-    ).select("node_id", "node_version", "t.token", "t.begin_offset", "t.end_offset")
+        "node_id", "node_version",
+        F.explode(F.arrays_zip(cut["token"], cut["begin_offset"], cut["end_offset"])).alias("t"),
+    ).select(
+        "node_id", "node_version",
+        F.col("t.token").alias("token"),
+        F.col("t.begin_offset").alias("begin_offset"),
+        F.col("t.end_offset").alias("end_offset"),
+    )

@@ -14,6 +14,7 @@ from docpulse.operators import entities as en
 from docpulse.operators import events as ev
 from docpulse.operators import text as tx
 from docpulse.plans.events import ACTIVITY_SQL, activities
+from docpulse.session import spread_small_input
 from docpulse.sources import tables
 from docpulse.vocabulary import UPDATED
 
@@ -59,9 +60,13 @@ def content(spark: SparkSession, root: str) -> DataFrame:
     return tables.content_store(spark, root)
 
 
+def spread_content(spark: SparkSession, root: str) -> DataFrame:
+    return spread_small_input(content(spark, root))
+
+
 def texts(spark: SparkSession, root: str) -> DataFrame:
     """Text of every stored version that converted."""
-    return ct.extract_text(content(spark, root)).where(F.col("status") == "ok")
+    return ct.extract_text(spread_content(spark, root)).where(F.col("status") == "ok")
 
 
 def tokens(spark: SparkSession, root: str) -> DataFrame:
