@@ -57,10 +57,12 @@ LEFT JOIN latest l ON l.node_id = u.lookup
 
 
 def content(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored document version."""
     return tables.content_store(spark, root)
 
 
 def spread_content(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored document version, spread over all cores when the table is small."""
     return spread_small_input(content(spark, root))
 
 
@@ -70,10 +72,12 @@ def texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every converted text."""
     return tx.tokenize(texts(spark, root))
 
 
 def mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Entity mentions of every converted text, from the name list."""
     return en.tag_entities(tokens(spark, root), tables.gazetteer(spark, root))
 
 

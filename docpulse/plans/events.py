@@ -268,10 +268,12 @@ def activities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interest_events(spark: SparkSession, root: str) -> DataFrame:
+    """Previews, likes and comments of the activity topic."""
     return ev.interesting_events(activities(spark, root))
 
 
 def event_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly user-document edges of the activity topic's interest events."""
     return gi.user_node_edges(interest_events(spark, root))
 
 

@@ -58,6 +58,7 @@ def live_event_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_ratings_table(spark: SparkSession, root: str, out: str) -> str:
+    """Run the live ratings job over the activity topic into ``out``; returns the table path."""
     path = f"{out}/ratings"
     jobs.run_until_done(jobs.start_ratings(_events(spark, root), path, f"{out}/ratings-checkpoint",
                                            trigger=_TO_END))

@@ -188,10 +188,12 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accepted_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every valid export line (the input of all export counts)."""
     return logsrc.read_activity_log(_lines(spark, root))
 
 
 def log_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly user-document edges of the exports' engagement rows."""
     return gi.user_node_edges(pop.filter_codes(accepted_rows(spark, root)))
 
 

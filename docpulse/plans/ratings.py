@@ -72,14 +72,17 @@ FROM base
 
 
 def ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Implicit ratings of the activity topic with the default weights."""
     return rt.build_ratings(activities(spark, root))
 
 
 def training_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The training month's like and comment ratings."""
     return rt.select_ratings(ratings(spark, root), TRAINING_MONTH, TRAINING_TYPES)
 
 
 def training_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Training ratings with their train, validation or test split."""
     return rt.split_ratings(training_ratings(spark, root))
 
 
