@@ -23,8 +23,10 @@ def jobs() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params[:2]]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names == ["spark", "root"] and rest_optional:
                 found[name] = fn
     return found
 
