@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,13 +78,18 @@ def latest_activity(activity: DataFrame) -> DataFrame:
 def write_latest_activity(latest: DataFrame, path: str) -> None:
     """Store the latest actions twice: clustered by document and clustered by user.
 
-    Each copy is hash-partitioned on its lookup key and sorted within files, so a lookup
-    by document or by user reads few row groups.
+    Each copy is range-partitioned and sorted on its lookup key then the other key, so a
+    lookup by document or by user reads few row groups, and a user or document with a
+    large share of the rows is spread over several tasks.
     """
-    for key, other in (("node_id", "username"), ("username", "node_id")):
-        (
-            latest.repartition(key)
-            .sortWithinPartitions(key, other)
-            .write.mode("overwrite")
-            .parquet(f"{path}/by_{'node' if key == 'node_id' else 'user'}")
-        )
+    latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for key, other, name in (("node_id", "username", "by_node"), ("username", "node_id", "by_user")):
+            (
+                latest.repartitionByRange(key, other)
+                .sortWithinPartitions(key, other)
+                .write.mode("overwrite")
+                .parquet(f"{path}/{name}")
+            )
+    finally:
+        latest.unpersist()

@@ -54,7 +54,7 @@ def scored_error(model: ALSModel, rows: DataFrame) -> DataFrame:
 
 def train_recommender(splits: DataFrame, users: DataFrame, items: DataFrame, path: str,
                       grid: dict[str, Sequence] = DEFAULT_GRID, seed: int = 42,
-                      blocks: int = 2, parallelism: int = 8) -> DataFrame:
+                      blocks: int | None = None, parallelism: int = 4) -> DataFrame:
     """Fit ALS for every grid point on ``train``, choose the best on ``validation``, save it.
 
     ``splits`` holds encoded ratings with a ``split`` column.  Validation RMSE counts only
@@ -63,9 +63,13 @@ def train_recommender(splits: DataFrame, users: DataFrame, items: DataFrame, pat
     the dictionaries, without a refit.  Returns one row per grid point.
 
     Grid points are fitted concurrently from ``parallelism`` threads, each submitting its
-    own Spark jobs; the choice does not depend on the order in which fits finish.
+    own Spark jobs; the choice does not depend on the order in which fits finish.  ALS
+    splits users and items into ``blocks`` blocks each (by default the session's default
+    parallelism), so every iteration runs that many tasks.
     """
     spark = splits.sparkSession
+    if blocks is None:
+        blocks = max(1, spark.sparkContext.defaultParallelism)
     rows = materialize(splits.select("split", "user_code", "item_code", "rating"))
     train = rows.where(F.col("split") == "train").drop("split")
     validation = rows.where(F.col("split") == "validation").drop("split")
