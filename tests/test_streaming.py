@@ -145,3 +145,99 @@ def test_entity_job_replaces_a_versions_mentions(spark, data_dir, scratch):
     assert rows_of_spark(got) == rows_of_spark(want)
     notices = spark.read.parquet(f"{out}/notices")
     assert notices.select("value").distinct().count() == found.count()
+
+
+def invented_records(spark, folder, name, events):
+    """Write invented activity records (node, seconds after a base time, user) as one file."""
+    import datetime as dt
+    import json
+
+    from docpulse.vocabulary import ACTIVITY_EVENT_CLASS, LIKED
+
+    base_ms = 1451901600000
+    rows = []
+    for i, (node, seconds, user) in enumerate(events):
+        payload = json.dumps({"@class": ACTIVITY_EVENT_CLASS, "type": LIKED, "txnId": f"t{name}{i}",
+                              "siteId": "s1", "username": user, "nodeType": "content",
+                              "timestamp": base_ms + seconds * 1000, "nodeId": node, "paths": []})
+        rows.append((int(name) * 1000 + i, 0, dt.datetime(2016, 1, 4), None, payload))
+    df = spark.createDataFrame(rows, tables.SCHEMAS[tables.ACTIVITY_EVENTS])
+    df.coalesce(1).write.parquet(f"{folder}/staging-{name}")
+    staged = [f for f in os.listdir(f"{folder}/staging-{name}") if f.endswith(".parquet")][0]
+    os.makedirs(f"{folder}/source", exist_ok=True)
+    os.symlink(f"{folder}/staging-{name}/{staged}", f"{folder}/source/{name}.parquet")
+
+
+def test_trending_late_event_does_not_change_closed_windows(spark, scratch):
+    from docpulse.operators import trending as tr
+
+    out = f"{scratch}/out"
+    batches = [[("n1", 1, "u1"), ("n1", 5, "u1"), ("n1", 10, "u2"), ("n2", 12, "u1"), ("n2", 35, "u2")],
+               [("n3", 300, "u1")],
+               [("n1", 2, "u3")]]
+    for i, events in enumerate(batches):
+        invented_records(spark, scratch, str(i), events)
+        stream = read_event_stream(spark, f"{scratch}/source", max_files_per_trigger=1)
+        jobs.run_until_done(jobs.start_trending(stream, f"{out}/snapshots", f"{out}/ck", trigger=TO_END))
+    got = spark.read.parquet(f"{out}/snapshots").select("window_end", "value")
+    on_time = [e for b in batches[:1] for e in b]
+    df = spark.createDataFrame(
+        [(n, s) for n, s, _ in on_time], "node_id string, s int"
+    ).selectExpr("node_id", "timestamp_millis(1451901600000 + s * 1000) AS ts")
+    want = tr.trending_snapshots(tr.trending_content(df))
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_related_nodes_job_publishes_per_batch(spark, scratch):
+    from docpulse.operators import interest as gi
+
+    out = f"{scratch}/out"
+    first = [("d1", 1, "u1"), ("d1", 2, "u2"), ("d2", 3, "u2"), ("d1", 4, "u3"), ("d2", 5, "u3")]
+    second = [("d2", 6, "u4"), ("d3", 7, "u4")]
+    for i, events in enumerate([first, second]):
+        invented_records(spark, scratch, str(i), events)
+        stream = read_event_stream(spark, f"{scratch}/source", max_files_per_trigger=1)
+        jobs.run_until_done(jobs.start_related_nodes(stream, f"{out}/edges", f"{out}/messages", f"{out}/ck",
+                                                     trigger=TO_END))
+    messages = {r.batch_id: r.value for r in spark.read.parquet(f"{out}/messages").collect()}
+    assert messages[0] == '{"nodes":["d1"]}'
+    edges = spark.createDataFrame([("201601", u, n) for n, _, u in first + second],
+                                  "year_month string, username string, node_id string")
+    delta = spark.createDataFrame([("201601", u, n) for n, _, u in second],
+                                  "year_month string, username string, node_id string")
+    want = gi.interesting_nodes(gi.related_nodes(delta, gi.user_node_edges(edges))).collect()[0].value
+    assert messages[1] == want
+
+
+def test_retrain_on_command(spark, scratch):
+    import datetime as dt
+
+    from docpulse.operators import recommend as rec
+
+    ratings_path = f"{scratch}/ratings"
+    # Invented ratings for February 2016 with millisecond times spread over all splits.
+    rows = [("201602", "activity.documentlibrary.file-liked", f"u{u}", f"n{(u * 7 + i) % 11}", 10.0,
+             dt.datetime(2016, 2, 1) + dt.timedelta(milliseconds=u * 37 + i * 101))
+            for u in range(12) for i in range(6)]
+    spark.createDataFrame(rows, jobs.RATINGS_SCHEMA).write.partitionBy("year_month").parquet(ratings_path)
+    control = spark.createDataFrame(
+        [(0, dt.datetime(2016, 1, 27), '{"msg":"buildRecommender"}'),
+         (1, dt.datetime(2016, 2, 27), '{"msg":"buildRecommender","x":1}'),
+         (2, dt.datetime(2016, 2, 28), '{"msg":"BuildRecommender"}'),
+         (3, dt.datetime(2016, 2, 28), "oops")],
+        tables.SCHEMAS[tables.CONTROL_MESSAGES])
+    control.coalesce(1).write.parquet(f"{scratch}/control")
+    from docpulse.streaming.source import read_control_stream
+
+    def train(ratings, path):
+        encoded, users, items = rt.encode_ids(rt.split_ratings(ratings))
+        return rec.train_recommender(encoded, users, items, path,
+                                     grid={"rank": (2,), "reg_param": (0.1,), "max_iter": (3,)})
+
+    stream = read_control_stream(spark, f"{scratch}/control")
+    jobs.run_until_done(jobs.start_retrain_on_command(stream, ratings_path, f"{scratch}/models",
+                                                      f"{scratch}/runs", f"{scratch}/ck", train, TO_END))
+    runs = spark.read.parquet(f"{scratch}/runs").collect()
+    assert len(runs) == 1 and runs[0].year_month == "201602"
+    model, users, _ = rec.load_recommender(spark, runs[0].model_path)
+    assert model.userFactors.count() == users.join(model.userFactors, users.user_code == model.userFactors.id).count()
