@@ -56,6 +56,16 @@ def _start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], N
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
+def _send(messages: DataFrame, kafka: dict | None) -> None:
+    """Send the ``value`` column to Kafka without a key (at least once, like any Kafka sink)."""
+    if not kafka:
+        return
+    options = dict(kafka)
+    topic = options.pop("topic")
+    out = messages.select(F.lit(topic).alias("topic"), "value")
+    sinks.publish(out, "kafka", **options)
+
+
 def start_record_copy(raw: DataFrame, out: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Copy raw topic records to a Parquet table, exactly once per record.
@@ -161,28 +171,34 @@ def start_site_counts(raw: DataFrame, stored: DataFrame, counts_out: str, checkp
 
 def start_trending(raw: DataFrame, snapshots_out: str, checkpoint: str,
                    window: str = "20 seconds", slide: str = "10 seconds",
-                   watermark: str = "20 seconds", trigger: dict | None = None) -> StreamingQuery:
+                   watermark: str = "20 seconds", trigger: dict | None = None,
+                   kafka: dict | None = None) -> StreamingQuery:
     """Sliding per-document counts on event time, one snapshot message per closed window.
 
     Windows close when the watermark passes their end; later events for a closed window
-    are dropped.  Each batch's snapshots go to its own ``batch_id`` partition.
+    are dropped.  Each batch's snapshots go to its own ``batch_id`` partition and, with
+    ``kafka`` (``topic`` and ``kafka.bootstrap.servers``), to a Kafka topic without a key.
     """
     activity = ev.activities_from_records(raw)
     counts = tr.trending_content(activity, window, slide, watermark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(tr.trending_snapshots(batch), snapshots_out, batch_id)
+        snapshots = materialize(tr.trending_snapshots(batch))
+        sinks.write_batch(snapshots, snapshots_out, batch_id)
+        _send(snapshots, kafka)
 
     return _start(counts, checkpoint, handle, trigger, "trending", output_mode="append")
 
 
 def start_related_nodes(raw: DataFrame, edges_out: str, messages_out: str, checkpoint: str,
-                        k: int = 10, trigger: dict | None = None) -> StreamingQuery:
+                        k: int = 10, trigger: dict | None = None,
+                        kafka: dict | None = None) -> StreamingQuery:
     """Per batch of interest events: add the edges, then publish up to ``k`` related documents.
 
     The edge table is partitioned by month; the batch's months are merged with the new
     edges (a set union, so replays add nothing) before the related documents are computed
-    against the months' full edge sets.
+    against the months' full edge sets.  The message goes to the batch's partition of
+    ``messages_out`` and, with ``kafka``, to a Kafka topic without a key.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -203,8 +219,9 @@ def start_related_nodes(raw: DataFrame, edges_out: str, messages_out: str, check
         months = spark.read.schema(EDGE_SCHEMA).parquet(edges_out).join(
             delta.select("year_month").distinct(), "year_month", "left_semi"
         )
-        message = gi.interesting_nodes(gi.related_nodes(delta, months), k)
+        message = materialize(gi.interesting_nodes(gi.related_nodes(delta, months), k))
         sinks.write_batch(message, messages_out, batch_id)
+        _send(message, kafka)
 
     return _start(raw, checkpoint, handle, trigger, "related_nodes")
 
