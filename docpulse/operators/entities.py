@@ -7,6 +7,12 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import (
+    HashingTF, IndexToString, NGram, SQLTransformer, StringIndexer, VectorAssembler,
+)
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,3 +125,76 @@ def entity_counts(mentions: DataFrame) -> DataFrame:
     return mentions.groupBy("node_id", "node_version", "entity_type", "entity").agg(
         F.count(F.lit(1)).alias("count"), F.min("begin_offset").alias("begin_offset")
     )
+
+
+def labelled_tokens(gazetteer: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Training rows ``(token, label)``: the name list, plus corpus words not on it as ``O``.
+
+    The name list holds almost only names, so the distinct words of the corpus that are not
+    on it supply the examples of ordinary words.
+    """
+    listed = gazetteer.select("token", "label")
+    others = (
+        tokens.select("token").distinct()
+        .join(listed.select("token"), "token", "left_anti")
+        .withColumn("label", F.lit("O"))
+    )
+    return listed.unionByName(others)
+
+
+def train_token_model(gazetteer: DataFrame, path: str | None = None, max_iter: int = 30) -> PipelineModel:
+    """Train a token classifier on labelled tokens and optionally save it at ``path``.
+
+    ``gazetteer`` holds ``(token, label)`` rows, for example from :func:`labelled_tokens`.
+
+    Features are hashed character bigrams and trigrams of the token (with start and end
+    marks), plus whether it starts with a capital; the model is multinomial logistic
+    regression over the list's labels, ``O`` included.  Any saved Spark ML ``PipelineModel``
+    that reads a ``token`` column and writes ``predicted_label`` and ``probability`` can be
+    used by :func:`tag_entities_with_model` instead.
+    """
+    chars = SQLTransformer(statement=(
+        "SELECT *, split(concat('^', token, '$'), '') AS _chars, "
+        "CAST(substring(token, 1, 1) RLIKE '^[\\\\p{Lu}]' AS DOUBLE) AS _capital FROM __THIS__"
+    ))
+    stages = [
+        chars,
+        NGram(n=2, inputCol="_chars", outputCol="_bigrams"),
+        NGram(n=3, inputCol="_chars", outputCol="_trigrams"),
+        HashingTF(inputCol="_bigrams", outputCol="_bf", numFeatures=1 << 10),
+        HashingTF(inputCol="_trigrams", outputCol="_tf", numFeatures=1 << 10),
+        VectorAssembler(inputCols=["_bf", "_tf", "_capital"], outputCol="_features"),
+        StringIndexer(inputCol="label", outputCol="_label", handleInvalid="skip"),
+        LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
+                           maxIter=max_iter, regParam=0.001),
+    ]
+    fitted = Pipeline(stages=stages).fit(gazetteer.select("token", "label"))
+    indexer = fitted.stages[-2]
+    scoring = [stage for stage in fitted.stages if stage is not indexer]
+    model = PipelineModel(stages=[*scoring, IndexToString(
+        inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)])
+    if path is not None:
+        model.write().overwrite().save(path)
+    return model
+
+
+def tag_entities_with_model(tokens: DataFrame, model: PipelineModel) -> DataFrame:
+    """Tag tokens with a pretrained Spark ML model instead of a name list.
+
+    The model runs inside the JVM on every token; tokens it labels ``PERSON``, ``LOCATION``,
+    ``ORGANIZATION`` or ``MISC`` become mentions with the model's probability for that label.
+    The output has the columns of :func:`tag_entities`.
+    """
+    labels = F.create_map(*[F.lit(x) for kv in ENTITY_LABELS.items() for x in kv])
+    scored = model.transform(tokens.select("node_id", "node_version", "token", "begin_offset", "end_offset"))
+    return scored.select(
+        "node_id",
+        "node_version",
+        F.try_element_at(labels, F.col("predicted_label")).alias("entity_type"),
+        F.col("token").alias("entity"),
+        "begin_offset",
+        "end_offset",
+        F.array_max(vector_to_array("probability")).alias("probability"),
+        F.lit("").alias("context"),
+        F.lit(1).cast("bigint").alias("count"),
+    ).where(F.col("entity_type").isNotNull())

@@ -6,6 +6,7 @@ plain SQL can express, as an independent check run in DuckDB by the test suite.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from docpulse.operators import entities as en
 from docpulse.operators import events as ev
 from docpulse.operators import text as tx
 from docpulse.plans.events import ACTIVITY_SQL, activities
-from docpulse.session import spread_small_input
+from docpulse.session import materialize, run_dir, spread_small_input
 from docpulse.sources import tables
 from docpulse.vocabulary import UPDATED
 
@@ -136,6 +137,19 @@ def entities_by_node(spark: SparkSession, root: str) -> DataFrame:
     return en.entities_by_node(mentions(spark, root))
 
 
+def tag_entities_with_model(spark: SparkSession, root: str) -> DataFrame:
+    """Entity mentions from a token model trained, saved and loaded again.
+
+    The model learns names from the name list and ordinary words from the corpus words not on
+    it.  On the corpus it was trained on it mostly repeats the list; on new text it labels
+    words it has not seen by their spelling, which the name-list join cannot do.
+    """
+    path = f"{run_dir(spark, 'token-model')}/model"
+    corpus = materialize(tokens(spark, root))
+    en.train_token_model(en.labelled_tokens(tables.gazetteer(spark, root), corpus), path)
+    return en.tag_entities_with_model(corpus, PipelineModel.load(path))
+
+
 def entity_counts(spark: SparkSession, root: str) -> DataFrame:
     """Mentions per entity and document version, with the first offset."""
     return en.entity_counts(mentions(spark, root))
