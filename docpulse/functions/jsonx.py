@@ -10,12 +10,24 @@ _STARTS_WITH_BRACE = r"^[ \t\n\r]*\{"
 
 
 def parse_json_object(text: Column) -> Column:
-    """Parse ``text`` into a VARIANT when it is one JSON object, else null.
-
-    Arrays, scalars, ``null``, empty and broken text give null.  White space around
-    the object is allowed.
+    """Parse ``text`` into a VARIANT when it is exactly one JSON object, else null.
+
+    Arrays, scalars, ``null``, empty and broken text give null, and so does text after a
+    complete object: Spark's parser stops at the end of the first value, so the text is
+    parsed inside ``[...]``, where anything after the object breaks the array or shows up as
+    a second element.  Only text that goes on with ``]`` could still close that array early;
+    when the text holds a ``]`` it is also parsed as the value of ``{"k": ...}``, which such
+    text cannot close.  White space around the object is allowed.
     """
-    return F.when(text.rlike(_STARTS_WITH_BRACE), F.try_parse_json(text))
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
+    whole = (
+        text.rlike(_STARTS_WITH_BRACE)
+        & in_array.isNotNull()
+        & F.try_variant_get(in_array, "$[1]", "variant").isNull()
+        & ((F.instr(text, "]") == 0) | in_object.isNotNull())
+    )
+    return F.when(whole, F.try_variant_get(in_array, "$[0]", "variant"))
 
 
 def is_json_object(text: Column) -> Column:
