@@ -96,3 +96,28 @@ def test_model_tagging_has_mention_shape(spark, data_dir):
     rows = got.collect()
     assert rows and all(r.entity_type in {"person", "location", "org", "misc"} for r in rows)
     assert all(0.0 < r.probability <= 1.0 and r.end_offset - r.begin_offset == len(r.entity) for r in rows)
+
+
+def test_tags_and_counts_equal_brute_force(spark, root):
+    from collections import defaultdict
+
+    from docpulse.sources import tables
+
+    labels = {"PERSON": "person", "LOCATION": "location", "ORGANIZATION": "org", "MISC": "misc"}
+    names = {r.token: labels[r.label] for r in tables.gazetteer(spark, root).collect() if r.label in labels}
+    texts = texts_by_version(spark, root)
+    want = sorted((n, v, names[m.group()], m.group(), m.start(), m.end())
+                  for (n, v), t in texts.items() for m in TOKEN.finditer(t) if m.group() in names)
+    got = sorted((r.node_id, r.node_version, r.entity_type, r.entity, r.begin_offset, r.end_offset)
+                 for r in content.tag_entities(spark, root).collect())
+    assert got == want
+    counts = defaultdict(lambda: [0, None])
+    for n, v, etype, entity, begin, _ in want:
+        entry = counts[(n, v, etype, entity)]
+        entry[0] += 1
+        entry[1] = begin if entry[1] is None else min(entry[1], begin)
+    got_counts = {(r.node_id, r.node_version, r.entity_type, r.entity): [r["count"], r.begin_offset]
+                  for r in content.entity_counts(spark, root).collect()}
+    assert got_counts == dict(counts)
+    by_type = [(r.node_id, r.node_version, r.begin_offset) for r in content.entities_by_type(spark, root).collect()]
+    assert by_type == sorted((n, v, b) for n, v, t, _, b, _ in want if t == "person")
