@@ -24,6 +24,9 @@ from docpulse.session import materialize
 # Parameter grid: rank, regularisation and iteration counts; 8 fits in all.
 DEFAULT_GRID = {"rank": (8, 12), "reg_param": (1.0, 10.0), "max_iter": (10, 20)}
 
+# Training ratings per ALS block when the block count is not given.
+RATINGS_PER_BLOCK = 500_000
+
 GRID_SCHEMA = "rank int, reg_param double, max_iter int, validation_rmse double, chosen boolean"
 
 
@@ -64,12 +67,11 @@ def train_recommender(splits: DataFrame, users: DataFrame, items: DataFrame, pat
 
     Grid points are fitted concurrently from ``parallelism`` threads, each submitting its
     own Spark jobs; the choice does not depend on the order in which fits finish.  ALS
-    splits users and items into ``blocks`` blocks each (by default the session's default
-    parallelism), so every iteration runs that many tasks.
+    splits users and items into ``blocks`` blocks each, so every iteration runs that many
+    tasks; by default one block per ``RATINGS_PER_BLOCK`` training ratings, at most the
+    session's default parallelism.
     """
     spark = splits.sparkSession
-    if blocks is None:
-        blocks = max(1, spark.sparkContext.defaultParallelism)
     rows = materialize(splits.select("split", "user_code", "item_code", "rating"))
     train = rows.where(F.col("split") == "train").drop("split")
     validation = rows.where(F.col("split") == "validation").drop("split")
@@ -77,6 +79,9 @@ def train_recommender(splits: DataFrame, users: DataFrame, items: DataFrame, pat
         raise ValueError("the validation split is empty; the model cannot be chosen")
     if train.isEmpty():
         raise ValueError("the training split is empty")
+    if blocks is None:
+        blocks = -(-train.count() // RATINGS_PER_BLOCK)
+        blocks = max(1, min(spark.sparkContext.defaultParallelism, blocks))
     points = list(itertools.product(
         sorted(grid["rank"]), sorted(grid["reg_param"]), sorted(grid["max_iter"])
     ))
