@@ -27,10 +27,6 @@ ACTIVITY_COLUMNS = [
     "site_id", "activity_type", "node_type", "mime_type", "paths",
 ]
 
-DECODED_COLUMNS = [
-    "event_class", "activity_type", "txn_id", "site_id", "username", "node_type",
-    "event_ms", "node_id_raw", "mime_type", "paths", "title", "page",
-]
 
 
 def _tail_from_brace(value: Column) -> Column:

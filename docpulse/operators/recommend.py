@@ -18,7 +18,6 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docpulse.operators.ratings import encode_ids
 from docpulse.session import materialize
 
 # Parameter grid: rank, regularisation and iteration counts; 8 fits in all.
@@ -188,7 +187,3 @@ def recommend(model: ALSModel, users: DataFrame, items: DataFrame, rated: DataFr
         .select("username", "rank", "node_id", F.col("score").cast("double").alias("score"))
     )
 
-
-def encoded_splits(ratings_with_split: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Encode ids of split rating rows: ``(encoded, users, items)``."""
-    return encode_ids(ratings_with_split)

@@ -15,11 +15,6 @@ from docpulse.vocabulary import LOG_HEADER_FIRST_FIELD, LOG_NAME_PATTERN
 
 LOG_FIELD_COUNT = 9
 
-ACCEPTED_COLUMNS = [
-    "file_name", "line_no", "event_id", "ts", "year_month", "username",
-    "activity_code", "site_id", "node_id", "node_type", "mime_type",
-]
-
 _DATE = r"^[0-9]{8}$"
 _CODE = r"^-?[0-9]+$"
 _TIME = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"

@@ -36,7 +36,6 @@ ACTIVITY_SCHEMA = (
     "username string, node_id string, site_id string, activity_type string, node_type string, "
     "mime_type string, paths array<string>"
 )
-REJECT_SCHEMA = "topic_partition int, msg_offset bigint, arrived_at timestamp, reason string, value string"
 RATINGS_SCHEMA = (
     "year_month string, activity_type string, username string, node_id string, rating double, "
     "ts timestamp"
