@@ -28,7 +28,6 @@ ACTIVITY_COLUMNS = [
 ]
 
 
-
 def _tail_from_brace(value: Column) -> Column:
     return F.when(F.instr(value, "{") > 0, F.substring(value, F.instr(value, "{"), 1 << 30))
 
