@@ -47,6 +47,17 @@ def active_users(activity: DataFrame, codes: Iterable[int] = ENGAGEMENT_CODES) -
     )
 
 
+def content_type_mix(activity: DataFrame, codes: Iterable[int] = ENGAGEMENT_CODES) -> DataFrame:
+    """Engagement per month and content type: ``(year_month, mime_type, count, users)``.
+
+    ``count`` counts events and ``users`` distinct users; an empty content type is its own
+    group.  Both are aggregated in one pass with partial aggregation before the shuffle.
+    """
+    return filter_codes(activity, codes).groupBy("year_month", "mime_type").agg(
+        F.count(F.lit(1)).alias("count"), F.count_distinct("username").alias("users")
+    )
+
+
 def content_totals(activity: DataFrame, codes: Iterable[int] = ENGAGEMENT_CODES) -> DataFrame:
     """Engagement events per document over all months: ``(node_id, count)``."""
     return filter_codes(activity, codes).groupBy("node_id").count()

@@ -89,6 +89,11 @@ SELECT year_month, site_id, count(DISTINCT username) AS users
 FROM accepted WHERE activity_code IN ({_CODES}) GROUP BY year_month, site_id
 """
 
+CONTENT_TYPE_MIX_SQL = ACCEPTED_LOG_SQL + f"""
+SELECT year_month, mime_type, count(*) AS count, count(DISTINCT username) AS users
+FROM accepted WHERE activity_code IN ({_CODES}) GROUP BY year_month, mime_type
+"""
+
 CONTENT_TOTALS_SQL = ACCEPTED_LOG_SQL + f"""
 SELECT node_id, count(*) AS count
 FROM accepted WHERE activity_code IN ({_CODES}) GROUP BY node_id
@@ -235,6 +240,11 @@ def site_active_users(spark: SparkSession, root: str) -> DataFrame:
     return pop.active_users(accepted_rows(spark, root))
 
 
+def content_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement events and distinct users per content type and month, from the exports."""
+    return pop.content_type_mix(accepted_rows(spark, root))
+
+
 def content_totals(spark: SparkSession, root: str) -> DataFrame:
     """Engagement events per document over all months."""
     return pop.content_totals(accepted_rows(spark, root))

@@ -10,7 +10,7 @@ from tests.compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 CASES = [
     (logs, name) for name in (
         "read_activity_log", "log_rejects", "filter_engagement_codes", "popular_content",
-        "popular_sites", "site_active_users", "content_totals", "ranked_content", "monthly_top_content", "monthly_top_sites",
+        "popular_sites", "site_active_users", "content_type_mix", "content_totals", "ranked_content", "monthly_top_content", "monthly_top_sites",
         "user_node_edges", "node_pair_counts", "co_visitors", "user_node_interest",
         "unseen_node_interest", "user_node_interest_all_time", "node_user_lists", "user_node_lists",
         "popular_content_messages",
