@@ -39,8 +39,8 @@ latest AS (
 LATEST_CONTENT_VERSIONS_SQL = "WITH " + _LATEST_CTE + "SELECT * FROM latest"
 
 NORMALIZE_TIMESTAMPS_SQL = """
-SELECT node_id, node_version, modified_text, ts,
-       strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '+00:00' AS ts_iso
+SELECT node_id, node_version, modified_text, timezone('UTC', ts) AS ts,
+       strftime(timezone('UTC', ts), '%Y-%m-%dT%H:%M:%S') || '+00:00' AS ts_iso
 FROM (SELECT *, CASE WHEN regexp_full_match(modified_text,
           '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})')
         THEN try_strptime(regexp_replace(modified_text, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z') END AS ts

@@ -36,7 +36,7 @@ _PAGE_RE = (
 # CTEs from raw records to canonical activity rows (no leading WITH).
 EVENT_CTES = f"""
 parsed AS (
-  SELECT topic_partition, msg_offset, arrived_at, value,
+  SELECT topic_partition, msg_offset, timezone('UTC', arrived_at) AS arrived_at, value,
     CASE WHEN regexp_matches(value, '^[ \\t\\n\\r]*[{{]') AND json_valid(value) THEN value END AS whole,
     CASE WHEN strpos(value, '{{') > 0 AND json_valid(substr(value, strpos(value, '{{')))
          THEN substr(value, strpos(value, '{{')) END AS tail
@@ -176,7 +176,7 @@ LEFT JOIN (SELECT year_month, site_id, max(count) AS stored FROM site_count_hist
 """
 
 STORED_SITE_COUNTS_SQL = """
-SELECT year_month, site_id, count, written_at FROM (
+SELECT year_month, site_id, count, timezone('UTC', written_at) AS written_at FROM (
   SELECT *, row_number() OVER (PARTITION BY year_month, site_id
       ORDER BY written_at DESC, count DESC) AS r
   FROM site_count_history)
@@ -214,7 +214,7 @@ FROM (SELECT related_node_id, sum(paths) AS total FROM related GROUP BY related_
 """
 
 DECODE_CONTROL_COMMANDS_SQL = f"""
-SELECT msg_offset, arrived_at, command,
+SELECT msg_offset, timezone('UTC', arrived_at) AS arrived_at, command,
        CASE WHEN command = '{RETRAIN_COMMAND}' THEN 'retrain' ELSE 'ignore' END AS action
 FROM (SELECT msg_offset, arrived_at,
         CASE WHEN regexp_matches(value, '^[ \\t\\n\\r]*[{{]') AND json_valid(value)

@@ -20,7 +20,9 @@ from docpulse.streaming.source import read_control_stream, read_event_stream
 _TO_END = {"availableNow": True}
 
 # Live results that equal a batch query over the same records.
-READ_EVENT_STREAM_SQL = "SELECT topic_partition, msg_offset, arrived_at, value FROM activity_events"
+READ_EVENT_STREAM_SQL = (
+    "SELECT topic_partition, msg_offset, timezone('UTC', arrived_at) AS arrived_at, value FROM activity_events"
+)
 ACTIVITY_FEED_JOB_SQL = "SELECT topic_partition, msg_offset, value FROM activity_events"
 
 
