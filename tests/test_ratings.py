@@ -101,3 +101,26 @@ def test_recommender_recovers_planted_tastes(spark, scratch):
         if user in hidden:
             best = sorted(got)[0][2]
             assert best in hidden[user]
+
+
+def test_saved_model_is_the_chosen_grid_point(spark, scratch):
+    rng = random.Random(2)
+    ts = dt.datetime(2016, 2, 1)
+    # Invented ratings: 30 users, 25 items, graded scores with a user and an item effect.
+    rows = [(f"u{u}", f"i{i}", float(1 + (u % 5) + (i % 3)), ts + dt.timedelta(milliseconds=rng.randint(0, 10 ** 6)))
+            for u in range(30) for i in range(25) if rng.random() < 0.6]
+    df = spark.createDataFrame(rows, "username string, node_id string, rating double, ts timestamp")
+    encoded, users, items = rt.encode_ids(rt.split_ratings(df))
+    report = rec.train_recommender(encoded, users, items, f"{scratch}/model",
+                                   grid={"rank": (2, 4), "reg_param": (0.05, 1.0), "max_iter": (5,)}).collect()
+    chosen = [r for r in report if r.chosen]
+    assert len(chosen) == 1
+    best = min(r.validation_rmse for r in report)
+    first_best = [r for r in sorted(report, key=lambda r: (r.rank, r.reg_param, r.max_iter))
+                  if r.validation_rmse == best][0]
+    assert chosen[0] == first_best
+    model, _, _ = rec.load_recommender(spark, f"{scratch}/model")
+    assert model.rank == chosen[0].rank
+    validation = encoded.where("split = 'validation'")
+    again = rec.scored_error(model, validation).collect()[0].rmse
+    assert again == pytest.approx(chosen[0].validation_rmse, rel=1e-9)
