@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -295,17 +295,19 @@ def start_entity_extraction(raw: DataFrame, content: DataFrame, gazetteer: DataF
         sinks.write_batch(converted.select("node_id", "node_version", "status"), f"{out}/processed", batch_id)
         texts = converted.where(F.col("status") == "ok")
         mentions = materialize(en.tag_entities(tx.tokenize(texts), gazetteer))
-        sinks.write_batch(mentions.repartition("node_id"), f"{out}/mentions_by_node", batch_id,
-                          ["node_id", "node_version", "begin_offset"])
-        sinks.write_batch(mentions.repartition("entity_type"), f"{out}/mentions_by_type", batch_id,
-                          ["entity_type", "node_id", "node_version", "begin_offset"])
+        # Range partitioning on the full sort key keeps a large type (or document) from
+        # landing in one task; each task writes one sorted key range.
+        by_node = ["node_id", "node_version", "begin_offset"]
+        by_type = ["entity_type", "node_id", "node_version", "begin_offset"]
+        sinks.write_batch(mentions.repartitionByRange(*by_node), f"{out}/mentions_by_node", batch_id, by_node)
+        sinks.write_batch(mentions.repartitionByRange(*by_type), f"{out}/mentions_by_type", batch_id, by_type)
         notices = converted.select(F.to_json(F.struct(F.col("node_id").alias("nodeId"))).alias("value"))
         sinks.write_batch(notices, f"{out}/notices", batch_id)
 
     return _start(raw, checkpoint, handle, trigger, "entity_extraction")
 
 
-def current_mentions(spark, out: str) -> DataFrame:
+def current_mentions(spark: SparkSession, out: str) -> DataFrame:
     """Mentions of each processed document version from its latest processing batch."""
     processed = sinks.read_or_empty(
         spark, f"{out}/processed", "node_id string, node_version int, status string, batch_id bigint"
