@@ -14,6 +14,8 @@ Layout:
 * ``docpulse.operators``  the analytics, one module per subject
 * ``docpulse.plans``      batch jobs over a folder of input tables
 * ``docpulse.streaming``  live jobs over the activity and control topics
+
+``python -m docpulse --list`` lists the jobs; ``python -m docpulse JOB FOLDER --out PATH`` runs one.
 """
 
 __version__ = "0.1.0"
