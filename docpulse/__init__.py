@@ -9,7 +9,7 @@ jobs and Structured Streaming jobs share the same logic.
 
 Layout:
 
-* ``docpulse.functions``  column expressions (JSON, ids, time, text)
+* ``docpulse.functions``  column expressions (JSON objects, node ids, UTC time)
 * ``docpulse.sources``    readers for the raw inputs and result-table writers
 * ``docpulse.operators``  the analytics, one module per subject
 * ``docpulse.plans``      batch jobs over a folder of input tables
