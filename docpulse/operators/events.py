@@ -147,7 +147,11 @@ def event_rejects(raw: DataFrame, event_class: str = ACTIVITY_EVENT_CLASS) -> Da
     ``undecodable`` when no JSON object can be recovered, ``no_node_id`` when an activity
     event has no id of its own and no usable page.  Other event classes are not rejects.
     """
-    decoded = decode_events(raw, event_class, keep=("arrived_at", "value"))
+    return rejects_of_decoded(decode_events(raw, event_class, keep=("arrived_at", "value")))
+
+
+def rejects_of_decoded(decoded: DataFrame) -> DataFrame:
+    """The rejects of :func:`event_rejects` from rows already decoded with ``arrived_at`` and ``value``."""
     own = F.col("node_id_raw")
     has_node = (own.isNotNull() & (own != "")) | node_id_from_page(F.col("page")).isNotNull()
     reason = (

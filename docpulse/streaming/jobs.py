@@ -6,12 +6,17 @@ the work inside ``foreachBatch``.  ``foreachBatch`` runs a batch at least once,
 job writes in a way that a replayed batch id cannot double: rows go to the batch's own
 ``batch_id`` partition (replaced on replay), or are merged into a keyed table with an
 idempotent fold (max, newest-wins), or are counted in Spark's checkpointed state.
+
+A micro-batch has as many partitions as its source has splits (one per Kafka topic partition,
+one per file), often far fewer than the cluster's cores; handlers that decode payloads spread
+such small batches over all cores first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +32,7 @@ from docpulse.operators import sites
 from docpulse.operators import text as tx
 from docpulse.operators import trending as tr
 from docpulse.operators.control import decode_control_commands
-from docpulse.session import materialize
+from docpulse.session import materialize, spread_small_input
 from docpulse.sources import sinks
 from docpulse.vocabulary import DEFAULT_WEIGHTS, TRAINING_TYPES
 
@@ -102,16 +107,19 @@ def start_event_ingest(raw: DataFrame, activity_out: str, rejects_out: str, chec
                        trigger: dict | None = None) -> StreamingQuery:
     """Decode the activity topic into the activity table, quarantining bad records.
 
-    Each batch is decoded once (the batch is persisted for its two outputs) and written to
-    its own ``batch_id`` partition of both tables, so a replay replaces, never appends.
+    Each batch is decoded once; the decoded rows are kept for the batch's two outputs, which
+    go to their own ``batch_id`` partition of both tables, so a replay replaces, never appends.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        decoded = ev.decode_events(spread_small_input(batch), keep=("arrived_at", "value")).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
-            sinks.write_batch(ev.activities_from_records(batch), activity_out, batch_id)
-            sinks.write_batch(ev.event_rejects(batch), rejects_out, batch_id)
+            activity = ev.normalize_activities(ev.resolve_node_ids(decoded.drop("arrived_at", "value")))
+            sinks.write_batch(activity, activity_out, batch_id)
+            sinks.write_batch(ev.rejects_of_decoded(decoded), rejects_out, batch_id)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     return _start(raw, checkpoint, handle, trigger, "event_ingest")
 
@@ -124,7 +132,7 @@ def start_ratings(raw: DataFrame, ratings_out: str, checkpoint: str, weights=DEF
     gives the same table whatever the batch boundaries, record order or replays.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = rt.build_ratings(ev.activities_from_records(batch), weights)
+        delta = rt.build_ratings(ev.activities_from_records(spread_small_input(batch)), weights)
         delta = materialize(delta)
         if delta.isEmpty():
             return
@@ -202,7 +210,7 @@ def start_related_nodes(raw: DataFrame, edges_out: str, messages_out: str, check
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         delta = materialize(
-            ev.interesting_events(ev.activities_from_records(batch)).select(
+            ev.interesting_events(ev.activities_from_records(spread_small_input(batch))).select(
                 "year_month", "username", "node_id"
             )
         )
@@ -273,7 +281,7 @@ def start_entity_extraction(raw: DataFrame, content: DataFrame, gazetteer: DataF
     that the latest processing of a version replaces earlier ones.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = materialize(ev.content_updates(ev.activities_from_records(batch)))
+        updates = materialize(ev.content_updates(ev.activities_from_records(spread_small_input(batch))))
         if updates.isEmpty():
             return
         lookups = updates.select(strip_version_suffix(F.col("node_id")).alias("node_id"))
