@@ -30,6 +30,13 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_event_stream(spark, tables.table_path(root, tables.ACTIVITY_EVENTS))
 
 
+def _spread(spark: SparkSession, root: str) -> int | None:
+    """Cores to spread the replayed records over, when the table scans as fewer splits."""
+    cores = spark.sparkContext.defaultParallelism
+    splits = tables.activity_events(spark, root).rdd.getNumPartitions()
+    return cores if splits < cores else None
+
+
 def read_event_stream_table(spark: SparkSession, root: str) -> DataFrame:
     """Every record of the activity topic, copied through the stream."""
     out = run_dir(spark, "event-stream")
@@ -77,7 +84,8 @@ def live_site_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly interest counts per site, seeded by the stored counts."""
     out = run_dir(spark, "site-counts")
     query = jobs.start_site_counts(_events(spark, root), tables.site_count_history(spark, root),
-                                   f"{out}/counts", f"{out}/checkpoint", _TO_END)
+                                   f"{out}/counts", f"{out}/checkpoint", _TO_END,
+                                   spread=_spread(spark, root))
     jobs.run_until_done(query)
     return sinks.read_or_empty(spark, f"{out}/counts", jobs.SITE_COUNTS_SCHEMA).select(
         "year_month", "site_id", "count"
@@ -88,7 +96,8 @@ def live_trending_job(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot messages of the closed 20-second trending windows."""
     out = run_dir(spark, "trending")
     jobs.run_until_done(jobs.start_trending(_events(spark, root), f"{out}/snapshots",
-                                            f"{out}/checkpoint", trigger=_TO_END))
+                                            f"{out}/checkpoint", trigger=_TO_END,
+                                            spread=_spread(spark, root)))
     return sinks.read_or_empty(
         spark, f"{out}/snapshots", "window_end timestamp, value string, batch_id bigint"
     ).select("window_end", "value")

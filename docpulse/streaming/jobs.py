@@ -150,13 +150,16 @@ def start_ratings(raw: DataFrame, ratings_out: str, checkpoint: str, weights=DEF
 
 
 def start_site_counts(raw: DataFrame, stored: DataFrame, counts_out: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, spread: int | None = None) -> StreamingQuery:
     """Keep monthly interest counts per site current, seeded by the stored counts.
 
     The running count lives in Spark's checkpointed state (one row per month and site),
     so a restart neither loses nor double-counts a batch.  Each batch's updated keys are
-    written with the stored count added, replacing those keys in the counts table.
+    written with the stored count added, replacing those keys in the counts table.  With
+    ``spread`` the records are spread round-robin over that many tasks before decoding.
     """
+    if spread:
+        raw = raw.repartition(spread)
     interest = ev.interesting_events(ev.activities_from_records(raw))
     counts = (
         interest.where(F.col("site_id").isNotNull())
@@ -179,13 +182,16 @@ def start_site_counts(raw: DataFrame, stored: DataFrame, counts_out: str, checkp
 def start_trending(raw: DataFrame, snapshots_out: str, checkpoint: str,
                    window: str = "20 seconds", slide: str = "10 seconds",
                    watermark: str = "20 seconds", trigger: dict | None = None,
-                   kafka: dict | None = None) -> StreamingQuery:
+                   kafka: dict | None = None, spread: int | None = None) -> StreamingQuery:
     """Sliding per-document counts on event time, one snapshot message per closed window.
 
     Windows close when the watermark passes their end; later events for a closed window
     are dropped.  Each batch's snapshots go to its own ``batch_id`` partition and, with
     ``kafka`` (``topic`` and ``kafka.bootstrap.servers``), to a Kafka topic without a key.
+    With ``spread`` the records are spread round-robin over that many tasks before decoding.
     """
+    if spread:
+        raw = raw.repartition(spread)
     activity = ev.activities_from_records(raw)
     counts = tr.trending_content(activity, window, slide, watermark)
 
