@@ -87,10 +87,14 @@ def chunks(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
         yield begin, len(texts)
 
 
-def find_words(texts: list[bytes | None], hasher: SpanHasher, lower: bool = False) -> Words:
-    """The words of ``texts``; with ``lower``, A-Z are hashed as a-z.  A null text has none."""
+def find_words(texts: list[bytes | None], hasher: SpanHasher, lower: bool = False,
+               separators: np.ndarray = IS_BLANK) -> Words:
+    """The words of ``texts``; with ``lower``, A-Z are hashed as a-z.  A null text has none.
+
+    ``separators`` says for each byte whether it stands between words; a space always must.
+    """
     data = np.frombuffer(b" ".join([b"", *[t or b"" for t in texts], b""]), np.uint8)
-    blank = IS_BLANK[data]
+    blank = separators[data]
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     bounds = np.cumsum([1, *[len(t or b"") + 1 for t in texts]])
