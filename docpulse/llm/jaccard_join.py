@@ -33,8 +33,8 @@ from docpulse.llm.tables import read
 from docpulse.llm.words import SpanHasher, Words, chunks, find_words, mix
 from docpulse.session import broadcast_if_small, materialize
 
-# Words sent to the frequency count in one row per bucket.
-SHINGLES_PER_BATCH = 4_000_000
+# Shingles that a task sends to the frequency count at once.
+SHINGLES_PER_BATCH = 2_000_000
 BLOCK_DOCUMENTS = 1000
 # Ids of candidates are broadcast up to this many rows (8 MB); beyond, Spark joins by shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -99,8 +99,12 @@ def shingle_statistics(docs: DataFrame, n: int, percent: int) -> DataFrame:
             starts = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]])[:len(flat)])
             once = np.diff(np.append(starts, len(flat))) == 1
             flat, owner = flat[starts], np.where(once, owner[starts], -1)
-            # The high bits choose the bucket, so sorted shingles are already in bucket order.
-            bucket = ((flat >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+            # The high bits choose the bucket and the low ones are sent.  Two shingles that agree
+            # in both only make a document a candidate that need not be one.
+            bucket = (((flat >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+            # Owners in order take little room when Spark compresses the shuffle.
+            order = np.argsort(bucket * (len(sets) + 1) + owner + 1, kind="stable")
+            flat, owner, bucket = flat[order].astype(np.uint32), owner[order].astype(np.int32), bucket[order]
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
             prints = b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets)
             about = [np.concatenate(ids).astype(np.int64).tobytes(), sizes.tobytes(), prints]
@@ -109,7 +113,7 @@ def shingle_statistics(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 "bucket": pa.array(range(buckets), pa.int32()),
                 "batch": pa.array([task + sent] * buckets, pa.int64()),
                 "shingles": pa.array([flat[a:b].tobytes() for a, b in rows], pa.binary()),
-                "owners": pa.array([owner[a:b].astype(np.int32).tobytes() for a, b in rows], pa.binary()),
+                "owners": pa.array([owner[a:b].tobytes() for a, b in rows], pa.binary()),
                 "ids": pa.array([about[0]] + [b""] * (buckets - 1), pa.binary()),
                 "sizes": pa.array([about[1]] + [b""] * (buckets - 1), pa.binary()),
                 "prints": pa.array([about[2]] + [b""] * (buckets - 1), pa.binary()),
@@ -126,7 +130,7 @@ def shingle_statistics(docs: DataFrame, n: int, percent: int) -> DataFrame:
             yield pack()
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        shingles = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+        shingles = [np.frombuffer(x, np.uint32) for x in rows["shingles"]]
         flat = np.concatenate(shingles)
         order = np.argsort(flat)
         ordered = flat[order]
@@ -137,7 +141,7 @@ def shingle_statistics(docs: DataFrame, n: int, percent: int) -> DataFrame:
         for x, sent in zip(rows["owners"], shingles):
             owners = np.frombuffer(x, np.int32)
             owners = owners[alone[at:at + len(sent)] & (owners >= 0)]
-            own.append(np.sort(owners).tobytes())
+            own.append(owners.tobytes())
             at += len(sent)
         return rows[["batch", "ids", "sizes", "prints"]].assign(own=own)
 
