@@ -152,6 +152,28 @@ def encoded(batches: Iterator[pa.RecordBatch], encoder: WordEncoder) -> Iterator
             yield batch.column(0).slice(a, b - a), encoder([(t or b"").decode("utf-8", "replace") for t in raw[a:b]])
 
 
+class LibraryEncoder:
+    """Encodes distinct words with the tokenizers library."""
+
+    def __init__(self, content: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_str(content)
+        self.special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        self.line_end = self.ids("\n")[0]
+
+    def ids(self, text: str) -> list[int]:
+        return self.library.encode(text, add_special_tokens=False).ids
+
+    def __call__(self, words: list[bytes]) -> list[list[int]]:
+        # A line end is a token of its own, so words can be encoded as the lines of one text.
+        decoded = [w.decode() for w in words]
+        ids = self.ids("\n".join([*[w for w in decoded if not w.isspace()], ""]))
+        ends = np.flatnonzero(np.array(ids) == self.line_end).tolist()
+        lines = (ids[a:b] for a, b in zip([0, *[e + 1 for e in ends]], ends))
+        return [self.ids(w) if w.isspace() else next(lines) for w in decoded]
+
+
 class Vocabulary:
     """Tokens and merges of a byte-level BPE tokenizer file."""
 
@@ -194,7 +216,7 @@ class PrefixTrieEncoder:
     the encoding of a word is read backwards from its state.
     """
 
-    TAIL = 6
+    TAIL = 5
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
@@ -275,7 +297,11 @@ class PrefixTrieEncoder:
         # In sorted order, each word goes on from the deepest prefix it shares with the last one.
         for k in sorted(range(len(words)), key=words.__getitem__):
             word = words[k]
-            depth = len(os.path.commonprefix((before, word)))
+            depth = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                depth += 1
             del states[depth + 1:]
             for end in range(depth + 1, len(word) + 1):
                 states.append(self.state(word, end, states))

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docpulse.llm.byte_bpe import WordEncoder, encoded, tokenizer_file
+from docpulse.llm.byte_bpe import LibraryEncoder, WordEncoder, encoded, tokenizer_file
 from docpulse.llm.tables import read
 from docpulse.session import materialize, run_dir
 
@@ -127,13 +127,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str,
     are written each, rows without an id come first.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_str(tokenizer)
-        special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
-        encoder = WordEncoder(lambda words: [
-            e.ids for e in library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ], special)
+        library = LibraryEncoder(tokenizer)
+        encoder = WordEncoder(library, library.special)
         files, base = FileSystem.from_uri(folder)
         path, tokens, writer = f"part-{uuid.uuid4().hex}.zst", 0, None
         files.create_dir(base)

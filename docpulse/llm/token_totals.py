@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docpulse.llm.byte_bpe import WordEncoder, encoded, tokenizer_file
+from docpulse.llm.byte_bpe import LibraryEncoder, WordEncoder, encoded, tokenizer_file
 from docpulse.llm.tables import read
 from docpulse.session import run_dir
 
@@ -34,13 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
     ``tokenizer`` is the content of a byte-level BPE tokenizer file.  A null text has no tokens.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_str(tokenizer)
-        special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
-        encoder = WordEncoder(lambda words: [
-            e.ids for e in library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ], special)
+        library = LibraryEncoder(tokenizer)
+        encoder = WordEncoder(library, library.special)
         for about, ids in encoded(batches, encoder):
             doc_id, source, lang = about.flatten()
             yield pa.RecordBatch.from_pydict({
