@@ -163,7 +163,7 @@ class LibraryEncoder:
         self.line_end = self.ids("\n")[0]
 
     def ids(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
+        return self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def __call__(self, words: list[bytes]) -> list[list[int]]:
         # A line end is a token of its own, so words can be encoded as the lines of one text.

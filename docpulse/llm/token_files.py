@@ -145,7 +145,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str,
                 "part": pa.array([TaskContext.get().partitionId()], pa.int32()), "path": [f"{folder}/{path}"],
                 "documents": [len(writer.entries)], "tokens": [tokens]})
 
-    ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col)
+    rows = docs.select(id_col, text_col)
+    # As many files as the input has partitions: a task encodes each of its distinct words once,
+    # so larger tasks have less to do.
+    ordered = rows.repartitionByRange(max(1, rows.rdd.getNumPartitions()), id_col).sortWithinPartitions(id_col)
     written = materialize(ordered.mapInArrow(write, "part int, path string, documents long, tokens long"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return written.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
