@@ -29,7 +29,7 @@ ACTIVITY_COLUMNS = [
 
 
 def _tail_from_brace(value: Column) -> Column:
-    return F.when(F.instr(value, "{") > 0, F.substring(value, F.instr(value, "{"), 1 << 30))
+    return F.when(F.instr(value, "{") > 0, F.substr(value, F.instr(value, "{")))
 
 
 def _with_parse(raw: DataFrame) -> DataFrame:

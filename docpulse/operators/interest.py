@@ -97,17 +97,8 @@ def user_node_interest_all_time(interest: DataFrame) -> DataFrame:
     return interest.select("username", "node_id").distinct()
 
 
-def related_nodes(delta: DataFrame, edges: DataFrame, min_users: int = 3) -> DataFrame:
-    """Documents related to a batch of new interest events through other users.
-
-    For each delta row ``(n1, u1)``, each other user ``u2`` of ``n1`` and each other
-    document ``n2`` of ``u2`` with at least ``min_users`` users in the month, one path
-    leads from ``n1`` to ``n2``.  ``paths`` counts them per ``(year_month, n1, n2)``.
-
-    No user-by-user join is built.  With ``d(n)`` delta rows on ``n`` and ``d(n, u)`` of
-    them by ``u``, the edge ``(u2, n1)`` carries ``d(n1) - d(n1, u2)`` paths; that weight
-    is joined to ``u2``'s popular documents and summed.
-    """
+def _path_starts_and_targets(delta: DataFrame, edges: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
+    """Edges weighted by the paths that reach them, and edges to documents with enough users."""
     # A null user is never "another" user, so such rows and edges lead nowhere.
     delta = delta.where(F.col("username").isNotNull())
     edges = edges.where(F.col("username").isNotNull())
@@ -134,6 +125,21 @@ def related_nodes(delta: DataFrame, edges: DataFrame, min_users: int = 3) -> Dat
         .select("year_month", "node_id")
     )
     targets = edges.select(*EDGE_COLUMNS).join(popular, ["year_month", "node_id"], "left_semi")
+    return weights, targets
+
+
+def related_nodes(delta: DataFrame, edges: DataFrame, min_users: int = 3) -> DataFrame:
+    """Documents related to a batch of new interest events through other users.
+
+    For each delta row ``(n1, u1)``, each other user ``u2`` of ``n1`` and each other
+    document ``n2`` of ``u2`` with at least ``min_users`` users in the month, one path
+    leads from ``n1`` to ``n2``.  ``paths`` counts them per ``(year_month, n1, n2)``.
+
+    No user-by-user join is built.  With ``d(n)`` delta rows on ``n`` and ``d(n, u)`` of
+    them by ``u``, the edge ``(u2, n1)`` carries ``d(n1) - d(n1, u2)`` paths; that weight
+    is joined to ``u2``'s popular documents and summed.
+    """
+    weights, targets = _path_starts_and_targets(delta, edges, min_users)
     targets = targets.select("year_month", "username", F.col("node_id").alias("related_node_id"))
     return (
         weights.join(targets, ["year_month", "username"])
@@ -149,7 +155,29 @@ def interesting_nodes(related: DataFrame, k: int = 10) -> DataFrame:
     ``nodes`` may be empty; ``value`` is ``{"nodes":[...]}``.  The top ``k`` is taken
     with an ordered limit, so only ``k`` rows per task reach the final step.
     """
-    totals = related.groupBy("related_node_id").agg(F.sum("paths").alias("total"))
+    return _message(related.groupBy("related_node_id").agg(F.sum("paths").alias("total")), k)
+
+
+def interesting_nodes_of(delta: DataFrame, edges: DataFrame, k: int = 10, min_users: int = 3) -> DataFrame:
+    """``interesting_nodes`` of the documents related to ``delta``, without the related pairs.
+
+    A document gets, from each of its users, the weight of all edges of the user but the one
+    to itself.  The cost grows with the edges, not with the pairs of documents of a user.
+    """
+    weights, targets = _path_starts_and_targets(delta, edges, min_users)
+    by_user = weights.groupBy("year_month", "username").agg(F.sum("w").alias("all_paths"))
+    own = weights.select("year_month", "username", "node_id", "w")
+    totals = (
+        targets.join(by_user, ["year_month", "username"])
+        .join(own, ["year_month", "username", "node_id"], "left")
+        .groupBy(F.col("node_id").alias("related_node_id"))
+        .agg(F.sum(F.col("all_paths") - F.coalesce("w", F.lit(0))).alias("total"))
+        .where(F.col("total") > 0)
+    )
+    return _message(totals, k)
+
+
+def _message(totals: DataFrame, k: int) -> DataFrame:
     top = totals.orderBy(F.col("total").desc(), F.col("related_node_id").asc()).limit(k)
     ordered = top.agg(
         F.sort_array(F.collect_list(F.struct((-F.col("total")).alias("neg"), "related_node_id"))).alias("s")

@@ -23,8 +23,8 @@ from docpulse.session import materialize
 # Parameter grid: rank, regularisation and iteration counts; 8 fits in all.
 DEFAULT_GRID = {"rank": (8, 12), "reg_param": (1.0, 10.0), "max_iter": (10, 20)}
 
-# Training ratings per ALS block when the block count is not given.
-RATINGS_PER_BLOCK = 500_000
+# Blocks of users and of items.  The fitted model depends on their number, so it is fixed.
+BLOCKS = 10
 
 GRID_SCHEMA = "rank int, reg_param double, max_iter int, validation_rmse double, chosen boolean"
 
@@ -56,7 +56,7 @@ def scored_error(model: ALSModel, rows: DataFrame) -> DataFrame:
 
 def train_recommender(splits: DataFrame, users: DataFrame, items: DataFrame, path: str,
                       grid: dict[str, Sequence] = DEFAULT_GRID, seed: int = 42,
-                      blocks: int | None = None, parallelism: int = 4) -> DataFrame:
+                      blocks: int = BLOCKS, parallelism: int = 4) -> DataFrame:
     """Fit ALS for every grid point on ``train``, choose the best on ``validation``, save it.
 
     ``splits`` holds encoded ratings with a ``split`` column.  Validation RMSE counts only
@@ -67,8 +67,8 @@ def train_recommender(splits: DataFrame, users: DataFrame, items: DataFrame, pat
     Grid points are fitted concurrently from ``parallelism`` threads, each submitting its
     own Spark jobs; the choice does not depend on the order in which fits finish.  ALS
     splits users and items into ``blocks`` blocks each, so every iteration runs that many
-    tasks; by default one block per ``RATINGS_PER_BLOCK`` training ratings, at most the
-    session's default parallelism.
+    tasks; raise it for a large table, and keep it to get the same model again.  If no
+    validation row can be scored, the first grid point is chosen.
     """
     spark = splits.sparkSession
     rows = materialize(splits.select("split", "user_code", "item_code", "rating"))
@@ -78,9 +78,6 @@ def train_recommender(splits: DataFrame, users: DataFrame, items: DataFrame, pat
         raise ValueError("the validation split is empty; the model cannot be chosen")
     if train.isEmpty():
         raise ValueError("the training split is empty")
-    if blocks is None:
-        blocks = -(-train.count() // RATINGS_PER_BLOCK)
-        blocks = max(1, min(spark.sparkContext.defaultParallelism, blocks))
     points = list(itertools.product(
         sorted(grid["rank"]), sorted(grid["reg_param"]), sorted(grid["max_iter"])
     ))
@@ -94,11 +91,10 @@ def train_recommender(splits: DataFrame, users: DataFrame, items: DataFrame, pat
         fitted = list(pool.map(fit, points))
     results, best, best_model = [], None, None
     for (rank, reg, iters), (model, rmse) in zip(points, fitted):
+        rmse = None if rmse is None or math.isnan(rmse) else rmse
         results.append((int(rank), float(reg), int(iters), rmse))
-        if rmse is not None and not math.isnan(rmse) and (best is None or rmse < best[3]):
+        if best is None or rmse is not None and (best[3] is None or rmse < best[3]):
             best, best_model = results[-1], model
-    if best_model is None:
-        raise ValueError("no grid point could be scored on the validation split")
     best_model.write().overwrite().save(f"{path}/model")
     users.write.mode("overwrite").parquet(f"{path}/users")
     items.write.mode("overwrite").parquet(f"{path}/items")
@@ -151,7 +147,9 @@ def recommend(model: ALSModel, users: DataFrame, items: DataFrame, rated: DataFr
     who rated ``s`` items needs the model's top ``k + s`` to be sure of ``k`` unrated ones
     (or all of them).  Users are grouped in bands of ``s`` (powers of two), and each band
     asks the model for ``k`` plus its band's bound, so a heavy user does not widen the
-    top-N of everyone else.  Ties in score go to the smaller ``node_id``.
+    top-N of everyone else.  Ties in score go to the smaller ``node_id``.  The model cuts its
+    list without regard to ties, so a user whose ``k``-th score is also the last in the list is
+    asked for again with twice the length, until it is not or the list holds every item.
     """
     wanted = requested.select("username").distinct().join(users, "username")
     seen = (
@@ -164,26 +162,24 @@ def recommend(model: ALSModel, users: DataFrame, items: DataFrame, rated: DataFr
         F.ceil(F.log2(F.coalesce(F.col("s"), F.lit(0)) + 1)).cast("int").alias("band"),
     )
     bands = sorted(r.band for r in banded.select("band").distinct().collect())
-    parts = []
-    for band in bands:
-        subset = banded.where(F.col("band") == band).select("user_code")
-        recs = model.recommendForUserSubset(subset, k + (1 << band))
-        parts.append(recs.select("user_code", F.explode("recommendations").alias("r")))
-    if not parts:
-        return requested.sparkSession.createDataFrame(
-            [], "username string, rank int, node_id string, score double")
-    exploded = parts[0]
-    for part in parts[1:]:
-        exploded = exploded.unionByName(part)
-    exploded = exploded.select(
-        "user_code", F.col("r.item_code").alias("item_code"), F.col("r.rating").alias("score")
-    )
-    named = exploded.join(wanted, "user_code").join(items, "item_code")
-    unseen = named.join(seen, ["username", "node_id"], "left_anti")
     order = Window.partitionBy("username").orderBy(F.col("score").desc(), F.col("node_id").asc())
-    return (
-        unseen.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("username", "rank", "node_id", F.col("score").cast("double").alias("score"))
-    )
-
+    best = requested.sparkSession.createDataFrame([], "username string, rank int, node_id string, score float")
+    for band in bands:
+        pending, length = banded.where(F.col("band") == band), k + (1 << band)
+        while True:
+            lists = materialize(
+                model.recommendForUserSubset(pending.select("user_code"), length).join(pending, "user_code").select(
+                    "username", "recommendations", (F.size("recommendations") == length).alias("cut"),
+                    F.element_at("recommendations", -1)["rating"].alias("last")))
+            found = lists.select("username", "cut", "last", F.explode("recommendations").alias("r")).select(
+                "username", "cut", "last", F.col("r.item_code").alias("item_code"), F.col("r.rating").alias("score"))
+            ranked = materialize(
+                found.join(items, "item_code").join(seen, ["username", "node_id"], "left_anti")
+                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+            tied = materialize(
+                ranked.where(F.col("cut") & (F.col("rank") == k) & (F.col("score") == F.col("last"))).select("username"))
+            best = best.unionByName(ranked.join(tied, "username", "left_anti").select(best.columns))
+            if tied.isEmpty():
+                break
+            pending, length = pending.join(tied, "username", "left_semi"), 2 * length
+    return best.withColumn("score", F.col("score").cast("double"))

@@ -359,22 +359,25 @@ def event_user_node_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def related_nodes(spark: SparkSession, root: str, year_month: str = RELATED_MONTH) -> DataFrame:
-    """Documents related to one month's interest events through other users.
+    """Documents related to one month's interest events through other users."""
+    delta = _interest_of_month(spark, root, year_month)
+    return gi.related_nodes(delta, gi.user_node_edges(delta))
+
 
-    The month's interest rows feed four branches of the plan; they are checkpointed once
-    (three short columns) so that the payloads are decoded once, not once per branch.
-    """
-    delta = materialize(
+def _interest_of_month(spark: SparkSession, root: str, year_month: str) -> DataFrame:
+    # These rows feed several branches of a plan; three short columns are checkpointed so that
+    # the payloads are decoded once, not once per branch.
+    return materialize(
         interest_events(spark, root)
         .where(F.col("year_month") == year_month)
         .select("year_month", "username", "node_id")
     )
-    return gi.related_nodes(delta, gi.user_node_edges(delta))
 
 
 def interesting_nodes(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard message naming up to ten related documents, published without a key."""
-    message = gi.interesting_nodes(related_nodes(spark, root), 10)
+    delta = _interest_of_month(spark, root, RELATED_MONTH)
+    message = gi.interesting_nodes_of(delta, gi.user_node_edges(delta), 10)
     path = f"{run_dir(spark, 'interesting-nodes')}/messages"
     sinks.publish(message.select(F.lit(DASHBOARD_TOPIC).alias("topic"), "nodes", "value"), path=path)
     return sinks.read_table(spark, path, "topic string, nodes array<string>, value string, key string").select(

@@ -132,7 +132,7 @@ def command_retrain_job(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_or_empty(
         spark, f"{out}/runs",
         "year_month string, rank int, reg_param double, max_iter int, validation_rmse double, "
-        "model_path string, batch_id bigint",
+        "model_path string, reason string, batch_id bigint",
     )
 
 
@@ -140,7 +140,7 @@ def entity_extraction_job(spark: SparkSession, root: str) -> DataFrame:
     """Current entity mentions of every updated, stored document."""
     out = run_dir(spark, "entities")
     query = jobs.start_entity_extraction(
-        _events(spark, root), tables.content_store(spark, root), tables.gazetteer(spark, root),
+        _events(spark, root), lambda: tables.content_store(spark, root), tables.gazetteer(spark, root),
         out, f"{out}/checkpoint", trigger=_TO_END,
     )
     jobs.run_until_done(query)

@@ -15,9 +15,9 @@ from docpulse.vocabulary import LOG_HEADER_FIRST_FIELD, LOG_NAME_PATTERN
 
 LOG_FIELD_COUNT = 9
 
-_DATE = r"^[0-9]{8}$"
-_CODE = r"^-?[0-9]+$"
-_TIME = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+_DATE = r"^[0-9]{8}\z"
+_CODE = r"^-?[0-9]+\z"
+_TIME = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def _field(i: int) -> Column:

@@ -122,6 +122,13 @@ def upsert(existing: DataFrame | None, delta: DataFrame, keys: Sequence[str],
     return union.withColumn("_r", rank).where(F.col("_r") == 1).drop("_r", "_p")
 
 
+def touched_partitions(existing: DataFrame, delta: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of ``existing`` in the partitions that ``delta`` has rows of, the null partition included."""
+    touched = delta.select(*[F.col(c).alias(f"_{c}") for c in partition_by]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by]
+    return existing.join(touched, same, "left_semi")
+
+
 def upsert_table(spark: SparkSession, path: str, delta: DataFrame, keys: Sequence[str],
                  order_by: Sequence[Column] = (), partition_by: Sequence[str] = ()) -> None:
     """Create the table at ``path`` if absent, else merge ``delta`` into it by ``keys``.
@@ -134,8 +141,7 @@ def upsert_table(spark: SparkSession, path: str, delta: DataFrame, keys: Sequenc
         return
     existing = spark.read.schema(delta.schema).parquet(path)
     if partition_by:
-        touched = delta.select(*partition_by).distinct()
-        existing = existing.join(touched, list(partition_by), "left_semi")
+        existing = touched_partitions(existing, delta, partition_by)
     merged = materialize(upsert(existing, delta, keys, order_by))
     write_table(merged, path, partition_by, keys)
 

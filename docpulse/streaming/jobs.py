@@ -140,9 +140,8 @@ def start_ratings(raw: DataFrame, ratings_out: str, checkpoint: str, weights=DEF
         if not sinks.table_exists(spark, ratings_out):
             sinks.write_table(delta, ratings_out, ["year_month"], rt.RATING_KEY)
             return
-        existing = spark.read.schema(RATINGS_SCHEMA).parquet(ratings_out).join(
-            delta.select("year_month").distinct(), "year_month", "left_semi"
-        )
+        existing = sinks.touched_partitions(
+            spark.read.schema(RATINGS_SCHEMA).parquet(ratings_out), delta, ["year_month"])
         merged = materialize(rt.merge_ratings(existing, delta))
         sinks.write_table(merged, ratings_out, ["year_month"], rt.RATING_KEY)
 
@@ -224,15 +223,14 @@ def start_related_nodes(raw: DataFrame, edges_out: str, messages_out: str, check
             return
         new_edges = gi.user_node_edges(delta)
         if sinks.table_exists(spark, edges_out):
-            old = spark.read.schema(EDGE_SCHEMA).parquet(edges_out).join(
-                new_edges.select("year_month").distinct(), "year_month", "left_semi"
-            )
+            old = sinks.touched_partitions(
+                spark.read.schema(EDGE_SCHEMA).parquet(edges_out), new_edges, ["year_month"])
             new_edges = materialize(old.unionByName(new_edges).distinct())
         sinks.write_table(new_edges, edges_out, ["year_month"], ["username", "node_id"])
         months = spark.read.schema(EDGE_SCHEMA).parquet(edges_out).join(
             delta.select("year_month").distinct(), "year_month", "left_semi"
         )
-        message = materialize(gi.interesting_nodes(gi.related_nodes(delta, months), k))
+        message = materialize(gi.interesting_nodes_of(delta, months, k))
         sinks.write_batch(message, messages_out, batch_id)
         _send(message, kafka)
 
@@ -247,7 +245,8 @@ def start_retrain_on_command(control: DataFrame, ratings_path: str, models_out:
 
     The model is trained once per batch, on the ratings of the month of the batch's latest
     retrain command, by ``train(ratings, model_path)``, which returns the grid report.
-    One run row per retrain goes to ``runs_out``.  Other commands are ignored.
+    One run row per retrain goes to ``runs_out``; if ``train`` finds too few ratings (a
+    ``ValueError``), the row has the reason and no model.  Other commands are ignored.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -265,7 +264,13 @@ def start_retrain_on_command(control: DataFrame, ratings_path: str, models_out:
             spark.read.schema(RATINGS_SCHEMA).parquet(ratings_path), month, TRAINING_TYPES
         )
         model_path = f"{models_out}/batch_id={batch_id}"
-        report = train(ratings, model_path)
+        try:
+            report = train(ratings, model_path)
+        except ValueError as reason:
+            # Too few ratings for a model.  The run is on record and the job goes on.
+            failed = spark.range(1).select(F.lit(month).alias("year_month"), F.lit(str(reason)).alias("reason"))
+            sinks.write_batch(failed, runs_out, batch_id)
+            return
         run = report.where(F.col("chosen")).select(
             F.lit(month).alias("year_month"), "rank", "reg_param", "max_iter", "validation_rmse",
             F.lit(model_path).alias("model_path"),
@@ -275,11 +280,12 @@ def start_retrain_on_command(control: DataFrame, ratings_path: str, models_out:
     return _start(control, checkpoint, handle, trigger, "retrain")
 
 
-def start_entity_extraction(raw: DataFrame, content: DataFrame, gazetteer: DataFrame, out: str,
+def start_entity_extraction(raw: DataFrame, content: Callable[[], DataFrame], gazetteer: DataFrame, out: str,
                             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """For updated documents: fetch current content, extract text, tag entities, store, notify.
 
-    Per batch, under ``out``: ``updates`` (each update's status: ok, missing, unsupported
+    ``content`` opens the stored versions; it is called for each batch, so versions that were
+    stored after the job started are found.  Per batch, under ``out``: ``updates`` (each update's status: ok, missing, unsupported
     or failed), ``processed`` (each processed document version), ``mentions_by_node`` and
     ``mentions_by_type`` (the mentions, clustered by document and by type) and
     ``notices`` (one ``{"nodeId": ...}`` per processed document, even with no mentions),
@@ -291,8 +297,8 @@ def start_entity_extraction(raw: DataFrame, content: DataFrame, gazetteer: DataF
         if updates.isEmpty():
             return
         lookups = updates.select(strip_version_suffix(F.col("node_id")).alias("node_id"))
-        latest = ct.latest_versions_of(content, lookups)
-        attached = materialize(ct.attach_content(updates, latest))
+        latest = ct.latest_versions_of(content(), lookups)
+        attached = materialize(ct.attach_content(updates, latest).drop("content"))
         found = attached.where(F.col("status") == "found").select("node_id").distinct()
         docs = latest.join(found, "node_id", "left_semi")
         converted = materialize(ct.extract_text(docs))

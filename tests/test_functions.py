@@ -80,3 +80,16 @@ def test_utc_month_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["201601", "201512"]
+
+
+def test_utc_text_across_a_clock_change_of_the_session_zone(spark):
+    from docpulse.functions.time import utc_month, utc_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.sql("select timestamp_seconds(1457836200) t, timestamp_seconds(-1) old").select(
+            utc_text(F.col("t")), utc_month(F.col("t")), utc_text(F.col("old"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2016-03-13T02:30:00", "201603", "1969-12-31T23:59:59")

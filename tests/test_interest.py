@@ -100,3 +100,17 @@ def test_merge_site_counts(spark):
     stored = spark.createDataFrame([("201601", "s1", 3, None), ("201601", "s1", 7, None), ("201601", "s9", 4, None)],
                                    "year_month string, site_id string, count long, written_at timestamp")
     assert [tuple(r) for r in sites.merge_site_counts(d, stored).collect()] == [("201601", "s1", 12)]
+
+
+def test_interesting_nodes_without_pairs_equals_the_sum_over_pairs(spark):
+    import random
+
+    rng = random.Random(5)
+    for _ in range(3):
+        rows = [(rng.choice(["201601", "201602"]), rng.choice(["a", "b", "c", "d", None]), f"n{rng.randrange(9)}")
+                for _ in range(60)]
+        edges = gi.user_node_edges(spark.createDataFrame(rows, "year_month string, username string, node_id string"))
+        delta = spark.createDataFrame(rows[:25], "year_month string, username string, node_id string")
+        for k in (3, 20):
+            want = gi.interesting_nodes(gi.related_nodes(delta, edges), k).collect()
+            assert gi.interesting_nodes_of(delta, edges, k).collect() == want

@@ -124,3 +124,21 @@ def test_saved_model_is_the_chosen_grid_point(spark, scratch):
     validation = encoded.where("split = 'validation'")
     again = rec.scored_error(model, validation).collect()[0].rmse
     assert again == pytest.approx(chosen[0].validation_rmse, rel=1e-9)
+
+
+def test_recommendations_with_more_ties_than_the_first_list_holds(spark):
+    from pyspark.sql import functions as F
+
+    class EqualScores:
+        """Scores every item alike and lists those with the largest codes."""
+
+        def recommendForUserSubset(self, users, length):
+            codes = F.expr(f"slice(reverse(sequence(0, 39)), 1, {length})")
+            scored = F.transform(codes, lambda c: F.struct(c.alias("item_code"), F.lit(1.5).cast("float").alias("rating")))
+            return users.select("user_code", scored.alias("recommendations"))
+
+    users = spark.createDataFrame([("u", 0)], "username string, user_code int")
+    items = spark.createDataFrame([(f"n{i:02d}", i) for i in range(40)], "node_id string, item_code int")
+    rated = spark.createDataFrame([("u", "n00")], "username string, node_id string")
+    rows = rec.recommend(EqualScores(), users, items, rated, users.select("username"), k=3).orderBy("rank").collect()
+    assert [(r["rank"], r["node_id"]) for r in rows] == [(1, "n01"), (2, "n02"), (3, "n03")]

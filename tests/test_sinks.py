@@ -67,3 +67,11 @@ def test_broadcast_only_when_small(spark):
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
     big = broadcast_if_small(spark.range(1000).withColumn("x", F.lit(1)), 100)
     assert big.count() == 1000
+
+
+def test_upsert_keeps_rows_of_the_null_partition(spark, scratch):
+    path, schema = f"{scratch}/table", "month string, site string, n int"
+    for rows in ([(None, "a", 1), ("201601", "a", 2)], [(None, "b", 3)]):
+        sinks.upsert_table(spark, path, spark.createDataFrame(rows, schema), ["month", "site"], partition_by=["month"])
+    stored = spark.read.schema(schema).parquet(path).select("month", "site", "n")
+    assert sorted(map(tuple, stored.collect()), key=str) == [("201601", "a", 2), (None, "a", 1), (None, "b", 3)]

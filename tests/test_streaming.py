@@ -136,7 +136,7 @@ def test_entity_job_replaces_a_versions_mentions(spark, data_dir, scratch):
     content = tables.content_store(spark, root)
     gaz = tables.gazetteer(spark, root)
     stream = read_event_stream(spark, source, max_files_per_trigger=1)
-    jobs.run_until_done(jobs.start_entity_extraction(stream, content, gaz, out, f"{out}/ck", TO_END))
+    jobs.run_until_done(jobs.start_entity_extraction(stream, lambda: content, gaz, out, f"{out}/ck", TO_END))
     got = jobs.current_mentions(spark, out)
     updates = ct.attach_content(ev.content_updates(ev.activities_from_records(raw)), ct.latest_content_versions(content))
     found = updates.where("status = 'found'").select("node_id").distinct()
