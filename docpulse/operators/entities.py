@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (
-    HashingTF, IndexToString, NGram, SQLTransformer, StringIndexer, VectorAssembler,
-)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docpulse.session import broadcast_if_small
+from docpulse.operators.text import tokens_of
+from docpulse.session import broadcast_if_small, row_count_at_most
 from docpulse.vocabulary import ENTITY_LABELS
 
 # Tasks run this module's code in Python workers; pickling it by value ships it with the
@@ -36,6 +32,9 @@ MENTION_SCHEMA = (
 # Largest name list that is broadcast to every task; a longer list is shuffle-joined.
 GAZETTEER_BROADCAST_ROWS = 1_000_000
 
+# Most weights of a sequence model, which every task holds in memory.
+MODEL_ROWS = 1_000_000
+
 
 def entity_names(gazetteer: DataFrame) -> DataFrame:
     """``(token, entity_type)`` for the gazetteer tokens that name an entity."""
@@ -127,74 +126,74 @@ def entity_counts(mentions: DataFrame) -> DataFrame:
     )
 
 
-def labelled_tokens(gazetteer: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Training rows ``(token, label)``: the name list, plus corpus words not on it as ``O``.
+def popular_entities(mentions: DataFrame, popular_content: DataFrame) -> DataFrame:
+    """Entities ranked within each month and type by the engagement with the documents that name them.
 
-    The name list holds almost only names, so the distinct words of the corpus that are not
-    on it supply the examples of ordinary words.
+    A document adds its count once per entity, however often it names it.  A ranked group holds at most one
+    row per listed name, so its size is bounded by the name list.
     """
-    listed = gazetteer.select("token", "label")
-    others = (
-        tokens.select("token").distinct()
-        .join(listed.select("token"), "token", "left_anti")
-        .withColumn("label", F.lit("O"))
-    )
-    return listed.unionByName(others)
-
-
-def train_token_model(gazetteer: DataFrame, path: str | None = None, max_iter: int = 30) -> PipelineModel:
-    """Train a token classifier on labelled tokens and optionally save it at ``path``.
-
-    ``gazetteer`` holds ``(token, label)`` rows, for example from :func:`labelled_tokens`.
-
-    Features are hashed character bigrams and trigrams of the token (with start and end
-    marks), plus whether it starts with a capital; the model is multinomial logistic
-    regression over the list's labels, ``O`` included.  Any saved Spark ML ``PipelineModel``
-    that reads a ``token`` column and writes ``predicted_label`` and ``probability`` can be
-    used by :func:`tag_entities_with_model` instead.
-    """
-    chars = SQLTransformer(statement=(
-        "SELECT *, split(concat('^', token, '$'), '') AS _chars, "
-        "CAST(substring(token, 1, 1) RLIKE '^[\\\\p{Lu}]' AS DOUBLE) AS _capital FROM __THIS__"
-    ))
-    stages = [
-        chars,
-        NGram(n=2, inputCol="_chars", outputCol="_bigrams"),
-        NGram(n=3, inputCol="_chars", outputCol="_trigrams"),
-        HashingTF(inputCol="_bigrams", outputCol="_bf", numFeatures=1 << 10),
-        HashingTF(inputCol="_trigrams", outputCol="_tf", numFeatures=1 << 10),
-        VectorAssembler(inputCols=["_bf", "_tf", "_capital"], outputCol="_features"),
-        StringIndexer(inputCol="label", outputCol="_label", handleInvalid="skip"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
-                           maxIter=max_iter, regParam=0.001),
-    ]
-    fitted = Pipeline(stages=stages).fit(gazetteer.select("token", "label"))
-    indexer = fitted.stages[-2]
-    scoring = [stage for stage in fitted.stages if stage is not indexer]
-    model = PipelineModel(stages=[*scoring, IndexToString(
-        inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)])
-    if path is not None:
-        model.write().overwrite().save(path)
+    named = mentions.select("node_id", "entity_type", "entity").distinct()
+    totals = named.join(popular_content, "node_id").groupBy("year_month", "entity_type", "entity").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("count").alias("count"))
+    order = Window.partitionBy("year_month", "entity_type").orderBy(F.col("count").desc(), "entity")
+    return totals.withColumn("rank", F.row_number().over(order))
+
+
+def load_weights(weights: DataFrame) -> dict[tuple[str, str], dict[str, int]]:
+    """A sequence model's ``(feature, value, label, weight)`` rows as label weights per feature value."""
+    if not row_count_at_most(weights, MODEL_ROWS):
+        raise ValueError(f"the model has more than {MODEL_ROWS} weights")
+    model: dict[tuple[str, str], dict[str, int]] = {}
+    for row in weights.collect():
+        by_label = model.setdefault((row.feature, row.value), {})
+        by_label[row.label] = by_label.get(row.label, 0) + row.weight
     return model
 
 
-def tag_entities_with_model(tokens: DataFrame, model: PipelineModel) -> DataFrame:
-    """Tag tokens with a pretrained Spark ML model instead of a name list.
+def sequence_tagger(model: dict[tuple[str, str], dict[str, int]]) -> Callable[[str], list[tuple]]:
+    """A tagger for :func:`tag_entities_with` that labels the words of a line together.
 
-    The model runs inside the JVM on every token; tokens it labels ``PERSON``, ``LOCATION``,
-    ``ORGANIZATION`` or ``MISC`` become mentions with the model's probability for that label.
-    The output has the columns of :func:`tag_entities`.
+    A label scores the weights of its word, the word before, the case of its first letter and the label
+    before.  The labels of a line are those with the highest total; ties go to the label that sorts first.
+    The probability of a mention compares its label with the others at its place, between the same neighbours,
+    with 100 points as one unit of log-odds.
     """
-    labels = F.create_map(*[F.lit(x) for kv in ENTITY_LABELS.items() for x in kv])
-    scored = model.transform(tokens.select("node_id", "node_version", "token", "begin_offset", "end_offset"))
-    return scored.select(
-        "node_id",
-        "node_version",
-        F.try_element_at(labels, F.col("predicted_label")).alias("entity_type"),
-        F.col("token").alias("entity"),
-        "begin_offset",
-        "end_offset",
-        F.array_max(vector_to_array("probability")).alias("probability"),
-        F.lit("").alias("context"),
-        F.lit(1).cast("bigint").alias("count"),
-    ).where(F.col("entity_type").isNotNull())
+    labels = sorted({label for by_label in model.values() for label in by_label})
+
+    def scores(feature: str, value: str) -> list[int]:
+        found = model.get((feature, value), {})
+        return [found.get(label, 0) for label in labels]
+
+    start, after = scores("label", "START"), [scores("label", label) for label in labels]
+    places = range(len(labels))
+
+    def tag(line: str) -> list[tuple]:
+        words, begins, ends = tokens_of(line)
+        if not words or not labels:
+            return []
+        local, best, back = [], [], []
+        for i, word in enumerate(words):
+            parts = [scores("word", word), scores("shape", "upper" if word[0].isupper() else "lower")]
+            if i:
+                parts.append(scores("before", words[i - 1]))
+            local.append([sum(p) for p in zip(*parts)])
+            if i:
+                back.append([max(places, key=lambda p: best[-1][p] + after[p][k]) for k in places])
+                best.append([best[-1][back[-1][k]] + after[back[-1][k]][k] + local[i][k] for k in places])
+            else:
+                best.append([start[k] + local[0][k] for k in places])
+        path = [max(places, key=lambda k: best[-1][k])]
+        for step in reversed(back):
+            path.append(step[path[-1]])
+        path.reverse()
+        found = []
+        for i, label in enumerate(path):
+            if labels[label] not in ENTITY_LABELS:
+                continue
+            before = after[path[i - 1]] if i else start
+            here = [before[k] + local[i][k] + (after[k][path[i + 1]] if i + 1 < len(path) else 0) for k in places]
+            probability = 1 / sum(math.exp((score - here[label]) / 100) for score in here)
+            found.append((words[i], ENTITY_LABELS[labels[label]], begins[i], ends[i], probability))
+        return found
+
+    return tag

@@ -97,6 +97,33 @@ def user_node_interest_all_time(interest: DataFrame) -> DataFrame:
     return interest.select("username", "node_id").distinct()
 
 
+def suggestion_backtest(edges: DataFrame) -> DataFrame:
+    """Each month's unseen suggestions against the documents its users turned to in the next month.
+
+    ``new_edges`` are next month's edges of users who were active in the month, to documents they had not
+    touched in it; ``hits`` are those that were suggested.  A month is listed when both it and the next one
+    have edges.  ``edges`` is read several times, so pass a stored or checkpointed table.
+    """
+    day = F.to_date("year_month", "yyyyMM")
+    following = edges.select(
+        F.date_format(F.add_months(day, -1), "yyyyMM").alias("year_month"), "username", "node_id")
+    months = edges.select("year_month").distinct().join(
+        following.select("year_month").distinct(), "year_month", "left_semi")
+    suggested = (
+        user_node_interest(edges).select(*EDGE_COLUMNS).distinct().join(edges, EDGE_COLUMNS, "left_anti")
+        .select(*EDGE_COLUMNS, F.lit(1).alias("suggested"))
+    )
+    turned_to = (
+        following.join(edges.select("year_month", "username").distinct(), ["year_month", "username"], "left_semi")
+        .join(edges, EDGE_COLUMNS, "left_anti").select(*EDGE_COLUMNS, F.lit(1).alias("new"))
+    )
+    found = suggested.join(turned_to, EDGE_COLUMNS, "full").groupBy("year_month").agg(
+        F.count("suggested").alias("suggestions"), F.count("new").alias("new_edges"),
+        F.count(F.col("suggested") + F.col("new")).alias("hits"),
+    )
+    return months.join(found, "year_month", "left").na.fill(0)
+
+
 def _path_starts_and_targets(delta: DataFrame, edges: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
     """Edges weighted by the paths that reach them, and edges to documents with enough users."""
     # A null user is never "another" user, so such rows and edges lead nowhere.

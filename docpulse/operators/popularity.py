@@ -8,7 +8,9 @@ is pre-aggregated in each task before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,3 +134,17 @@ def duplicate_events(activity: DataFrame) -> DataFrame:
     return per_id.where(F.col("count") > 1).select(
         "event_id", "count", F.coalesce(total, F.lit(0)).cast("bigint").alias("total_rows")
     )
+
+
+def stale_content(activity: DataFrame, as_of: datetime, months: int,
+                  codes: Iterable[int] = ENGAGEMENT_CODES) -> DataFrame:
+    """Documents whose latest engagement is older than ``months`` calendar months before ``as_of``.
+
+    ``as_of`` carries its time zone.  A document engaged with exactly at the cutoff is not stale, and one
+    without any engagement is not listed.
+    """
+    cutoff = pd.Timestamp(as_of) - pd.DateOffset(months=months)
+    latest = filter_codes(activity, codes).groupBy("node_id").agg(
+        F.max("ts").alias("last_engaged_at"), F.count(F.lit(1)).alias("count")
+    )
+    return latest.where(F.col("last_engaged_at") < F.lit(cutoff.to_pydatetime()))

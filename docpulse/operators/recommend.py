@@ -183,3 +183,20 @@ def recommend(model: ALSModel, users: DataFrame, items: DataFrame, rated: DataFr
                 break
             pending, length = pending.join(tied, "username", "left_semi"), 2 * length
     return best.withColumn("score", F.col("score").cast("double"))
+
+
+def serve(spark: SparkSession, path: str, rated: DataFrame, requested: DataFrame, k: int = 5) -> DataFrame:
+    """Answer requests for recommendations from the model saved under ``path``, without training.
+
+    One row per requested username: ``status`` is ``ok`` for users the model was trained on, else ``unknown``
+    with no documents; ``nodes`` are up to ``k`` unrated documents, best first.
+    """
+    model, users, items = load_recommender(spark, path)
+    known = users.join(model.userFactors.select(F.col("id").alias("user_code")), "user_code").select(
+        "username", F.lit("ok").alias("status"))
+    best = recommend(model, users, items, rated, requested, k).groupBy("username").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "node_id")))["node_id"].alias("nodes"))
+    nodes = F.coalesce("nodes", F.array().cast("array<string>"))
+    return requested.select("username").distinct().join(known, "username", "left").join(best, "username", "left").select(
+        "username", F.coalesce("status", F.lit("unknown")).alias("status"), nodes.alias("nodes"),
+        F.size(nodes).cast("bigint").alias("size"))

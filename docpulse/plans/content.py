@@ -6,7 +6,6 @@ plain SQL can express, as an independent check run in DuckDB by the test suite.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +13,11 @@ from docpulse.operators import content as ct
 from docpulse.operators import entities as en
 from docpulse.operators import events as ev
 from docpulse.operators import text as tx
+from docpulse.operators.popularity import popular_content
 from docpulse.plans.events import ACTIVITY_SQL, activities
-from docpulse.session import materialize, run_dir, spread_small_input
-from docpulse.sources import tables
+from docpulse.plans.logs import accepted_rows
+from docpulse.session import run_dir, spread_small_input
+from docpulse.sources import sinks, tables
 from docpulse.vocabulary import UPDATED
 
 READ_CONTENT_FILES_SQL = """
@@ -138,16 +139,20 @@ def entities_by_node(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_entities_with_model(spark: SparkSession, root: str) -> DataFrame:
-    """Entity mentions from a token model trained, saved and loaded again.
-
-    The model learns names from the name list and ordinary words from the corpus words not on
-    it.  On the corpus it was trained on it mostly repeats the list; on new text it labels
-    words it has not seen by their spelling, which the name-list join cannot do.
-    """
-    path = f"{run_dir(spark, 'token-model')}/model"
-    corpus = materialize(tokens(spark, root))
-    en.train_token_model(en.labelled_tokens(tables.gazetteer(spark, root), corpus), path)
-    return en.tag_entities_with_model(corpus, PipelineModel.load(path))
+    """Entity mentions from the stored sequence model, which looks at a word's neighbours too."""
+    model = en.load_weights(tables.tagger_weights(spark, root))
+    return en.tag_entities_with(tx.split_records(texts(spark, root)), lambda: en.sequence_tagger(model))
+
+
+def popular_entities_job(spark: SparkSession, root: str) -> DataFrame:
+    """Names in the current documents that people engage with, ranked per month and type, stored by month."""
+    current = ct.extract_text(ct.latest_content_versions(spread_content(spark, root))).where(F.col("status") == "ok")
+    mentions_now = en.tag_entities(tx.tokenize(current), tables.gazetteer(spark, root))
+    ranked = en.popular_entities(mentions_now, popular_content(accepted_rows(spark, root))).select(
+        "year_month", "entity_type", "entity", "documents", "count", "rank")
+    path = f"{run_dir(spark, 'popular-entities')}/popular_entities"
+    sinks.write_table(ranked, path, ["year_month"], ["entity_type", "rank"])
+    return sinks.read_table(spark, path, ranked.schema).select(*ranked.columns)
 
 
 def entity_counts(spark: SparkSession, root: str) -> DataFrame:

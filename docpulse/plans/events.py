@@ -21,7 +21,7 @@ from docpulse.session import materialize, run_dir, spread_small_input
 from docpulse.sources import sinks, tables
 from docpulse.vocabulary import (
     ACTIVITY_EVENT_CLASS, COMMENTED, DASHBOARD_TOPIC, DOCUMENT_PAGE_PREFIX, FOLDER_PAGE_PREFIX,
-    INTEREST_TYPES, LIKED, RETRAIN_COMMAND, UPDATED,
+    INTEREST_TYPES, JOINED, LIKED, RETRAIN_COMMAND, UPDATED,
 )
 
 # Month whose interest events form the batch of related_nodes.
@@ -213,6 +213,17 @@ FROM (SELECT related_node_id, sum(paths) AS total FROM related GROUP BY related_
       ORDER BY total DESC, related_node_id LIMIT 10)
 """
 
+SITE_MEMBER_GROWTH_SQL = ACTIVITY_SQL + f"""
+SELECT year_month, site_id, count(*) AS new_members,
+       CAST(sum(count(*)) OVER (PARTITION BY site_id ORDER BY year_month) AS BIGINT) AS total_members
+FROM (SELECT site_id, username, strftime(make_timestamp(min(event_ms) * 1000), '%Y%m') AS year_month
+      FROM decoded
+      WHERE status = 'ok' AND activity_type = '{JOINED}' AND site_id IS NOT NULL AND username IS NOT NULL
+        AND event_ms IS NOT NULL
+      GROUP BY site_id, username)
+GROUP BY year_month, site_id
+"""
+
 DECODE_CONTROL_COMMANDS_SQL = f"""
 SELECT msg_offset, timezone('UTC', arrived_at) AS arrived_at, command,
        CASE WHEN command = '{RETRAIN_COMMAND}' THEN 'retrain' ELSE 'ignore' END AS action
@@ -390,6 +401,11 @@ def merge_site_counts(spark: SparkSession, root: str) -> DataFrame:
     return sites.merge_site_counts(interest_events(spark, root), tables.site_count_history(spark, root))
 
 
+def site_member_growth(spark: SparkSession, root: str) -> DataFrame:
+    """New members per site and month, with each site's running total."""
+    return sites.member_growth(ev.decode_events(_raw(spark, root)))
+
+
 def stored_site_counts(spark: SparkSession, root: str) -> DataFrame:
     """The stored site counts folded to the newest write per month and site."""
     return sites.stored_site_counts(tables.site_count_history(spark, root))

@@ -8,19 +8,26 @@ check.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docpulse.operators import interest as gi
 from docpulse.operators import popularity as pop
-from docpulse.session import run_dir
+from docpulse.session import materialize, run_dir
 from docpulse.sources import activity_log as logsrc
 from docpulse.sources import sinks, tables
 from docpulse.vocabulary import DASHBOARD_TOPIC, ENGAGEMENT_CODES, LOG_NAME_PATTERN, SITE_CODES
 
 EDGE_SCHEMA = "year_month string, username string, node_id string"
 POPULAR_CONTENT_SCHEMA = "year_month string, node_id string, count bigint"
+POPULAR_SITES_SCHEMA = "year_month string, site_id string, count bigint"
+
+# Date of the archiving review, and how many months without engagement make a document stale.
+REVIEW_DATE = datetime(2016, 3, 1, tzinfo=timezone.utc)
+STALE_MONTHS = 6
 
 _CODES = ", ".join(str(c) for c in ENGAGEMENT_CODES)
 _SITE_CODES = ", ".join(str(c) for c in SITE_CODES)
@@ -180,6 +187,35 @@ FROM edges GROUP BY year_month, username
 
 READ_MONTH_SQL = EDGES_SQL + "SELECT * FROM edges WHERE year_month = '201506'"
 
+READ_SITE_MONTH_SQL = POPULAR_SITES_SQL + "HAVING year_month = '201506'"
+
+STALE_CONTENT_SQL = ACCEPTED_LOG_SQL + f"""
+SELECT node_id, max(ts) AS last_engaged_at, count(*) AS count
+FROM accepted WHERE activity_code IN ({_CODES})
+GROUP BY node_id HAVING max(ts) < TIMESTAMP '{REVIEW_DATE:%Y-%m-%d %H:%M:%S}' - INTERVAL {STALE_MONTHS} MONTH
+"""
+
+SUGGESTION_BACKTEST_SQL = _INTEREST_SQL + """, suggested AS (
+  SELECT DISTINCT year_month, username, node_id FROM interest
+  EXCEPT SELECT year_month, username, node_id FROM edges
+), following AS (
+  SELECT strftime(strptime(year_month, '%Y%m') - INTERVAL 1 MONTH, '%Y%m') AS year_month, username, node_id
+  FROM edges
+), turned_to AS (
+  SELECT * FROM following f
+  WHERE EXISTS (SELECT 1 FROM edges e WHERE e.year_month = f.year_month AND e.username = f.username)
+  EXCEPT SELECT year_month, username, node_id FROM edges
+)
+SELECT m.year_month,
+  (SELECT count(*) FROM suggested s WHERE s.year_month = m.year_month) AS suggestions,
+  (SELECT count(*) FROM turned_to t WHERE t.year_month = m.year_month) AS new_edges,
+  (SELECT count(*) FROM turned_to t JOIN suggested s USING (year_month, username, node_id)
+   WHERE t.year_month = m.year_month) AS hits
+FROM (SELECT DISTINCT year_month FROM edges INTERSECT SELECT DISTINCT year_month FROM following) m
+"""
+
+EXPORT_IMPORT_SQL = ACCEPTED_LOG_SQL + "SELECT * EXCLUDE (line_no) FROM accepted"
+
 POPULAR_CONTENT_MESSAGES_SQL = ACCEPTED_LOG_SQL + f"""
 SELECT '{DASHBOARD_TOPIC}' AS topic,
        json_object('year_month', year_month, 'node_id', node_id, 'count', count)::VARCHAR AS value
@@ -384,6 +420,31 @@ def read_month_edges(spark: SparkSession, edge_table: str, year_month: str) -> D
     )
 
 
+def import_exports(spark: SparkSession, folder: str, out: str, name_contains: str = LOG_NAME_PATTERN) -> DataFrame:
+    """Import the export files in ``folder`` into the activity table under ``out``, and return the table.
+
+    Rows are stored by month and file, rejected lines in a table of their own by file.  Importing a file again
+    replaces its rows and leaves those of all other files.
+    """
+    lines = logsrc.read_export_files(spark, folder)
+    rejects = logsrc.log_rejects(lines, name_contains).drop("line_no")
+    sinks.write_table(rejects, f"{out}/log_rejects", ["file_name"])
+    rows = logsrc.read_activity_log(lines, name_contains).drop("line_no")
+    sinks.write_table(rows, f"{out}/activity", ["year_month", "file_name"])
+    return sinks.read_table(spark, f"{out}/activity", rows.schema).select(*rows.columns)
+
+
+def stale_content(spark: SparkSession, root: str, as_of: datetime = REVIEW_DATE,
+                  months: int = STALE_MONTHS) -> DataFrame:
+    """Documents without engagement in the last months, for archiving reviews."""
+    return pop.stale_content(accepted_rows(spark, root), as_of, months)
+
+
+def suggestion_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's suggestions came true in the next month."""
+    return gi.suggestion_backtest(materialize(log_edges(spark, root)))
+
+
 def write_result_table(spark: SparkSession, root: str) -> DataFrame:
     """Popular content written as a month-partitioned table and read back."""
     counts = pop.popular_content(accepted_rows(spark, root))
@@ -405,3 +466,11 @@ def read_month(spark: SparkSession, root: str, year_month: str = "201506") -> Da
     out = run_dir(spark, "monthly-logs")
     run_monthly_log_analytics_job(_lines(spark, root), out)
     return read_month_edges(spark, f"{out}/nodes_by_user", year_month)
+
+
+def read_site_month(spark: SparkSession, root: str, year_month: str = "201506") -> DataFrame:
+    """One month of the site counts written by the monthly job; other month folders are not read."""
+    out = run_dir(spark, "monthly-logs")
+    run_monthly_log_analytics_job(_lines(spark, root), out)
+    return sinks.read_table(spark, f"{out}/popular_sites", POPULAR_SITES_SCHEMA).where(
+        F.col("year_month") == year_month).select("year_month", "site_id", "count")

@@ -7,10 +7,11 @@ dictionaries to a fresh folder under the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docpulse.operators import ratings as rt
 from docpulse.operators import recommend as rec
-from docpulse.plans.events import ACTIVITY_SQL, activities
+from docpulse.plans.events import ACTIVITY_SQL, activities, interest_events
 from docpulse.session import materialize, run_dir
 from docpulse.vocabulary import COMMENTED, GRADED_WEIGHTS, LIKED, PREVIEWED, TRAINING_TYPES
 
@@ -160,3 +161,12 @@ def recommendation_serving_job(spark: SparkSession, root: str, k: int = 5) -> Da
     model, users, items = rec.load_recommender(spark, path)
     rated = training_ratings(spark, root)
     return rec.recommend(model, users, items, rated, rated.select("username"), k)
+
+
+def saved_model_serving_job(spark: SparkSession, root: str) -> DataFrame:
+    """Answer the month's active users from the model that an earlier training run saved."""
+    path = f"{run_dir(spark, 'recommender')}/recommender"
+    train(spark, root, path)
+    active = interest_events(spark, root).where(F.col("year_month") == TRAINING_MONTH)
+    requested = materialize(active.select("username").dropna().distinct())
+    return rec.serve(spark, path, materialize(training_ratings(spark, root)), requested)

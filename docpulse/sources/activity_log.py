@@ -8,7 +8,7 @@ spans two months, or a month split over two files, needs no special handling.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docpulse.vocabulary import LOG_HEADER_FIRST_FIELD, LOG_NAME_PATTERN
@@ -20,6 +20,20 @@ _CODE = r"^-?[0-9]+\z"
 _TIME = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the export files in ``folder``, for :func:`read_activity_log` and :func:`log_rejects`.
+
+    A line ends only at a line feed.  ``line_no`` is null, as large files are read in pieces.  A filter on
+    ``file_name`` keeps other files from being opened.
+    """
+    # Spark gives the name as in a URL, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.option("lineSep", "\n").text(folder).select(
+        name.alias("file_name"), F.lit(None).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def _field(i: int) -> Column:
     return F.col("fields")[i]
 

@@ -85,12 +85,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     hold sorted key runs and a read of one partition and key range skips most row groups.
     With ``cluster`` the rows are first range-partitioned on those columns: a large month is
     spread over many tasks, each writing one contiguous key range (fewer, tighter files for
-    lookup tables, at the cost of a sampling pass and a shuffle).  Without it the upstream
-    partitioning is kept and no shuffle is added.
+    lookup tables, at the cost of a sampling pass and a shuffle).  Without it the
+    rows of a partition are gathered into few files, a large one over several tasks.
     """
     out = df
     if cluster and (partition_by or sort_by):
         out = out.repartitionByRange(*partition_by, *sort_by)
+    elif partition_by:
+        out = out.hint("rebalance", *[F.col(c) for c in partition_by])
     if sort_by or partition_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode(mode)
@@ -146,6 +148,35 @@ def upsert_table(spark: SparkSession, path: str, delta: DataFrame, keys: Sequenc
     write_table(merged, path, partition_by, keys)
 
 
+def erase_rows(spark: SparkSession, path: str, schema, gone: Column, month: str = "year_month") -> tuple[int, int]:
+    """Remove the rows for which ``gone`` is true from a table stored by ``month``; returns removed and kept rows.
+
+    Only months that hold such rows are rewritten.  Their other rows are first written whole to a table beside
+    this one.  A run that finds rows there completes the interrupted run that left them, so erasing can be
+    repeated after a failure; nothing else may write to the table in between.
+    """
+    rest = f"{path}_rest"
+
+    def put_back() -> None:
+        write_table(read_table(spark, rest, schema), path, [month])
+        read_table(spark, rest, schema).limit(0).write.mode("overwrite").parquet(rest)
+
+    if path_exists(spark, f"{rest}/_SUCCESS"):
+        put_back()
+    gone = F.coalesce(gone, F.lit(False))
+    table = read_table(spark, path, schema)
+    removed, kept = table.agg(F.count_if(gone), F.count_if(~gone)).first()
+    if removed:
+        touched_partitions(table.where(~gone), table.where(gone), [month]).write.mode("overwrite").parquet(rest)
+        put_back()
+        # A month that held nothing else got no new rows, so it still has the old ones.
+        emptied = read_table(spark, path, schema).where(gone).select(month).distinct().collect()
+        for (value,) in emptied:
+            name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            table.limit(0).drop(month).write.mode("overwrite").parquet(f"{path}/{month}={name}")
+    return removed, kept
+
+
 def to_messages(df: DataFrame, topic: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Keyless JSON messages ``(topic, value)``, one per row, keys in column order."""
     cols = list(columns or df.columns)

@@ -14,6 +14,7 @@ CONTENT_STORE = "content_store"
 CONTROL_MESSAGES = "control_messages"
 SITE_COUNT_HISTORY = "site_count_history"
 GAZETTEER = "gazetteer"
+TAGGER_WEIGHTS = "tagger_weights"
 
 # Columns and types of each raw table.
 SCHEMAS = {
@@ -26,6 +27,7 @@ SCHEMAS = {
     CONTROL_MESSAGES: "msg_offset bigint, arrived_at timestamp, value string",
     SITE_COUNT_HISTORY: "year_month string, site_id string, count bigint, written_at timestamp",
     GAZETTEER: "token string, label string",
+    TAGGER_WEIGHTS: "feature string, value string, label string, weight int",
 }
 
 
@@ -60,3 +62,7 @@ def site_count_history(spark: SparkSession, root: str) -> DataFrame:
 
 def gazetteer(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, GAZETTEER)
+
+
+def tagger_weights(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, TAGGER_WEIGHTS)

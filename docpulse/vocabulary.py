@@ -8,6 +8,7 @@ PREVIEWED = "activity.documentlibrary.file-previewed"
 LIKED = "activity.documentlibrary.file-liked"
 COMMENTED = "activity.comments.comment-created"
 UPDATED = "activity.documentlibrary.file-updated"
+JOINED = "activity.sites.member-joined"
 
 # Types that express interest in a document: previews, likes and comments.
 INTEREST_TYPES = (PREVIEWED, LIKED, COMMENTED)

@@ -71,24 +71,6 @@ def test_encode_ids_laws(spark, root):
     assert len(rows) == ratings.select_ratings(spark, root).count()
 
 
-def test_token_model_beats_majority_on_held_out_words(spark, root):
-    from pyspark.sql import functions as F
-
-    from docpulse.operators import entities as en
-    from docpulse.session import materialize
-    from docpulse.sources import tables
-
-    labelled = materialize(en.labelled_tokens(tables.gazetteer(spark, root), content.tokens(spark, root)))
-    train, held_out = labelled.randomSplit([0.8, 0.2], seed=3)
-    scored = en.train_token_model(train).transform(held_out)
-    accuracy = scored.select(F.avg((F.col("predicted_label") == F.col("label")).cast("double"))).first()[0]
-    is_name = scored.select(
-        F.avg(((F.col("predicted_label") == "O") == (F.col("label") == "O")).cast("double"))).first()[0]
-    majority = held_out.groupBy("label").count().agg(F.max("count")).first()[0] / held_out.count()
-    assert accuracy > majority + 0.1
-    assert is_name > 0.9
-
-
 def test_model_tagging_has_mention_shape(spark, data_dir):
     got = content.tag_entities_with_model(spark, os.path.join(data_dir, "sf0.001"))
     assert got.columns == ["node_id", "node_version", "entity_type", "entity", "begin_offset", "end_offset",

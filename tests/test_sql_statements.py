@@ -13,7 +13,7 @@ CASES = [
         "popular_sites", "site_active_users", "content_type_mix", "content_totals", "ranked_content", "monthly_top_content", "monthly_top_sites",
         "user_node_edges", "node_pair_counts", "co_visitors", "user_node_interest",
         "unseen_node_interest", "user_node_interest_all_time", "node_user_lists", "user_node_lists",
-        "popular_content_messages",
+        "popular_content_messages", "stale_content",
     )
 ] + [
     (events, name) for name in (
@@ -22,7 +22,7 @@ CASES = [
         "bucket_by_month", "union_activities", "latest_activity", "event_user_node_edges",
         "related_nodes", "interesting_nodes", "merge_site_counts", "stored_site_counts",
         "decode_control_commands", "trending_content", "trending_content_daily",
-        "trending_top_nodes", "trending_snapshots",
+        "trending_top_nodes", "trending_snapshots", "site_member_growth",
     )
 ] + [
     (ratings, name) for name in (
@@ -41,6 +41,8 @@ EXTRA = [
     (logs, "write_result_table", "POPULAR_CONTENT_SQL"),
     (logs, "monthly_log_analytics_job", "POPULAR_CONTENT_SQL"),
     (logs, "read_month", "READ_MONTH_SQL"),
+    (logs, "read_site_month", "READ_SITE_MONTH_SQL"),
+    (logs, "suggestion_backtest_job", "SUGGESTION_BACKTEST_SQL"),
 ]
 
 

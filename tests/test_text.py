@@ -1,5 +1,7 @@
 """Text extraction, records, tokens and entity tags."""
 
+import itertools
+import random
 import re
 
 import regex
@@ -164,3 +166,41 @@ def test_read_content_folder(spark, scratch):
     got = {r.file_name: (r.size, r.mime_from_name) for r in read_content_folder(spark, scratch).collect()}
     assert got == {"x.txt": (5, "text/plain"), "y.pdf": (4, "application/pdf"), "z": (2, "text/plain"),
                    "w.docx": (2, "")}
+
+
+def test_sequence_tagger_finds_the_best_labels():
+    """The labels of a line have the highest total of all possible ones."""
+    rng = random.Random(5)
+    labels, words = ["LOCATION", "O", "PERSON"], ["Ada", "met", "Paris", "in"]
+    values = [("word", w) for w in words] + [("before", w) for w in words] + [
+        ("shape", "upper"), ("shape", "lower"), *(("label", v) for v in ["START", *labels])]
+    model = {value: {label: rng.randint(-99, 99) for label in labels} for value in values}
+
+    def total(line, path):
+        score = 0
+        for i, (word, label) in enumerate(zip(line, path)):
+            score += model["word", word][label] + model["shape", "upper" if word[0].isupper() else "lower"][label]
+            score += model["label", path[i - 1] if i else "START"][label]
+            score += model["before", line[i - 1]][label] if i else 0
+        return score
+
+    tag = en.sequence_tagger(model)
+    for _ in range(50):
+        line = rng.choices(words, k=rng.randint(1, 5))
+        found = {begin: entity_type for _, entity_type, begin, _, _ in tag(" ".join(line))}
+        begins = [sum(len(w) + 1 for w in line[:i]) for i in range(len(line))]
+        got = [{"location": "LOCATION", "person": "PERSON", None: "O"}[found.get(b)] for b in begins]
+        assert total(line, got) == max(total(line, path) for path in itertools.product(labels, repeat=len(line)))
+    assert tag("") == [] and all(0 < m[4] <= 1 for m in tag("Ada met Ada in Paris"))
+
+
+def test_popular_entities(spark):
+    mentions = spark.createDataFrame(
+        [("d1", "person", "Ada"), ("d1", "person", "Ada"), ("d2", "person", "Ada"), ("d2", "person", "ada"),
+         ("d3", "person", "Bo"), ("d9", "person", "Unread")], "node_id string, entity_type string, entity string")
+    popular = spark.createDataFrame([("201501", "d1", 2), ("201501", "d2", 3), ("201501", "d3", 3), ("201502", "d3", 1)],
+                                    "year_month string, node_id string, count long")
+    got = sorted(tuple(r) for r in en.popular_entities(mentions, popular).select(
+        "year_month", "rank", "entity", "documents", "count").collect())
+    assert got == [("201501", 1, "Ada", 2, 5), ("201501", 2, "Bo", 1, 3), ("201501", 3, "ada", 1, 3),
+                   ("201502", 1, "Bo", 1, 1)]
