@@ -11,9 +11,9 @@ import argparse
 import inspect
 import sys
 
-from docpulse.plans import content, events, live, logs, ratings
+from docpulse.plans import content, events, live, logs, privacy, ratings
 
-MODULES = (logs, events, ratings, content, live)
+MODULES = (logs, events, ratings, content, privacy, live)
 
 
 def jobs() -> dict:
