@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from docpulse.llm.byte_bpe import LibraryEncoder, WordEncoder, encoded, tokenizer_file
 from docpulse.llm.tables import read
-from docpulse.session import run_dir
+from docpulse.session import materialize, run_dir
 
 GROUP = ["source", "lang", "tokenizer"]
 TABLES = {
@@ -69,17 +69,19 @@ def commit_batch(ledger: str, batch: str, counts: DataFrame, deleted: DataFrame
     if spark.read.schema(TABLES["commits"]).parquet(f"{ledger}/commits").where(F.col("batch") == batch).take(1):
         return False
     attempt = uuid.uuid4().hex
+    # Several reads follow; the numbers are small, counting the tokens again is not.
+    counts = materialize(counts)
     named = counts.where("doc_id is not null").groupBy("doc_id", "tokenizer").agg(
         F.max(F.struct("tokens", "source", "lang")).alias("last")
     ).select("doc_id", "last.source", "last.lang", "tokenizer", "last.tokens")
     new = named.unionByName(counts.where("doc_id is null").select(named.columns)).withColumn("documents", F.lit(1))
-    touched = counts.select("doc_id", "tokenizer")
+    stored, revised = committed(spark, ledger, "changes"), counts.select("doc_id", "tokenizer")
+    replaced = stored.join(revised, ["doc_id", "tokenizer"], "left_semi")
     if deleted is not None:
-        versions = committed(spark, ledger, "deltas").select("tokenizer").distinct()
-        touched = touched.union(deleted.select("doc_id").join(F.broadcast(versions)))
-    old = committed(spark, ledger, "changes").join(touched, ["doc_id", "tokenizer"], "left_semi").groupBy(
-        "doc_id", *GROUP).agg((-F.sum("documents")).alias("documents"), (-F.sum("tokens")).alias("tokens")
-                              ).where("documents <> 0")
+        gone = stored.join(deleted, "doc_id", "left_semi")
+        replaced = replaced.unionByName(gone.join(revised, ["doc_id", "tokenizer"], "left_anti"))
+    old = replaced.groupBy("doc_id", *GROUP).agg(
+        (-F.sum("documents")).alias("documents"), (-F.sum("tokens")).alias("tokens")).where("documents <> 0")
     new.unionByName(old).withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{ledger}/changes")
     spark.read.schema(TABLES["changes"]).parquet(f"{ledger}/changes").where(F.col("attempt") == attempt).groupBy(
         *GROUP, "attempt").agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")
