@@ -3,9 +3,9 @@
 The chain is ``repair_payloads -> decode_events -> resolve_node_ids ->
 normalize_activities``.  Every step is a stateless projection, so the same functions
 serve a batch table and a streaming source.  The payload schema is fixed: unknown
-fields are ignored and never change the output columns.  Each payload is parsed at
-most twice (as sent, then from its first ``{``) into a VARIANT, and fields are read
-from that parse, all inside the JVM.
+fields are ignored and never change the output columns.  Each payload is parsed into a
+VARIANT as sent, and if that fails from its first ``{``; fields are read from that parse,
+all inside the JVM.  Jobs name the columns they need, so that no other field is read.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ ACTIVITY_COLUMNS = [
     "site_id", "activity_type", "node_type", "mime_type", "paths",
 ]
 
+# Decoded fields behind the activity columns of another name.
+_DECODED_AS = {"event_id": "txn_id", "ts": "event_ms", "year_month": "event_ms"}
+
 
 def _tail_from_brace(value: Column) -> Column:
     return F.when(F.instr(value, "{") > 0, F.substr(value, F.instr(value, "{")))
@@ -60,13 +63,14 @@ def repair_payloads(raw: DataFrame) -> DataFrame:
 
 
 def decode_events(raw: DataFrame, event_class: str = ACTIVITY_EVENT_CLASS,
-                  keep: Iterable[str] = ("arrived_at",)) -> DataFrame:
+                  keep: Iterable[str] = ("arrived_at",), only: Iterable[str] | None = None) -> DataFrame:
     """Decode repaired payloads with the fixed activity-event schema.
 
     ``status`` is ``rejected`` when no JSON object can be recovered, ``other_class`` when
     ``@class`` differs from ``event_class``, else ``ok``; only ``ok`` rows carry fields.
     ``activityData`` may be a string holding an object or an object; ``title`` and
-    ``page`` come from it.  Values are copied, never trimmed or case-folded.
+    ``page`` come from it.  Values are copied, never trimmed or case-folded.  With ``only``
+    no other fields are read and returned.
     """
     parsed = _with_parse(raw).withColumn("_obj", F.coalesce("_whole", "_tail"))
     obj = F.col("_obj")
@@ -92,6 +96,9 @@ def decode_events(raw: DataFrame, event_class: str = ACTIVITY_EVENT_CLASS,
         "title": F.get_json_object(activity_data, "$.title"),
         "page": F.get_json_object(activity_data, "$.page"),
     }
+    if only is not None:
+        wanted = set(only)
+        fields = {name: expr for name, expr in fields.items() if name in wanted}
     passthrough = [c for c in keep if c in raw.columns]
     decoded = F.struct(
         F.col("status"), *[F.when(ok, expr).alias(name) for name, expr in fields.items()]
@@ -114,31 +121,30 @@ def resolve_node_ids(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == "ok").withColumn("node_id", node_id)
 
 
-def normalize_activities(resolved: DataFrame) -> DataFrame:
+def normalize_activities(resolved: DataFrame, columns: Iterable[str] = ACTIVITY_COLUMNS) -> DataFrame:
     """Canonical activity rows of resolved events; rows with no node id are dropped.
 
     ``event_id`` is the transaction id, ``ts`` the event time, ``year_month`` its UTC month;
-    a null MIME type becomes ``''``.  Redelivered copies stay separate rows.
+    a null MIME type becomes ``''``.  Redelivered copies stay separate rows.  ``columns``
+    selects some of the activity columns.
     """
     ts = F.timestamp_millis(F.col("event_ms"))
+    derived = {
+        "event_id": F.col("txn_id"),
+        "ts": ts,
+        "year_month": utc_month(ts),
+        "mime_type": F.coalesce(F.col("mime_type"), F.lit("")),
+    }
     return resolved.where(F.col("node_id").isNotNull()).select(
-        *RECORD_KEY,
-        F.col("txn_id").alias("event_id"),
-        ts.alias("ts"),
-        utc_month(ts).alias("year_month"),
-        "username",
-        "node_id",
-        "site_id",
-        "activity_type",
-        "node_type",
-        F.coalesce(F.col("mime_type"), F.lit("")).alias("mime_type"),
-        "paths",
-    )
+        *[derived.get(c, F.col(c)).alias(c) for c in columns])
 
 
-def activities_from_records(raw: DataFrame, event_class: str = ACTIVITY_EVENT_CLASS) -> DataFrame:
-    """Raw topic records straight to canonical activity rows."""
-    return normalize_activities(resolve_node_ids(decode_events(raw, event_class)))
+def activities_from_records(raw: DataFrame, columns: Iterable[str] = ACTIVITY_COLUMNS,
+                            event_class: str = ACTIVITY_EVENT_CLASS) -> DataFrame:
+    """Raw topic records straight to the given columns of canonical activity rows."""
+    columns = list(columns)
+    fields = ["node_id_raw", "page", *[_DECODED_AS.get(c, c) for c in columns]]
+    return normalize_activities(resolve_node_ids(decode_events(raw, event_class, (), fields)), columns)
 
 
 def event_rejects(raw: DataFrame, event_class: str = ACTIVITY_EVENT_CLASS) -> DataFrame:

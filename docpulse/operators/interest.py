@@ -3,8 +3,8 @@
 Edges are the distinct ``(year_month, username, node_id)`` triples.  Two hops over the
 graph need no graph library: they are equi-joins on ``(year_month, node_id)`` or
 ``(year_month, username)``.  A document touched by very many users makes the co-visitor
-join quadratic in its degree; that is the size of the answer itself, and AQE's skew-join
-handling splits such a key's partition across tasks.
+join quadratic in its degree; that is the size of the answer itself, so the edges of such a
+key are dealt over many tasks (see :func:`join_in_parts`).
 """
 
 from __future__ import annotations
@@ -14,6 +14,25 @@ from pyspark.sql import functions as F
 
 EDGE_COLUMNS = ["year_month", "username", "node_id"]
 
+# Edges of one key that a task joins with all rows of the other side.
+PART_ROWS = 1000
+
+
+def join_in_parts(dealt: DataFrame, repeated: DataFrame, keys: list[str], part_rows: int = PART_ROWS) -> DataFrame:
+    """Inner join in which no task holds a whole key with more than ``part_rows`` rows of ``dealt``.
+
+    The rows of such a key are dealt over parts of about ``part_rows`` rows by their hash, and the
+    rows of ``repeated`` are copied to each part, so every pair is made once.  The copies are
+    few beside the pairs: one for each ``part_rows`` of them.
+    """
+    large = dealt.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("_parts")).where("_parts > 1")
+    parts = F.coalesce("_parts", F.lit(1))
+    left = dealt.join(large, keys, "left").select(
+        *dealt.columns, F.pmod(F.xxhash64(*dealt.columns), parts).cast("int").alias("_part"))
+    right = repeated.join(large, keys, "left").select(
+        *repeated.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
+    return left.join(right, [*keys, "_part"]).drop("_part")
+
 
 def user_node_edges(activity: DataFrame, by_month: bool = True) -> DataFrame:
     """Distinct user-document edges; with ``by_month=False`` over all time."""
@@ -50,7 +69,7 @@ def adjacency_lists(edges: DataFrame, by: str = "node_id") -> DataFrame:
     )
 
 
-def co_visitors(edges: DataFrame) -> DataFrame:
+def co_visitors(edges: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """Ordered pairs of different users who touched the same documents in a month.
 
     ``shared_nodes`` is the number of distinct documents both touched.  The output is
@@ -59,25 +78,25 @@ def co_visitors(edges: DataFrame) -> DataFrame:
     left = edges.select("year_month", "node_id", "username")
     right = edges.select("year_month", "node_id", F.col("username").alias("from_username"))
     return (
-        left.join(right, ["year_month", "node_id"])
+        join_in_parts(left, right, ["year_month", "node_id"], part_rows)
         .where(F.col("username") != F.col("from_username"))
         .groupBy("year_month", "username", "from_username")
         .agg(F.count(F.lit(1)).alias("shared_nodes"))
     )
 
 
-def user_node_interest(edges: DataFrame, exclude_seen: bool = False) -> DataFrame:
+def user_node_interest(edges: DataFrame, exclude_seen: bool = False, part_rows: int = PART_ROWS) -> DataFrame:
     """For each user, every document touched by each co-visitor in the same month.
 
     User pairs are collapsed to distinct pairs before the second hop, so each row of
     the result is produced once.  With ``exclude_seen`` documents the user already
     touched that month are removed.
     """
-    pairs = co_visitors(edges).select("year_month", "username", "from_username")
+    pairs = co_visitors(edges, part_rows).select("year_month", "username", "from_username")
     theirs = edges.select(
         "year_month", F.col("username").alias("from_username"), "node_id"
     )
-    interest = pairs.join(theirs, ["year_month", "from_username"]).select(
+    interest = join_in_parts(theirs, pairs, ["year_month", "from_username"], part_rows).select(
         "username", "node_id", "from_username", "year_month"
     )
     if exclude_seen:
@@ -155,7 +174,7 @@ def _path_starts_and_targets(delta: DataFrame, edges: DataFrame, min_users: int)
     return weights, targets
 
 
-def related_nodes(delta: DataFrame, edges: DataFrame, min_users: int = 3) -> DataFrame:
+def related_nodes(delta: DataFrame, edges: DataFrame, min_users: int = 3, part_rows: int = PART_ROWS) -> DataFrame:
     """Documents related to a batch of new interest events through other users.
 
     For each delta row ``(n1, u1)``, each other user ``u2`` of ``n1`` and each other
@@ -169,7 +188,7 @@ def related_nodes(delta: DataFrame, edges: DataFrame, min_users: int = 3) -> Dat
     weights, targets = _path_starts_and_targets(delta, edges, min_users)
     targets = targets.select("year_month", "username", F.col("node_id").alias("related_node_id"))
     return (
-        weights.join(targets, ["year_month", "username"])
+        join_in_parts(targets, weights, ["year_month", "username"], part_rows)
         .where(F.col("node_id") != F.col("related_node_id"))
         .groupBy("year_month", "node_id", "related_node_id")
         .agg(F.sum("w").cast("bigint").alias("paths"))

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docpulse.session import materialize
 from docpulse.vocabulary import ENGAGEMENT_CODES, SITE_CODES
 
 
@@ -85,11 +86,12 @@ def distributed_rank(counts: DataFrame, per: str, item: str) -> DataFrame:
     Rows are range-partitioned on ``(per, count desc, item)``, so every task holds one
     contiguous slice of the global order.  Rows are numbered within their slice, and each
     slice's first number is the sum of the sizes of the slices of the same group before it.
-    The slice sizes form a table of at most groups x partitions rows.  ``(per, item)`` must
-    be unique, as it is for counts.
+    The slices are checkpointed: their sizes and their rows must come from the same cut.  The
+    slice sizes form a table of at most groups x partitions rows.  ``(per, item)`` must be
+    unique, as it is for counts.
     """
     order = [F.col(per).asc(), F.col("count").desc(), F.col(item).asc()]
-    sliced = counts.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(counts.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
     sizes = sliced.groupBy(per, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(per).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(per, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -7,6 +7,8 @@ tables, as an independent check run in DuckDB by the test suite.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -273,19 +275,19 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return spread_small_input(tables.activity_events(spark, root))
 
 
-def activities(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical activity rows of the activity topic."""
-    return ev.activities_from_records(_raw(spark, root))
+def activities(spark: SparkSession, root: str, columns: Iterable[str] = ev.ACTIVITY_COLUMNS) -> DataFrame:
+    """Canonical activity rows of the activity topic, with the given columns."""
+    return ev.activities_from_records(_raw(spark, root), columns)
 
 
-def interest_events(spark: SparkSession, root: str) -> DataFrame:
-    """Previews, likes and comments of the activity topic."""
-    return ev.interesting_events(activities(spark, root))
+def interest_events(spark: SparkSession, root: str, columns: Iterable[str] = ev.ACTIVITY_COLUMNS) -> DataFrame:
+    """Previews, likes and comments of the activity topic; ``columns`` include the activity type."""
+    return ev.interesting_events(activities(spark, root, columns))
 
 
 def event_edges(spark: SparkSession, root: str) -> DataFrame:
     """Monthly user-document edges of the activity topic's interest events."""
-    return gi.user_node_edges(interest_events(spark, root))
+    return gi.user_node_edges(interest_events(spark, root, [*gi.EDGE_COLUMNS, "activity_type"]))
 
 
 # Query functions: (spark, root) -> DataFrame.
@@ -379,9 +381,9 @@ def _interest_of_month(spark: SparkSession, root: str, year_month: str) -> DataF
     # These rows feed several branches of a plan; three short columns are checkpointed so that
     # the payloads are decoded once, not once per branch.
     return materialize(
-        interest_events(spark, root)
+        interest_events(spark, root, [*gi.EDGE_COLUMNS, "activity_type"])
         .where(F.col("year_month") == year_month)
-        .select("year_month", "username", "node_id")
+        .select(*gi.EDGE_COLUMNS)
     )
 
 
@@ -398,7 +400,7 @@ def interesting_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_site_counts(spark: SparkSession, root: str) -> DataFrame:
     """Interest events per site and month added to the stored counts."""
-    return sites.merge_site_counts(interest_events(spark, root), tables.site_count_history(spark, root))
+    return sites.merge_site_counts(interest_events(spark, root, [*sites.SITE_KEY, "activity_type"]), tables.site_count_history(spark, root))
 
 
 def site_member_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -418,12 +420,12 @@ def decode_control_commands(spark: SparkSession, root: str) -> DataFrame:
 
 def trending_content(spark: SparkSession, root: str) -> DataFrame:
     """Activity per document in 20-second windows sliding by 10 seconds."""
-    return tr.trending_content(activities(spark, root))
+    return tr.trending_content(activities(spark, root, ["ts", "node_id"]))
 
 
 def trending_content_daily(spark: SparkSession, root: str) -> DataFrame:
     """Activity per document in two-day windows sliding by one day."""
-    return tr.trending_content(activities(spark, root), "2 days", "1 day")
+    return tr.trending_content(activities(spark, root, ["ts", "node_id"]), "2 days", "1 day")
 
 
 def trending_top_nodes(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,7 @@ FROM base
 
 def ratings(spark: SparkSession, root: str) -> DataFrame:
     """Implicit ratings of the activity topic with the default weights."""
-    return rt.build_ratings(activities(spark, root))
+    return rt.build_ratings(activities(spark, root, rt.RATED_COLUMNS))
 
 
 def training_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +96,7 @@ def build_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def graded_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Ratings with graded weights for previews, likes and comments."""
-    return rt.build_ratings(activities(spark, root), GRADED_WEIGHTS)
+    return rt.build_ratings(activities(spark, root, rt.RATED_COLUMNS), GRADED_WEIGHTS)
 
 
 def select_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -112,12 +112,13 @@ def user_rating_history(spark: SparkSession, root: str, username: str = HISTORY_
 def encode_ids(spark: SparkSession, root: str) -> DataFrame:
     """Training ratings with dense 32-bit user and item codes; the dictionaries are saved."""
     path = f"{run_dir(spark, 'dictionaries')}/recommender"
-    encoded, users, items = rt.encode_ids(training_ratings(spark, root))
+    chosen = materialize(training_ratings(spark, root))
+    _, users, items = rt.encode_ids(chosen)
     users.write.mode("overwrite").parquet(f"{path}/users")
     items.write.mode("overwrite").parquet(f"{path}/items")
     saved_users = spark.read.parquet(f"{path}/users")
     saved_items = spark.read.parquet(f"{path}/items")
-    encoded, _, _ = rt.encode_ids(training_ratings(spark, root), saved_users, saved_items)
+    encoded, _, _ = rt.encode_ids(chosen, saved_users, saved_items)
     return encoded.select("username", "node_id", "activity_type", "rating", "user_code", "item_code")
 
 
@@ -157,16 +158,15 @@ def baseline_report(spark: SparkSession, root: str, test_rmse: float = DEFAULT_T
 def recommendation_serving_job(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Five best-predicted unrated documents for every user with training ratings."""
     path = f"{run_dir(spark, 'recommender')}/recommender"
-    train(spark, root, path)
+    _, rated = train(spark, root, path)
     model, users, items = rec.load_recommender(spark, path)
-    rated = training_ratings(spark, root)
     return rec.recommend(model, users, items, rated, rated.select("username"), k)
 
 
 def saved_model_serving_job(spark: SparkSession, root: str) -> DataFrame:
     """Answer the month's active users from the model that an earlier training run saved."""
     path = f"{run_dir(spark, 'recommender')}/recommender"
-    train(spark, root, path)
-    active = interest_events(spark, root).where(F.col("year_month") == TRAINING_MONTH)
+    _, rated = train(spark, root, path)
+    active = interest_events(spark, root, ["year_month", "username", "activity_type"]).where(F.col("year_month") == TRAINING_MONTH)
     requested = materialize(active.select("username").dropna().distinct())
-    return rec.serve(spark, path, materialize(training_ratings(spark, root)), requested)
+    return rec.serve(spark, path, rated, requested)

@@ -132,7 +132,8 @@ def start_ratings(raw: DataFrame, ratings_out: str, checkpoint: str, weights=DEF
     gives the same table whatever the batch boundaries, record order or replays.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = rt.build_ratings(ev.activities_from_records(spread_small_input(batch)), weights)
+        delta = rt.build_ratings(
+            ev.activities_from_records(spread_small_input(batch), rt.RATED_COLUMNS), weights)
         delta = materialize(delta)
         if delta.isEmpty():
             return
@@ -159,7 +160,7 @@ def start_site_counts(raw: DataFrame, stored: DataFrame, counts_out: str, checkp
     """
     if spread:
         raw = raw.repartition(spread)
-    interest = ev.interesting_events(ev.activities_from_records(raw))
+    interest = ev.interesting_events(ev.activities_from_records(raw, [*sites.SITE_KEY, "activity_type"]))
     counts = (
         interest.where(F.col("site_id").isNotNull())
         .groupBy("year_month", "site_id")
@@ -191,7 +192,7 @@ def start_trending(raw: DataFrame, snapshots_out: str, checkpoint: str,
     """
     if spread:
         raw = raw.repartition(spread)
-    activity = ev.activities_from_records(raw)
+    activity = ev.activities_from_records(raw, ["ts", "node_id"])
     counts = tr.trending_content(activity, window, slide, watermark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -207,17 +208,16 @@ def start_related_nodes(raw: DataFrame, edges_out: str, messages_out: str, check
                         kafka: dict | None = None) -> StreamingQuery:
     """Per batch of interest events: add the edges, then publish up to ``k`` related documents.
 
-    The edge table is partitioned by month; the batch's months are merged with the new
-    edges (a set union, so replays add nothing) before the related documents are computed
-    against the months' full edge sets.  The message goes to the batch's partition of
+    The edge table is partitioned by month; edges that it does not hold yet are appended, so
+    stored files stay as they are and a replay adds nothing.  The related documents are then
+    computed against the months' full edge sets.  The message goes to the batch's partition of
     ``messages_out`` and, with ``kafka``, to a Kafka topic without a key.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         delta = materialize(
-            ev.interesting_events(ev.activities_from_records(spread_small_input(batch))).select(
-                "year_month", "username", "node_id"
-            )
+            ev.interesting_events(ev.activities_from_records(
+                spread_small_input(batch), [*gi.EDGE_COLUMNS, "activity_type"])).select(*gi.EDGE_COLUMNS)
         )
         if delta.isEmpty():
             return
@@ -225,8 +225,9 @@ def start_related_nodes(raw: DataFrame, edges_out: str, messages_out: str, check
         if sinks.table_exists(spark, edges_out):
             old = sinks.touched_partitions(
                 spark.read.schema(EDGE_SCHEMA).parquet(edges_out), new_edges, ["year_month"])
-            new_edges = materialize(old.unionByName(new_edges).distinct())
-        sinks.write_table(new_edges, edges_out, ["year_month"], ["username", "node_id"])
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in gi.EDGE_COLUMNS]
+            new_edges = materialize(new_edges.alias("new").join(old.alias("old"), same, "left_anti"))
+        sinks.write_table(new_edges, edges_out, ["year_month"], ["username", "node_id"], mode="append")
         months = spark.read.schema(EDGE_SCHEMA).parquet(edges_out).join(
             delta.select("year_month").distinct(), "year_month", "left_semi"
         )

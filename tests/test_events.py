@@ -94,3 +94,12 @@ def test_feed_shapes(spark):
     cut = [json.loads(r.value) for r in ev.activity_feed(records(spark, values), "cut").orderBy("msg_offset").collect()]
     assert cut[0]["nodeId"] == "d7" and cut[0]["type"] == LIKED and "page" in cut[0]["path"]
     assert cut[1] == {}
+
+
+def test_edges_read_no_other_event_fields(spark, data_dir):
+    from docpulse.plans.events import event_user_node_edges
+
+    plan = event_user_node_edges(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().toString()
+    assert "['nodeId']" in plan
+    for name in ("$.title", "txnId", "mimeType", "['paths']"):
+        assert name not in plan

@@ -78,6 +78,22 @@ def test_related_nodes_matches_brute_force(spark):
     assert got == brute_related(rows, set(rows))
 
 
+def test_hot_keys_dealt_over_tasks_give_the_same_rows(spark):
+    rng = random.Random(11)
+    # Invented edges: one document that everybody touched, one user who touched everything, and null ids.
+    rows = {("201601", f"u{rng.randrange(15)}", f"d{rng.randrange(9)}") for _ in range(60)}
+    rows |= {("201601", f"u{i}", "hot") for i in range(15)} | {("201601", "heavy", f"d{i}") for i in range(9)}
+    rows |= {("201601", None, "hot"), ("201601", "u1", None)}
+    edges = spark.createDataFrame(sorted(rows, key=str), "year_month string, username string, node_id string")
+    for job in (gi.co_visitors, gi.user_node_interest, lambda e, part_rows: gi.related_nodes(e, e, 3, part_rows)):
+        split, whole = job(edges, part_rows=2), job(edges, part_rows=10**6)
+        assert sorted(split.collect(), key=str) == sorted(whole.collect(), key=str)
+
+    hot = edges.where("node_id = 'hot'").select("node_id", "username")
+    parts = gi.join_in_parts(hot, hot.withColumnRenamed("username", "other"), ["node_id"], 2)
+    assert parts.count() == 16 * 16
+
+
 def test_co_visitors_symmetric(spark):
     rng = random.Random(3)
     rows = sorted({("201601", f"u{rng.randint(0, 8)}", f"d{rng.randint(0, 6)}") for _ in range(40)})

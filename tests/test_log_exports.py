@@ -130,7 +130,17 @@ def test_distributed_rank_matches_window(spark):
     rows = [("201601", f"n{i:04d}", rng.randint(1, 20)) for i in range(3000)]
     rows += [("201602", "a", 1), ("201603", "b", 2), ("201603", "c", 2)]
     counts = spark.createDataFrame(rows, "year_month string, node_id string, count long").repartition(7)
-    got = {(r.year_month, r.node_id): r["rank"] for r in pop.distributed_rank(counts, "year_month", "node_id").collect()}
+    # Without merged partitions the large month lies in several slices.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.exchange.reuse": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        ranked = pop.distributed_rank(counts, "year_month", "node_id").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    got = {(r.year_month, r.node_id): r["rank"] for r in ranked}
     order = Window.partitionBy("year_month").orderBy(F.col("count").desc(), F.col("node_id"))
     want = {(r.year_month, r.node_id): r["rank"] for r in counts.withColumn("rank", F.row_number().over(order)).collect()}
     assert got == want

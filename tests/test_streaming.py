@@ -194,11 +194,15 @@ def test_related_nodes_job_publishes_per_batch(spark, scratch):
     out = f"{scratch}/out"
     first = [("d1", 1, "u1"), ("d1", 2, "u2"), ("d2", 3, "u2"), ("d1", 4, "u3"), ("d2", 5, "u3")]
     second = [("d2", 6, "u4"), ("d3", 7, "u4")]
+    stored = []
     for i, events in enumerate([first, second]):
         invented_records(spark, scratch, str(i), events)
         stream = read_event_stream(spark, f"{scratch}/source", max_files_per_trigger=1)
         jobs.run_until_done(jobs.start_related_nodes(stream, f"{out}/edges", f"{out}/messages", f"{out}/ck",
                                                      trigger=TO_END))
+        stored.append(set(spark.read.parquet(f"{out}/edges").inputFiles()))
+    # New edges are added beside the stored ones.
+    assert stored[0] < stored[1] and spark.read.parquet(f"{out}/edges").count() == 7
     messages = {r.batch_id: r.value for r in spark.read.parquet(f"{out}/messages").collect()}
     assert messages[0] == '{"nodes":["d1"]}'
     edges = spark.createDataFrame([("201601", u, n) for n, _, u in first + second],
