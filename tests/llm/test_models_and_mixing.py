@@ -79,6 +79,23 @@ def test_sources_come_near_their_targets(spark):
     assert again == mixed.taken.sum()
 
 
+def test_sources_with_a_very_long_document_come_near_their_targets(spark):
+    rng = random.Random(5)
+    rows = []
+    for source in range(30):
+        sizes = [1] * 20 + [rng.randint(1, 40) for _ in range(100)]
+        sizes.append(sum(sizes) * 3 // 7)
+        rows += [(1000 * source + k, "w " * n, "en", str(source), k) for k, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    for copies in (1, 2):
+        again = docs if copies == 1 else docs.union(docs)
+        mixed = mix_sources(again, weights=(1,), share=0.25).withColumn("source", F.expr("doc_id div 1000")).toPandas()
+        assert len(mixed) == copies * len(rows)
+        assert (mixed.groupby("doc_id").taken.nunique() == 1).all()
+        groups = mixed.groupby("source")
+        assert (abs(groups.taken.sum() - groups.target.first()) <= copies).all()
+
+
 def test_pipeline_runs_on_a_small_table(spark, data_dir):
     import corpus_pipeline
     from docpulse.llm.tables import read
