@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,12 +32,19 @@ ATTRIBUTE = re.compile(r"""(?:class|id|role|aria-label|itemprop)\s*=\s*("[^"]*"|
 ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN = re.compile(r"""\shidden(?=[\s=>/])|display\s*:\s*none""", re.IGNORECASE)
 
-# Elements whose content is no text, up to their end tag.
-NOT_TEXT = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "math",
-            "select", "button", "canvas", "audio", "video"}
+# Elements whose content has no tags and is no text, up to their end tag or the end of the page.
+RAW_TEXT = {"script", "style", "textarea", "title", "iframe"}
+# Elements whose content is left out, but that end with their parent at the latest.
+NOT_TEXT = {"noscript", "template", "svg", "object", "select", "button", "canvas", "audio", "video"}
 # Elements within a line of text; all others are blocks and nodes.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
-          "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
+          "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
+          # Formulas.
+          "math", "maction", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover",
+          "mpadded", "mphantom", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext", "munder",
+          "munderover", "semantics"}
+# Parts of formulas that are apart from what is around them; their tags separate words.
+APART = {"annotation", "annotation-xml", "mlabeledtr", "mtable", "mtd", "mtr"}
 # Elements without content; these separate words.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # A start tag of the key ends an open element of the value; other blocks end an open paragraph.
@@ -63,10 +71,55 @@ class Node:
     children: list[int] = field(default_factory=list)
 
 
+def raw_text_end(page: str, name: str, position: int) -> int:
+    """Where the raw text that begins at ``position`` is over, with its end tag."""
+    end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(page, position)
+    return end.end() if end else len(page)
+
+
+def text_goes_on(page: str) -> dict[int, int]:
+    """For the end of each start tag of ``NOT_TEXT``, the position from which text counts again.
+
+    That is after the end tag.  If there is none inside the parent, only what comes before the
+    next block or the end of the parent is left out.
+    """
+    goes_on, unsettled, position = {}, [], 0
+    elements, depth = [], Counter()
+    while tag := TAG.search(page, position):
+        position, name = tag.end(), (tag[2] or "").lower()
+        if not name or name in VOID or name in INLINE or name in APART:
+            continue
+        if name in TAG_KINDS or name == "body":
+            for begin in unsettled:
+                goes_on.setdefault(begin, tag.start())
+            unsettled.clear()
+        if tag[1]:
+            while depth[name]:
+                last, begin = elements.pop()
+                depth[last] -= 1
+                if last == name:
+                    if name in NOT_TEXT:
+                        goes_on[begin] = position
+                    break
+                if last in NOT_TEXT:
+                    goes_on.setdefault(begin, tag.start())
+        elif tag[3].endswith("/>") and name in NOT_TEXT | RAW_TEXT:
+            continue
+        elif name in RAW_TEXT:
+            position = raw_text_end(page, name, position)
+        else:
+            elements.append((name, position))
+            depth[name] += 1
+            if name in NOT_TEXT:
+                unsettled.append(position)
+    return goes_on
+
+
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The nodes of a page, parents first, and its blocks of text with the node of each."""
     nodes, blocks = [Node("#page", -1, 0, [])], []
     at, in_link, parts, position = 0, False, [], 0
+    goes_on = None
 
     def end_block() -> None:
         if parts:
@@ -97,10 +150,17 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         elif name in INLINE:
             if name == "a":
                 in_link = not tag[1]
-        elif name in NOT_TEXT:
+            elif name == "mn" and not tag[1] and parts and parts[-1][-1:].isdigit():
+                parts.append(" ")  # 1/2 is not 12
+        elif name in APART:
+            parts.append(" ")
+        elif name in RAW_TEXT or name in NOT_TEXT:
             if not tag[1] and not tag[3].endswith("/>"):
-                end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(page, position)
-                position = end.end() if end else len(page)
+                if name in RAW_TEXT:
+                    position = raw_text_end(page, name, position)
+                else:
+                    goes_on = text_goes_on(page) if goes_on is None else goes_on
+                    position = goes_on.get(position, len(page))
             parts.append(" ")
         else:
             end_block()

@@ -31,6 +31,23 @@ def test_main_text_leaves_out_what_is_around_the_article(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_a_missing_end_tag_does_not_end_the_text():
+    whole = trained_extractor()([SITE])[0]
+    for name in ("button", "select", "object", "svg", "canvas", "audio", "video", "noscript", "template"):
+        # Without an end tag, with one, and with one that belongs to a later element.
+        for extra, later in ((f"<{name}>No", ""), (f"<{name}><p>No</p></{name}>", ""), (f"<{name}>No", f"<{name}>No</{name}>")):
+            page = SITE.replace("<p>First", f"{extra}<p>First").replace("<script>", f"{later}<script>")
+            assert trained_extractor()([page])[0] == whole, (extra, later)
+        texts = [text for _, text in parse(f"<div><center>a <{name}>No</center>b</div><p>c <{name}>No</{name}> d</p>")[1]]
+        assert texts == ["a", "b", "c d"]
+    assert parse("<p>a<script>No<p>No")[1] == [(1, "a")]
+
+
+def test_formulas_are_text():
+    formula = "<math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>20</mn></mfrac><annotation>x</annotation></math>"
+    assert [text for _, text in parse(f"<p>So {formula}, and <math>y</math>.</p>")[1]] == ["So x=1 20 x , and y."]
+
+
 def test_main_text_of_layouts_not_trained_on():
     random, right = np.random.default_rng(99), 0
     for _ in range(150):
