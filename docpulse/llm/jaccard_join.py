@@ -307,6 +307,9 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near-duplicate documents, the one with the smallest id stays."""
+    """Of each group of near-duplicate documents, the one with the smallest id stays.
+
+    Documents without an id are not compared and stay.
+    """
     kept = jaccard_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))

@@ -90,3 +90,12 @@ def test_dropping_exact_duplicates_keeps_the_columns(spark):
     docs = spark.createDataFrame([(1, "a", "en", "s", 1), (2, "a", "en", None, 1), (None, "b", None, "s", 1)], DOCUMENT)
     kept = drop_exact_duplicates(spark, docs, "")
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, None}
+
+
+def test_dropping_near_duplicates_keeps_documents_without_an_id(spark):
+    text = "a b c d e f g"
+    rows = [(1, text, "en", "s", 1), (2, text, "en", "s", 1), (None, text, None, "s", 1), (None, None, None, "s", 1)]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    kept = keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], *rows[2:]], key=str)
