@@ -82,6 +82,26 @@ def header_field(name: str) -> Column:
     return F.regexp_extract("header", rf"(?m)^{name}: ([^\r\n]*)", 1)
 
 
+def read_records(records: DataFrame) -> DataFrame:
+    """What the bytes of each WARC record in ``records (record, payload)`` say.
+
+    Returns ``(page_id, payload_bytes, payload_digest, record_type, refers_to)``.  The payload
+    is the one in the record; only that of a revisit, which has none, is taken from ``payload``.
+    """
+    def page(field: str) -> Column:
+        return F.nullif(F.regexp_extract(header_field(field), r"urn:page:(-?\d+)", 1), F.lit("")).cast("long")
+
+    # The WARC header and the HTTP header each end with a blank line.
+    header = F.substring_index(F.col("record").cast("string"), LINE * 2, 2)
+    parts = records.select("record", "payload", header.alias("header"))
+    inside = F.substr("record", F.octet_length("header") + 2 * len(LINE) + 1)
+    content = F.when(header_field("WARC-Type") == "revisit", F.col("payload")).otherwise(inside)
+    return parts.select(
+        page("WARC-Record-ID").alias("page_id"), F.length(content).cast("long").alias("payload_bytes"),
+        F.sha2(content, 256).alias("payload_digest"), header_field("WARC-Type").alias("record_type"),
+        page("WARC-Refers-To").alias("refers_to"))
+
+
 def export_warc(spark: SparkSession, folder: str, path: str) -> None:
     """Write the records of the archive in ``folder`` to ``path`` as gzipped WARC files."""
     # Spark ends each row with the separator, which is how a WARC record ends.
@@ -94,8 +114,4 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     folder = run_dir(spark, "web-archive")
     date = spark.sql("select date_format(current_timestamp(), \"yyyy-MM-dd'T'HH:mm:ss'Z'\")").first()[0]
     archive_pages(read(spark, root, "pages"), folder, date)
-    return restore_records(spark, folder).select(
-        "page_id", F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"),
-        header_field("WARC-Type").alias("record_type"),
-        F.nullif(F.regexp_extract(header_field("WARC-Refers-To"), r"urn:page:(-?\d+)", 1), F.lit(""))
-        .cast("long").alias("refers_to"))
+    return read_records(restore_records(spark, folder))

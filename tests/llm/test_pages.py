@@ -3,9 +3,10 @@ import glob
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from docpulse.llm.main_text import extract_main_text, parse, trained_extractor, training_page
-from docpulse.llm.web_archive import archive_pages, export_warc, header_field, restore_records
+from docpulse.llm.web_archive import archive_pages, export_warc, header_field, read_records, restore_records
 
 PAGE = "page_id long, url string, html string"
 # Made up for the test.
@@ -66,6 +67,11 @@ def test_archive_restores_every_record_and_stores_payloads_once(spark, scratch):
         "*", header_field("WARC-Type").alias("type"), header_field("WARC-Refers-To").alias("refers")).collect()
     assert {r.page_id: bytes(r.payload) for r in records} == {i: (h or "").encode() for i, _, h in rows}
     assert {r.page_id: r.refers for r in records if r.type == "revisit"} == {5: "<urn:page:3>", None: "<urn:page:3>"}
+    only_revisits = F.expr("if(header like '%WARC-Type: revisit%', payload, null)")
+    said = read_records(restore_records(spark, scratch).select("record", only_revisits.alias("payload"))).collect()
+    assert {(r.page_id, r.payload_bytes, r.payload_digest) for r in said} == {
+        (i, len((h or "").encode()), hashlib.sha256((h or "").encode()).hexdigest()) for i, _, h in rows}
+    assert {r.page_id: r.refers_to for r in said if r.record_type == "revisit"} == {5: 3, None: 3}
 
     export_warc(spark, scratch, f"{scratch}/warc")
     content, found = b"".join(gzip.open(f).read() for f in glob.glob(f"{scratch}/warc/part-*")), 0
