@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import xxhash
 
 BLANKS = b" \t\n\v\f\r"
 CHUNK_BYTES = 1 << 21
@@ -20,10 +21,11 @@ IS_BLANK[list(BLANKS)] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
-# A word's hash is a polynomial in an odd base over random values of its bytes, modulo 2^64.
-BYTE_VALUES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64)
-BASE = 0x9E3779B97F4A7C15
-BASE_INVERSE = pow(BASE, -1, 1 << 64)
+# A span is hashed eight bytes at a time; the few longer than this by a library, one by one.
+LONG_SPAN = 512
+SEED = np.uint64(0x9E3779B97F4A7C15)
+# The part of eight loaded bytes that belongs to a span of which 0 to 8 bytes are left.
+KEPT = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -33,28 +35,33 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, out=out)
+def unmix(h: np.ndarray) -> np.ndarray:
+    """The value that :func:`mix` made ``h`` of."""
+    h = (h ^ (h >> np.uint64(33))) * np.uint64(pow(0xC4CEB9FE1A85EC53, -1, 1 << 64))
+    h = (h ^ (h >> np.uint64(33))) * np.uint64(pow(0xFF51AFD7ED558CCD, -1, 1 << 64))
+    return h ^ (h >> np.uint64(33))
 
 
 class SpanHasher:
-    """Hashes of byte spans, from one running sum over the bytes."""
-
-    def __init__(self) -> None:
-        self.up = self.down = powers(BASE, 1)
+    """64-bit hashes of byte spans; equal bytes give equal hashes wherever they stand."""
 
     def fit(self, data: np.ndarray) -> None:
-        if len(self.up) < len(data):
-            size = max(len(data), CHUNK_BYTES + (CHUNK_BYTES >> 2))
-            self.up, self.down = powers(BASE, size), powers(BASE_INVERSE, size)
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * self.up[:len(data)], out=self.sums[1:])
+        self.data = np.concatenate([data, np.zeros(8, np.uint8)])
+        # The eight bytes from every place on, as one number.
+        self.eight = np.ndarray(len(data) + 1, "<u8", self.data, strides=(1,))
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The hash of each span; equal bytes give equal hashes wherever they stand."""
-        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+        sizes = ends - starts
+        hashes = mix(sizes.astype(np.uint64) + SEED)
+        left, done = np.flatnonzero((sizes > 0) & (sizes <= LONG_SPAN)), 0
+        while len(left):
+            part = self.eight[starts[left] + done] & KEPT[np.minimum(sizes[left] - done, 8)]
+            hashes[left] = mix(hashes[left] ^ part)
+            done += 8
+            left = left[sizes[left] > done]
+        for k in np.flatnonzero(sizes > LONG_SPAN):
+            hashes[k] = xxhash.xxh3_64_intdigest(self.data[starts[k]:ends[k]].tobytes())
+        return hashes
 
 
 @dataclass
