@@ -41,15 +41,13 @@ def matrix(vectors: pa.Array, size: int) -> np.ndarray:
 
 
 def summed(blocks: DataFrame, size: int, about: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all blocks of a few numbers ``about`` each."""
+    """The sum over all blocks of a few numbers ``about`` each; every task sends its own sum."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [about(np.frombuffer(x.as_buffer()).reshape(-1, size)) for batch in batches for x in batch.column(0)]
         if found:
-            total = np.sum(found, 0)
-            yield pa.RecordBatch.from_pydict({"place": np.arange(len(total)), "value": total})
+            yield pa.RecordBatch.from_pydict({"sums": [np.sum(found, 0)]})
 
-    rows = blocks.mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value")).collect()
-    return np.array([value for _, value in sorted(rows)])
+    return np.sum([row[0] for row in blocks.mapInArrow(run, "sums array<double>").collect()], 0)
 
 
 def exact_sums(fit: DataFrame, size: int) -> tuple[int, list[int]]:
@@ -151,7 +149,9 @@ def _whiten(vectors: DataFrame, size: int, components: int, id_col: str, schema:
             x, step = matrix(batch.column(0), size) - centre, max(1, BLOCK_VALUES // size)
             yield pa.RecordBatch.from_pydict({"block": [x[k:k + step].tobytes() for k in range(0, len(x), step)]})
 
-    blocks = fit.mapInArrow(centred, "block binary").persist(StorageLevel.MEMORY_AND_DISK)
+    # Many short passes follow: tasks are as many as the cluster runs at once, or fewer if there is little to do.
+    tasks = min(-(-n * size // BLOCK_VALUES), 2 * fit.sparkSession.sparkContext.defaultParallelism)
+    blocks = fit.mapInArrow(centred, "block binary").coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
     total = summed(blocks, size, lambda x: np.array([(x ** 2).sum()]))[0]
     values, directions = bidiagonalise(
         lambda y: summed(blocks, size, lambda x: x.T @ (x @ y)), size, min(components, size), total)
