@@ -4,34 +4,59 @@ Edges are the distinct ``(year_month, username, node_id)`` triples.  Two hops ov
 graph need no graph library: they are equi-joins on ``(year_month, node_id)`` or
 ``(year_month, username)``.  A document touched by very many users makes the co-visitor
 join quadratic in its degree; that is the size of the answer itself, so the edges of such a
-key are dealt over many tasks (see :func:`join_in_parts`).
+key are paired in blocks, over many tasks (see :func:`join_in_parts`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EDGE_COLUMNS = ["year_month", "username", "node_id"]
 
-# Edges of one key that a task joins with all rows of the other side.
+# Rows of one key that a task joins with as many of the other side.
 PART_ROWS = 1000
 
 
-def join_in_parts(dealt: DataFrame, repeated: DataFrame, keys: list[str], part_rows: int = PART_ROWS) -> DataFrame:
-    """Inner join in which no task holds a whole key with more than ``part_rows`` rows of ``dealt``.
+def rows_by(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``n``, the number of rows of each key."""
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
-    The rows of such a key are dealt over parts of about ``part_rows`` rows by their hash, and the
-    rows of ``repeated`` are copied to each part, so every pair is made once.  The copies are
-    few beside the pairs: one for each ``part_rows`` of them.
+
+def blocks_of_pairs(left: DataFrame, right: DataFrame, keys: list[str], part_rows: int = PART_ROWS,
+                    left_sizes: DataFrame | None = None, right_sizes: DataFrame | None = None,
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with ``_left`` and ``_right`` added, the block that a row is to be paired in.
+
+    The rows of a key are dealt over parts of about ``part_rows`` rows on both sides by their hash, and
+    copied to the blocks in which their part meets each part of the other side.  See :func:`join_in_parts`.
+    """
+    def parts(sizes: DataFrame, name: str) -> DataFrame:
+        return sizes.select(*keys, F.ceil(F.col("n") / part_rows).cast("int").alias(name))
+
+    large = parts(left_sizes or rows_by(left, keys), "_lefts").join(
+        parts(right_sizes or rows_by(right, keys), "_rights"), keys).where("_lefts > 1 or _rights > 1")
+    lefts, rights = F.coalesce("_lefts", F.lit(1)), F.coalesce("_rights", F.lit(1))
+
+    def dealt(rows: DataFrame, own: Column, own_name: str, others: Column, other_name: str) -> DataFrame:
+        return rows.join(large, keys, "left").select(
+            *rows.columns, F.pmod(F.xxhash64(*rows.columns), own).cast("int").alias(own_name),
+            F.explode(F.sequence(F.lit(0), others - 1)).alias(other_name))
+
+    return dealt(left, lefts, "_left", rights, "_right"), dealt(right, rights, "_right", lefts, "_left")
+
+
+def join_in_parts(left: DataFrame, right: DataFrame, keys: list[str], part_rows: int = PART_ROWS,
+                  left_sizes: DataFrame | None = None, right_sizes: DataFrame | None = None) -> DataFrame:
+    """Inner join that makes the pairs of a large key in blocks of about ``part_rows`` by ``part_rows``.
+
+    Each pair is made once, and no task has to make all pairs of a key.  The copies of rows that this
+    takes are few beside the pairs: one on either side for each ``part_rows`` of them.  ``left_sizes`` and
+    ``right_sizes`` (the keys and ``n``) spare a count of rows that are costly to make; ``n`` may be more
+    than there are.
     """
-    large = dealt.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("_parts")).where("_parts > 1")
-    parts = F.coalesce("_parts", F.lit(1))
-    left = dealt.join(large, keys, "left").select(
-        *dealt.columns, F.pmod(F.xxhash64(*dealt.columns), parts).cast("int").alias("_part"))
-    right = repeated.join(large, keys, "left").select(
-        *repeated.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
-    return left.join(right, [*keys, "_part"]).drop("_part")
+    left, right = blocks_of_pairs(left, right, keys, part_rows, left_sizes, right_sizes)
+    return left.join(right, [*keys, "_left", "_right"]).drop("_left", "_right")
 
 
 def user_node_edges(activity: DataFrame, by_month: bool = True) -> DataFrame:
@@ -77,8 +102,10 @@ def co_visitors(edges: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """
     left = edges.select("year_month", "node_id", "username")
     right = edges.select("year_month", "node_id", F.col("username").alias("from_username"))
+    key = ["year_month", "node_id"]
+    sizes = rows_by(edges, key)
     return (
-        join_in_parts(left, right, ["year_month", "node_id"], part_rows)
+        join_in_parts(left, right, key, part_rows, sizes, sizes)
         .where(F.col("username") != F.col("from_username"))
         .groupBy("year_month", "username", "from_username")
         .agg(F.count(F.lit(1)).alias("shared_nodes"))
@@ -96,7 +123,10 @@ def user_node_interest(edges: DataFrame, exclude_seen: bool = False, part_rows:
     theirs = edges.select(
         "year_month", F.col("username").alias("from_username"), "node_id"
     )
-    interest = join_in_parts(theirs, pairs, ["year_month", "from_username"], part_rows).select(
+    # A user has at most as many co-visitors as their documents have users together.
+    most = edges.join(rows_by(edges, ["year_month", "node_id"]), ["year_month", "node_id"]).groupBy(
+        "year_month", F.col("username").alias("from_username")).agg(F.sum("n").alias("n"))
+    interest = join_in_parts(theirs, pairs, ["year_month", "from_username"], part_rows, right_sizes=most).select(
         "username", "node_id", "from_username", "year_month"
     )
     if exclude_seen:
@@ -143,35 +173,35 @@ def suggestion_backtest(edges: DataFrame) -> DataFrame:
     return months.join(found, "year_month", "left").na.fill(0)
 
 
-def _path_starts_and_targets(delta: DataFrame, edges: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
-    """Edges weighted by the paths that reach them, and edges to documents with enough users."""
+def path_starts(delta: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges to the documents of ``delta``, with ``w``, the number of its rows by other users than the edge's.
+
+    Edges to other documents are not needed.
+    """
     # A null user is never "another" user, so such rows and edges lead nowhere.
     delta = delta.where(F.col("username").isNotNull())
-    edges = edges.where(F.col("username").isNotNull())
     by_node = delta.groupBy("year_month", "node_id").agg(F.count(F.lit(1)).alias("d_node"))
     by_node_user = delta.groupBy("year_month", "node_id", "username").agg(
         F.count(F.lit(1)).alias("d_node_user")
     )
-    weights = (
-        edges.select(*EDGE_COLUMNS)
+    return (
+        edges.where(F.col("username").isNotNull()).select(*EDGE_COLUMNS)
         .join(by_node, ["year_month", "node_id"])
         .join(by_node_user, ["year_month", "node_id", "username"], "left")
-        .select(
-            "year_month",
-            "username",
-            "node_id",
-            (F.col("d_node") - F.coalesce(F.col("d_node_user"), F.lit(0))).alias("w"),
-        )
+        .select(*EDGE_COLUMNS, (F.col("d_node") - F.coalesce(F.col("d_node_user"), F.lit(0))).alias("w"))
         .where(F.col("w") > 0)
     )
+
+
+def popular_targets(edges: DataFrame, all_edges: DataFrame, min_users: int) -> DataFrame:
+    """``edges`` to documents that have at least ``min_users`` users in ``all_edges`` in the month."""
     popular = (
-        edges.groupBy("year_month", "node_id")
+        all_edges.where(F.col("username").isNotNull()).groupBy("year_month", "node_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= min_users)
-        .select("year_month", "node_id")
     )
-    targets = edges.select(*EDGE_COLUMNS).join(popular, ["year_month", "node_id"], "left_semi")
-    return weights, targets
+    return edges.where(F.col("username").isNotNull()).select(*EDGE_COLUMNS).join(
+        popular, ["year_month", "node_id"], "left_semi")
 
 
 def related_nodes(delta: DataFrame, edges: DataFrame, min_users: int = 3, part_rows: int = PART_ROWS) -> DataFrame:
@@ -185,10 +215,12 @@ def related_nodes(delta: DataFrame, edges: DataFrame, min_users: int = 3, part_r
     them by ``u``, the edge ``(u2, n1)`` carries ``d(n1) - d(n1, u2)`` paths; that weight
     is joined to ``u2``'s popular documents and summed.
     """
-    weights, targets = _path_starts_and_targets(delta, edges, min_users)
-    targets = targets.select("year_month", "username", F.col("node_id").alias("related_node_id"))
+    weights = path_starts(delta, edges)
+    targets = popular_targets(edges, edges, min_users).select(
+        "year_month", "username", F.col("node_id").alias("related_node_id"))
+    sizes = rows_by(edges, ["year_month", "username"])
     return (
-        join_in_parts(targets, weights, ["year_month", "username"], part_rows)
+        join_in_parts(targets, weights, ["year_month", "username"], part_rows, sizes, sizes)
         .where(F.col("node_id") != F.col("related_node_id"))
         .groupBy("year_month", "node_id", "related_node_id")
         .agg(F.sum("w").cast("bigint").alias("paths"))
@@ -205,17 +237,21 @@ def interesting_nodes(related: DataFrame, k: int = 10) -> DataFrame:
 
 
 def interesting_nodes_of(delta: DataFrame, edges: DataFrame, k: int = 10, min_users: int = 3) -> DataFrame:
-    """``interesting_nodes`` of the documents related to ``delta``, without the related pairs.
+    """``interesting_nodes`` of the documents related to ``delta``, without the related pairs."""
+    return ends_of_paths(path_starts(delta, edges), popular_targets(edges, edges, min_users), k)
+
+
+def ends_of_paths(weights: DataFrame, targets: DataFrame, k: int = 10) -> DataFrame:
+    """The message naming the ``k`` documents that most paths lead to.
 
-    A document gets, from each of its users, the weight of all edges of the user but the one
-    to itself.  The cost grows with the edges, not with the pairs of documents of a user.
+    ``weights`` are the :func:`path_starts` of a batch, ``targets`` the :func:`popular_targets` among the
+    edges of their users.  A document gets, from each of its users, the weight of all edges of the user
+    but the one to itself.  The cost grows with the edges, not with the pairs of documents of a user.
     """
-    weights, targets = _path_starts_and_targets(delta, edges, min_users)
     by_user = weights.groupBy("year_month", "username").agg(F.sum("w").alias("all_paths"))
-    own = weights.select("year_month", "username", "node_id", "w")
     totals = (
         targets.join(by_user, ["year_month", "username"])
-        .join(own, ["year_month", "username", "node_id"], "left")
+        .join(weights.select(*EDGE_COLUMNS, "w"), EDGE_COLUMNS, "left")
         .groupBy(F.col("node_id").alias("related_node_id"))
         .agg(F.sum(F.col("all_paths") - F.coalesce("w", F.lit(0))).alias("total"))
         .where(F.col("total") > 0)

@@ -77,7 +77,7 @@ def live_ratings_table(spark: SparkSession, root: str, out: str) -> str:
 def live_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     """The implicit-ratings table kept current by the live ratings job."""
     path = live_ratings_table(spark, root, run_dir(spark, "live-ratings"))
-    return sinks.read_or_empty(spark, path, jobs.RATINGS_SCHEMA).select(*rt.RATING_COLUMNS)
+    return jobs.ratings_table(path).read(spark).select(*rt.RATING_COLUMNS)
 
 
 def live_site_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -87,9 +87,15 @@ def live_site_counts_job(spark: SparkSession, root: str) -> DataFrame:
                                    f"{out}/counts", f"{out}/checkpoint", _TO_END,
                                    spread=_spread(spark, root))
     jobs.run_until_done(query)
-    return sinks.read_or_empty(spark, f"{out}/counts", jobs.SITE_COUNTS_SCHEMA).select(
-        "year_month", "site_id", "count"
-    )
+    return jobs.site_counts_table(f"{out}/counts").read(spark).select("year_month", "site_id", "count")
+
+
+def live_latest_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's most recent action on each document, from the copy stored by document."""
+    out = run_dir(spark, "latest-activity")
+    jobs.run_until_done(jobs.start_latest_activity(_events(spark, root), f"{out}/latest", f"{out}/checkpoint",
+                                                   trigger=_TO_END))
+    return jobs.latest_activity_tables(f"{out}/latest")["node_id"].read(spark).drop("bucket")
 
 
 def live_trending_job(spark: SparkSession, root: str) -> DataFrame:

@@ -313,23 +313,23 @@ def node_pair_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def co_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of users who touched the same documents in a month."""
-    return gi.co_visitors(log_edges(spark, root))
+    return gi.co_visitors(materialize(log_edges(spark, root)))
 
 
 def user_node_interest(spark: SparkSession, root: str) -> DataFrame:
     """Every document touched by each co-visitor of each user, per month."""
-    return gi.user_node_interest(log_edges(spark, root))
+    return gi.user_node_interest(materialize(log_edges(spark, root)))
 
 
 def unseen_node_interest(spark: SparkSession, root: str) -> DataFrame:
     """Shared-interest documents the user has not touched that month."""
-    edges = log_edges(spark, root)
+    edges = materialize(log_edges(spark, root))
     return gi.unseen_node_interest(gi.user_node_interest(edges), edges)
 
 
 def user_node_interest_all_time(spark: SparkSession, root: str) -> DataFrame:
     """Documents of interest per user over all months and co-visitors."""
-    return gi.user_node_interest_all_time(gi.user_node_interest(log_edges(spark, root)))
+    return gi.user_node_interest_all_time(gi.user_node_interest(materialize(log_edges(spark, root))))
 
 
 def node_user_lists(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,8 @@ overwritten while the plan that produces the new rows still reads it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +54,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def partition_values(spark: SparkSession, path: str, columns: Sequence[str]) -> list[tuple[str | None, ...]]:
+    """The values in the names of a table's partition folders, one tuple for each innermost folder."""
+    fs, jvm = _file_system(spark, path)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path("/".join([path, *[f"{c}=*" for c in columns]])))
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    out = []
+    for status in found or []:
+        names = status.getPath().toString().split("/")[-len(columns):]
+        values = [unescape(name.split("=", 1)[1]) for name in names]
+        out.append(tuple(None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in values))
+    return out
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path``, or an empty frame with ``schema`` when nothing was written yet."""
     if not path_exists(spark, path):
@@ -125,10 +140,16 @@ def upsert(existing: DataFrame | None, delta: DataFrame, keys: Sequence[str],
 
 
 def touched_partitions(existing: DataFrame, delta: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows of ``existing`` in the partitions that ``delta`` has rows of, the null partition included."""
-    touched = delta.select(*[F.col(c).alias(f"_{c}") for c in partition_by]).distinct()
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by]
-    return existing.join(touched, same, "left_semi")
+    """Rows of ``existing`` in the partitions that ``delta`` has rows of, the null partition included.
+
+    The values are looked up first, so that Spark knows them when it plans the read and opens no file of
+    another partition.  They are as many as the folders that the result will be written to.
+    """
+    same = [
+        reduce(and_, [F.col(c).eqNullSafe(F.lit(value)) for c, value in zip(partition_by, values)])
+        for values in delta.select(*partition_by).distinct().toLocalIterator()
+    ]
+    return existing.where(reduce(or_, same, F.lit(False)))
 
 
 def upsert_table(spark: SparkSession, path: str, delta: DataFrame, keys: Sequence[str],
@@ -143,6 +164,7 @@ def upsert_table(spark: SparkSession, path: str, delta: DataFrame, keys: Sequenc
         return
     existing = spark.read.schema(delta.schema).parquet(path)
     if partition_by:
+        delta = materialize(delta)
         existing = touched_partitions(existing, delta, partition_by)
     merged = materialize(upsert(existing, delta, keys, order_by))
     write_table(merged, path, partition_by, keys)

@@ -17,12 +17,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docpulse.functions.ids import strip_version_suffix
 from docpulse.functions.time import utc_month
+from docpulse.operators import activity as act
 from docpulse.operators import content as ct
 from docpulse.operators import entities as en
 from docpulse.operators import events as ev
@@ -34,6 +35,7 @@ from docpulse.operators import trending as tr
 from docpulse.operators.control import decode_control_commands
 from docpulse.session import materialize, spread_small_input
 from docpulse.sources import sinks
+from docpulse.sources.folded import FoldedTable
 from docpulse.vocabulary import DEFAULT_WEIGHTS, TRAINING_TYPES
 
 ACTIVITY_SCHEMA = (
@@ -45,6 +47,7 @@ RATINGS_SCHEMA = (
     "year_month string, activity_type string, username string, node_id string, rating double, "
     "ts timestamp"
 )
+LATEST_SCHEMA = "node_id string, username string, activity_type string, event_id string, ts timestamp"
 SITE_COUNTS_SCHEMA = "year_month string, site_id string, count bigint"
 EDGE_SCHEMA = "year_month string, username string, node_id string"
 
@@ -124,39 +127,38 @@ def start_event_ingest(raw: DataFrame, activity_out: str, rejects_out: str, chec
     return _start(raw, checkpoint, handle, trigger, "event_ingest")
 
 
+def ratings_table(path: str) -> FoldedTable:
+    """The live ratings: of each rating, the latest time."""
+    return FoldedTable(path, RATINGS_SCHEMA, rt.merge_ratings)
+
+
 def start_ratings(raw: DataFrame, ratings_out: str, checkpoint: str, weights=DEFAULT_WEIGHTS,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Keep the implicit-ratings table current: one row per rating key, latest time.
+    """Keep the implicit ratings current: one row per rating key, latest time.
 
-    A batch's ratings are merged into the months they touch with ``max(ts)``, a fold that
-    gives the same table whatever the batch boundaries, record order or replays.
+    Each batch adds its own ratings to :func:`ratings_table` and rewrites nothing.  The current rows are
+    the same whatever the batch boundaries, record order or replays.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = rt.build_ratings(
-            ev.activities_from_records(spread_small_input(batch), rt.RATED_COLUMNS), weights)
-        delta = materialize(delta)
-        if delta.isEmpty():
-            return
-        spark = batch.sparkSession
-        if not sinks.table_exists(spark, ratings_out):
-            sinks.write_table(delta, ratings_out, ["year_month"], rt.RATING_KEY)
-            return
-        existing = sinks.touched_partitions(
-            spark.read.schema(RATINGS_SCHEMA).parquet(ratings_out), delta, ["year_month"])
-        merged = materialize(rt.merge_ratings(existing, delta))
-        sinks.write_table(merged, ratings_out, ["year_month"], rt.RATING_KEY)
+        activity = ev.activities_from_records(spread_small_input(batch), rt.RATED_COLUMNS)
+        ratings_table(ratings_out).add(rt.build_ratings(activity, weights), batch_id)
 
     return _start(raw, checkpoint, handle, trigger, "ratings")
 
 
+def site_counts_table(path: str) -> FoldedTable:
+    """The live site counts: of each site and month, the largest, as they only grow."""
+    return FoldedTable(path, SITE_COUNTS_SCHEMA, lambda rows: rows.groupBy(*sites.SITE_KEY).agg(F.max("count").alias("count")))
+
+
 def start_site_counts(raw: DataFrame, stored: DataFrame, counts_out: str, checkpoint: str,
                       trigger: dict | None = None, spread: int | None = None) -> StreamingQuery:
     """Keep monthly interest counts per site current, seeded by the stored counts.
 
     The running count lives in Spark's checkpointed state (one row per month and site),
-    so a restart neither loses nor double-counts a batch.  Each batch's updated keys are
-    written with the stored count added, replacing those keys in the counts table.  With
-    ``spread`` the records are spread round-robin over that many tasks before decoding.
+    so a restart neither loses nor double-counts a batch.  Each batch adds the sites that it changed,
+    with the stored count included, to :func:`site_counts_table`.  With ``spread`` the records are
+    spread round-robin over that many tasks before decoding.
     """
     if spread:
         raw = raw.repartition(spread)
@@ -169,26 +171,64 @@ def start_site_counts(raw: DataFrame, stored: DataFrame, counts_out: str, checkp
     seed = sites.stored_counts(stored)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         current = batch.join(seed, sites.SITE_KEY, "left").select(
             *sites.SITE_KEY,
             (F.col("n") + F.coalesce(F.col("stored"), F.lit(0))).cast("bigint").alias("count"),
         )
-        sinks.upsert_table(spark, counts_out, current, sites.SITE_KEY, partition_by=["year_month"])
+        site_counts_table(counts_out).add(current, batch_id)
 
     return _start(counts, checkpoint, handle, trigger, "site_counts", output_mode="update")
 
 
+# Folders that each copy of the latest actions is split into.
+LATEST_BUCKETS = 64
+
+
+def latest_activity_tables(path: str, buckets: int = LATEST_BUCKETS) -> dict[str, FoldedTable]:
+    """The live latest actions, stored by document (``node_id``) and by user (``username``).
+
+    A bucket of a table holds all actions on some documents, or of some users; see :func:`bucket_of`.
+    """
+    def fold_for(key: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: act.latest_activity(rows).withColumn("bucket", bucket_of(F.col(key), buckets))
+
+    return {key: FoldedTable(f"{path}/{name}", f"{LATEST_SCHEMA}, bucket int", fold_for(key), "bucket")
+            for key, name in (("node_id", "by_node"), ("username", "by_user"))}
+
+
+def bucket_of(key: Column, buckets: int = LATEST_BUCKETS) -> Column:
+    """The bucket of a document or user in its copy of the latest actions."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def start_latest_activity(raw: DataFrame, out: str, checkpoint: str, buckets: int = LATEST_BUCKETS,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Keep each user's most recent action on each document current, for lookups by document or by user.
+
+    An event that arrives late never replaces a later action, and a replayed batch changes nothing.  Both
+    copies get every batch; after a failure between the two, the replay completes the second.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest = materialize(act.latest_activity(ev.activities_from_records(
+            spread_small_input(batch), ["node_id", "username", "activity_type", "event_id", "ts"])))
+        for table in latest_activity_tables(out, buckets).values():
+            table.add(latest, batch_id)
+
+    return _start(raw, checkpoint, handle, trigger, "latest_activity")
+
+
 def start_trending(raw: DataFrame, snapshots_out: str, checkpoint: str,
                    window: str = "20 seconds", slide: str = "10 seconds",
                    watermark: str = "20 seconds", trigger: dict | None = None,
-                   kafka: dict | None = None, spread: int | None = None) -> StreamingQuery:
+                   kafka: dict | None = None, spread: int | None = None,
+                   counts_out: str | None = None) -> StreamingQuery:
     """Sliding per-document counts on event time, one snapshot message per closed window.
 
     Windows close when the watermark passes their end; later events for a closed window
     are dropped.  Each batch's snapshots go to its own ``batch_id`` partition and, with
     ``kafka`` (``topic`` and ``kafka.bootstrap.servers``), to a Kafka topic without a key.
-    With ``spread`` the records are spread round-robin over that many tasks before decoding.
+    With ``counts_out`` the counts of the closed windows are stored there first, a row for each window
+    and document.  With ``spread`` the records are spread round-robin over that many tasks before decoding.
     """
     if spread:
         raw = raw.repartition(spread)
@@ -196,6 +236,9 @@ def start_trending(raw: DataFrame, snapshots_out: str, checkpoint: str,
     counts = tr.trending_content(activity, window, slide, watermark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if counts_out:
+            batch = materialize(batch)
+            sinks.write_batch(batch, counts_out, batch_id)
         snapshots = materialize(tr.trending_snapshots(batch))
         sinks.write_batch(snapshots, snapshots_out, batch_id)
         _send(snapshots, kafka)
@@ -203,35 +246,60 @@ def start_trending(raw: DataFrame, snapshots_out: str, checkpoint: str,
     return _start(counts, checkpoint, handle, trigger, "trending", output_mode="append")
 
 
+class LiveEdges:
+    """The user-document edges of each month, stored by document and by user in buckets.
+
+    A batch looks up the edges of a few documents and users, and opens only their buckets.
+    """
+
+    def __init__(self, path: str, buckets: int = 256) -> None:
+        self.buckets = buckets
+        self.tables = {key: FoldedTable(f"{path}/{name}", f"{EDGE_SCHEMA}, part string", self._fold_for(key), "part")
+                       for key, name in (("node_id", "by_node"), ("username", "by_user"))}
+
+    def _part(self, key: str) -> Column:
+        bucket = F.pmod(F.xxhash64(key), F.lit(self.buckets))
+        return F.concat_ws("-", F.coalesce("year_month", F.lit("none")), bucket)
+
+    def _fold_for(self, key: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: gi.user_node_edges(rows).withColumn("part", self._part(key))
+
+    def add(self, edges: DataFrame, batch_id: int) -> None:
+        for table in self.tables.values():
+            table.add(edges, batch_id)
+
+    def of(self, wanted: DataFrame, key: str) -> DataFrame:
+        """Edges of the months and documents (``key='node_id'``) or users (``'username'``) in ``wanted``."""
+        wanted = wanted.select("year_month", key).distinct()
+        parts = {part for (part,) in wanted.select(self._part(key)).distinct().toLocalIterator()}
+        return self.tables[key].read(wanted.sparkSession, parts).join(
+            wanted, ["year_month", key], "left_semi").select(*gi.EDGE_COLUMNS)
+
+
 def start_related_nodes(raw: DataFrame, edges_out: str, messages_out: str, checkpoint: str,
-                        k: int = 10, trigger: dict | None = None,
-                        kafka: dict | None = None) -> StreamingQuery:
+                        k: int = 10, trigger: dict | None = None, kafka: dict | None = None,
+                        min_users: int = 3) -> StreamingQuery:
     """Per batch of interest events: add the edges, then publish up to ``k`` related documents.
 
-    The edge table is partitioned by month; edges that it does not hold yet are appended, so
-    stored files stay as they are and a replay adds nothing.  The related documents are then
-    computed against the months' full edge sets.  The message goes to the batch's partition of
-    ``messages_out`` and, with ``kafka``, to a Kafka topic without a key.
+    Edges go to :class:`LiveEdges`.  Paths lead from the batch's documents to their users and on to the
+    documents of these, so a batch reads the edges of the documents and users that it touches, not those
+    of its months.  The message goes to the batch's partition of ``messages_out`` and, with ``kafka``,
+    to a Kafka topic without a key.
     """
+    edges = LiveEdges(edges_out)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         delta = materialize(
             ev.interesting_events(ev.activities_from_records(
                 spread_small_input(batch), [*gi.EDGE_COLUMNS, "activity_type"])).select(*gi.EDGE_COLUMNS)
         )
         if delta.isEmpty():
             return
-        new_edges = gi.user_node_edges(delta)
-        if sinks.table_exists(spark, edges_out):
-            old = sinks.touched_partitions(
-                spark.read.schema(EDGE_SCHEMA).parquet(edges_out), new_edges, ["year_month"])
-            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in gi.EDGE_COLUMNS]
-            new_edges = materialize(new_edges.alias("new").join(old.alias("old"), same, "left_anti"))
-        sinks.write_table(new_edges, edges_out, ["year_month"], ["username", "node_id"], mode="append")
-        months = spark.read.schema(EDGE_SCHEMA).parquet(edges_out).join(
-            delta.select("year_month").distinct(), "year_month", "left_semi"
-        )
-        message = materialize(gi.interesting_nodes_of(delta, months, k))
+        edges.add(delta, batch_id)
+        starts = materialize(gi.path_starts(delta, edges.of(delta, "node_id")))
+        theirs = materialize(edges.of(starts, "username"))
+        targets = gi.popular_targets(theirs, edges.of(theirs, "node_id"), min_users)
+        message = materialize(gi.ends_of_paths(starts, targets, k))
         sinks.write_batch(message, messages_out, batch_id)
         _send(message, kafka)
 
@@ -246,8 +314,9 @@ def start_retrain_on_command(control: DataFrame, ratings_path: str, models_out:
 
     The model is trained once per batch, on the ratings of the month of the batch's latest
     retrain command, by ``train(ratings, model_path)``, which returns the grid report.
-    One run row per retrain goes to ``runs_out``; if ``train`` finds too few ratings (a
-    ``ValueError``), the row has the reason and no model.  Other commands are ignored.
+    ``ratings_path`` is the :func:`ratings_table`, which need not exist yet.  One run row per retrain
+    goes to ``runs_out``; if ``train`` finds too few ratings (a ``ValueError``), the row has the reason
+    and no model.  Other commands are ignored.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -261,9 +330,7 @@ def start_retrain_on_command(control: DataFrame, ratings_path: str, models_out:
         if latest is None or latest["m"] is None:
             return
         month = latest["m"]
-        ratings = rt.select_ratings(
-            spark.read.schema(RATINGS_SCHEMA).parquet(ratings_path), month, TRAINING_TYPES
-        )
+        ratings = rt.select_ratings(ratings_table(ratings_path).read(spark, {month}), month, TRAINING_TYPES)
         model_path = f"{models_out}/batch_id={batch_id}"
         try:
             report = train(ratings, model_path)
@@ -291,7 +358,7 @@ def start_entity_extraction(raw: DataFrame, content: Callable[[], DataFrame], ga
     ``mentions_by_type`` (the mentions, clustered by document and by type) and
     ``notices`` (one ``{"nodeId": ...}`` per processed document, even with no mentions),
     all in the batch's ``batch_id`` partition.  :func:`current_mentions` folds them so
-    that the latest processing of a version replaces earlier ones.
+    that a document's newest version replaces the others, and its latest processing earlier ones.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         updates = materialize(ev.content_updates(ev.activities_from_records(spread_small_input(batch))))
@@ -329,12 +396,13 @@ def start_entity_extraction(raw: DataFrame, content: Callable[[], DataFrame], ga
 
 
 def current_mentions(spark: SparkSession, out: str) -> DataFrame:
-    """Mentions of each processed document version from its latest processing batch."""
+    """Mentions in the newest processed version of each document, from its latest processing batch."""
     processed = sinks.read_or_empty(
         spark, f"{out}/processed", "node_id string, node_version int, status string, batch_id bigint"
     )
     mentions = sinks.read_or_empty(spark, f"{out}/mentions_by_node", f"{en.MENTION_SCHEMA}, batch_id bigint")
-    newest = processed.groupBy("node_id", "node_version").agg(F.max("batch_id").alias("batch_id"))
+    newest = processed.groupBy("node_id").agg(F.max(F.struct("node_version", "batch_id")).alias("last")).select(
+        "node_id", "last.*")
     return mentions.join(newest, ["node_id", "node_version", "batch_id"], "left_semi").select(
         *en.MENTION_COLUMNS
     )

@@ -90,8 +90,19 @@ def test_hot_keys_dealt_over_tasks_give_the_same_rows(spark):
         assert sorted(split.collect(), key=str) == sorted(whole.collect(), key=str)
 
     hot = edges.where("node_id = 'hot'").select("node_id", "username")
-    parts = gi.join_in_parts(hot, hot.withColumnRenamed("username", "other"), ["node_id"], 2)
-    assert parts.count() == 16 * 16
+    other = hot.withColumnRenamed("username", "other")
+    assert gi.join_in_parts(hot, other, ["node_id"], 2).count() == 16 * 16
+
+
+def test_no_block_holds_many_pairs_of_a_hot_key(spark):
+    left = spark.range(2000).selectExpr("if(id < 1900, 'hot', 'cold') AS node_id", "id AS user")
+    right = spark.range(1000).selectExpr("if(id < 990, 'hot', 'cold') AS node_id", "id AS other")
+    sides = gi.blocks_of_pairs(left, right, ["node_id"], part_rows=100)
+    block = ["node_id", "_left", "_right"]
+    pairs = sides[0].groupBy(*block).count().join(
+        sides[1].groupBy(*block).count().withColumnRenamed("count", "others"), block).selectExpr("count * others AS n").collect()
+    assert sum(n for (n,) in pairs) == 1900 * 990 + 100 * 10
+    assert len(pairs) == 19 * 10 + 1 and max(n for (n,) in pairs) < 2 * 100 * 100
 
 
 def test_co_visitors_symmetric(spark):

@@ -1,10 +1,14 @@
 """Result tables: partition-replacing writes, upserts and messages."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from docpulse.plans.logs import read_month_edges, write_popular_content
 from docpulse.session import broadcast_if_small, row_count_at_most
 from docpulse.sources import sinks
+from docpulse.sources.folded import FoldedTable
+from docpulse.sources.sinks import partition_values
 
 SCHEMA = "year_month string, node_id string, count long"
 
@@ -75,3 +79,49 @@ def test_upsert_keeps_rows_of_the_null_partition(spark, scratch):
         sinks.upsert_table(spark, path, spark.createDataFrame(rows, schema), ["month", "site"], partition_by=["month"])
     stored = spark.read.schema(schema).parquet(path).select("month", "site", "n")
     assert sorted(map(tuple, stored.collect()), key=str) == [("201601", "a", 2), (None, "a", 1), (None, "b", 3)]
+
+
+def test_merge_opens_only_the_months_it_changes(spark, scratch):
+    schema = "year_month string, site_id string, count long"
+    path = f"{scratch}/table"
+    rows = [("201601", "a", 1), ("201602", "a", 1), (None, "a", 1)]
+    sinks.write_table(spark.createDataFrame(rows, schema), path, ["year_month"])
+    damage(f"{path}/year_month=201601")
+    change = spark.createDataFrame([("201602", "a", 5), (None, "b", 2)], schema)
+    sinks.upsert_table(spark, path, change, ["year_month", "site_id"], partition_by=["year_month"])
+    got = spark.read.schema(schema).parquet(path).where("year_month = '201602' or year_month is null").select(
+        "year_month", "site_id", "count").collect()
+    assert sorted(map(tuple, got), key=str) == [("201602", "a", 5), (None, "a", 1), (None, "b", 2)]
+
+
+def damage(folder):
+    """Overwrite the data files in ``folder`` with text that is no Parquet file, made up for the test."""
+    names = [n for n in os.listdir(folder) if n.endswith(".parquet")]
+    for name in names:
+        os.remove(f"{folder}/.{name}.crc")
+        with open(f"{folder}/{name}", "w") as file:
+            file.write("not a table")
+    assert names
+
+
+def test_folded_table_adds_folds_and_opens_only_what_it_needs(spark, scratch):
+    schema = "year_month string, site_id string, count long"
+    table = FoldedTable(f"{scratch}/folded", schema, lambda rows: rows.groupBy("year_month", "site_id").agg(
+        F.max("count").alias("count")), batches_per_span=2)
+    assert table.read(spark).count() == 0
+    want = {}
+    batches = [[("201601", "a", 1), (None, "a", 1)], [("201601", "a", 3)], [("201602", "b/c =1", 1)], [("201601", "a", 2)],
+               [("201602", "b/c =1", 4), (None, "a", 2)], []]
+    for batch_id, rows in enumerate(batches):
+        # Every batch is replayed.
+        for _ in range(2):
+            table.add(spark.createDataFrame(rows, schema), batch_id)
+        for month, site, count in rows:
+            want[month, site] = max(count, want.get((month, site), 0))
+        assert {(r.year_month, r.site_id): r["count"] for r in table.read(spark).collect()} == want
+    folded = partition_values(spark, f"{scratch}/folded/folded", ["year_month", "upto"])
+    assert sorted(folded, key=str) == [("201601", "1"), ("201601", "2"), ("201602", "2"), (None, "1")]
+    # What was folded is not opened again, nor is another month.
+    damage(f"{scratch}/folded/changes/year_month=201601/span=0")
+    damage(f"{scratch}/folded/folded/year_month=201602/upto=2")
+    assert table.read(spark, {"201601"}).count() == 1

@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from docpulse.operators import content as ct
 from docpulse.operators import entities as en
 from docpulse.operators import events as ev
@@ -97,7 +99,7 @@ def test_ratings_stream_equals_batch(spark, odd_events, scratch):
     drop_last_commit(f"{out}/ck")
     stream = read_event_stream(spark, source, max_files_per_trigger=1)
     jobs.run_until_done(jobs.start_ratings(stream, f"{out}/ratings", f"{out}/ck", trigger=TO_END))
-    got = spark.read.schema(jobs.RATINGS_SCHEMA).parquet(f"{out}/ratings").select(*rt.RATING_COLUMNS)
+    got = jobs.ratings_table(f"{out}/ratings").read(spark).select(*rt.RATING_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(rt.build_ratings(ev.activities_from_records(odd_events)))
 
 
@@ -110,7 +112,7 @@ def test_site_counts_stream_equals_merge(spark, odd_events, data_dir, scratch):
     jobs.run_until_done(jobs.start_site_counts(stream(), stored, f"{out}/counts", f"{out}/ck", TO_END))
     link_files(files, source, 3)
     jobs.run_until_done(jobs.start_site_counts(stream(), stored, f"{out}/counts", f"{out}/ck", TO_END))
-    got = spark.read.schema(jobs.SITE_COUNTS_SCHEMA).parquet(f"{out}/counts").select("year_month", "site_id", "count")
+    got = jobs.site_counts_table(f"{out}/counts").read(spark).select("year_month", "site_id", "count")
     want = sites.merge_site_counts(ev.interesting_events(ev.activities_from_records(odd_events)), stored)
     assert rows_of_spark(got) == rows_of_spark(want)
 
@@ -200,9 +202,11 @@ def test_related_nodes_job_publishes_per_batch(spark, scratch):
         stream = read_event_stream(spark, f"{scratch}/source", max_files_per_trigger=1)
         jobs.run_until_done(jobs.start_related_nodes(stream, f"{out}/edges", f"{out}/messages", f"{out}/ck",
                                                      trigger=TO_END))
-        stored.append(set(spark.read.parquet(f"{out}/edges").inputFiles()))
+        stored.append(set(spark.read.parquet(f"{out}/edges/by_user/changes").inputFiles()))
     # New edges are added beside the stored ones.
-    assert stored[0] < stored[1] and spark.read.parquet(f"{out}/edges").count() == 7
+    assert stored[0] < stored[1]
+    for table in jobs.LiveEdges(f"{out}/edges").tables.values():
+        assert table.read(spark).count() == 7
     messages = {r.batch_id: r.value for r in spark.read.parquet(f"{out}/messages").collect()}
     assert messages[0] == '{"nodes":["d1"]}'
     edges = spark.createDataFrame([("201601", u, n) for n, _, u in first + second],
@@ -223,7 +227,7 @@ def test_retrain_on_command(spark, scratch):
     rows = [("201602", "activity.documentlibrary.file-liked", f"u{u}", f"n{(u * 7 + i) % 11}", 10.0,
              dt.datetime(2016, 2, 1) + dt.timedelta(milliseconds=u * 37 + i * 101))
             for u in range(12) for i in range(6)]
-    spark.createDataFrame(rows, jobs.RATINGS_SCHEMA).write.partitionBy("year_month").parquet(ratings_path)
+    jobs.ratings_table(ratings_path).add(spark.createDataFrame(rows, jobs.RATINGS_SCHEMA), 0)
     control = spark.createDataFrame(
         [(0, dt.datetime(2016, 1, 27), '{"msg":"buildRecommender"}'),
          (1, dt.datetime(2016, 2, 27), '{"msg":"buildRecommender","x":1}'),
@@ -245,3 +249,64 @@ def test_retrain_on_command(spark, scratch):
     assert len(runs) == 1 and runs[0].year_month == "201602"
     model, users, _ = rec.load_recommender(spark, runs[0].model_path)
     assert model.userFactors.count() == users.join(model.userFactors, users.user_code == model.userFactors.id).count()
+
+
+def test_retrain_command_before_the_first_rating_is_put_on_record(spark, scratch):
+    import datetime as dt
+
+    from docpulse.plans.live import _train
+    from docpulse.streaming.source import read_control_stream
+
+    control = spark.createDataFrame([(0, dt.datetime(2016, 1, 27), '{"msg":"buildRecommender"}')],
+                                    tables.SCHEMAS[tables.CONTROL_MESSAGES])
+    control.coalesce(1).write.parquet(f"{scratch}/control")
+    jobs.run_until_done(jobs.start_retrain_on_command(
+        read_control_stream(spark, f"{scratch}/control"), f"{scratch}/ratings", f"{scratch}/models", f"{scratch}/runs",
+        f"{scratch}/ck", _train, TO_END))
+    (run,) = spark.read.parquet(f"{scratch}/runs").collect()
+    assert run.year_month == "201601" and run.reason
+
+
+def test_only_the_newest_version_of_a_document_keeps_its_mentions(spark, scratch):
+    # Invented processing of one document: version 1, then version 2, then version 2 again.
+    for batch, version, entity in ((0, 1, "Ada"), (1, 2, "Bob"), (2, 2, "Cleo")):
+        mention = spark.createDataFrame([("n1", version, "PERSON", entity, 0, 3, 1.0, "", 1)], en.MENTION_SCHEMA)
+        jobs.sinks.write_batch(mention, f"{scratch}/mentions_by_node", batch)
+        processed = spark.createDataFrame([("n1", version, "ok")], "node_id string, node_version int, status string")
+        jobs.sinks.write_batch(processed, f"{scratch}/processed", batch)
+    assert [r.entity for r in jobs.current_mentions(spark, scratch).collect()] == ["Cleo"]
+
+
+def test_latest_activity_stream_equals_batch_in_both_copies(spark, odd_events, scratch):
+    from docpulse.operators.activity import latest_activity
+
+    files = flat_dir(spark, odd_events, scratch, 4)
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    # The latest records arrive first, so early actions must not replace later ones.
+    link_files(files[::-1], source, 3)
+
+    def run():
+        stream = read_event_stream(spark, source, max_files_per_trigger=1)
+        jobs.run_until_done(jobs.start_latest_activity(stream, f"{out}/latest", f"{out}/ck", buckets=3, trigger=TO_END))
+
+    run()
+    drop_last_commit(f"{out}/ck")
+    link_files(files[::-1], source, 4)
+    run()
+    want = latest_activity(ev.activities_from_records(odd_events))
+    copies = jobs.latest_activity_tables(f"{out}/latest", 3)
+    for table in copies.values():
+        assert rows_of_spark(table.read(spark).drop("bucket")) == rows_of_spark(want)
+    user = want.where("username is not null").first().username
+    (bucket,) = spark.range(1).select(jobs.bucket_of(F.lit(user), 3)).first()
+    found = copies["username"].read(spark, {bucket}).where(F.col("username") == user).drop("bucket")
+    assert rows_of_spark(found) == rows_of_spark(want.where(F.col("username") == user))
+
+
+def test_trending_counts_are_stored_for_each_window(spark, scratch):
+    invented_records(spark, scratch, "0", [("n1", 1, "u1"), ("n1", 2, "u2"), ("n2", 3, "u1"), ("n3", 400, "u1")])
+    stream = read_event_stream(spark, f"{scratch}/source")
+    jobs.run_until_done(jobs.start_trending(stream, f"{scratch}/snapshots", f"{scratch}/ck", trigger=TO_END,
+                                            counts_out=f"{scratch}/counts"))
+    counts = spark.read.parquet(f"{scratch}/counts").collect()
+    assert {(r.node_id, r["count"]) for r in counts} == {("n1", 2), ("n2", 1)}
