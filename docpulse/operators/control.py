@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docpulse.functions.jsonx import field, field_type, parse_json_object
+from docpulse.functions.jsonx import parse_json_object
 from docpulse.vocabulary import RETRAIN_COMMAND
 
 
@@ -16,8 +16,8 @@ def decode_control_commands(control: DataFrame, retrain_command: str = RETRAIN_C
     string, else null.  ``action`` is ``retrain`` for exactly ``retrain_command`` (case
     matters, extra fields are allowed), else ``ignore``.
     """
-    obj = parse_json_object(F.col("value"))
-    command = F.when(field_type(obj, "msg") == "STRING", field(obj, "msg"))
+    message = parse_json_object(F.col("value"), ["msg"], "variant")["msg"]
+    command = F.when(F.schema_of_variant(message) == "STRING", F.try_variant_get(message, "$", "string"))
     decoded = control.select("msg_offset", "arrived_at", command.alias("command"))
     action = F.when(F.col("command") == retrain_command, F.lit("retrain")).otherwise(F.lit("ignore"))
     return decoded.withColumn("action", action)

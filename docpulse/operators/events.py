@@ -3,9 +3,9 @@
 The chain is ``repair_payloads -> decode_events -> resolve_node_ids ->
 normalize_activities``.  Every step is a stateless projection, so the same functions
 serve a batch table and a streaming source.  The payload schema is fixed: unknown
-fields are ignored and never change the output columns.  Each payload is parsed into a
-VARIANT as sent, and if that fails from its first ``{``; fields are read from that parse,
-all inside the JVM.  Jobs name the columns they need, so that no other field is read.
+fields are ignored and never change the output columns.  Each payload is parsed as sent, and
+if that fails from its first ``{``, all inside the JVM.  Jobs name the columns they need, so
+that no other field is read.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docpulse.functions.ids import node_id_from_page, strip_version_suffix
-from docpulse.functions.jsonx import field, parse_json_object
+from docpulse.functions.jsonx import parse_json_object, text_list, whole_number
 from docpulse.functions.time import utc_month
 from docpulse.vocabulary import ACTIVITY_EVENT_CLASS, DEFAULT_WEIGHTS, INTEREST_TYPES, UPDATED
 
@@ -35,10 +35,10 @@ def _tail_from_brace(value: Column) -> Column:
     return F.when(F.instr(value, "{") > 0, F.substr(value, F.instr(value, "{")))
 
 
-def _with_parse(raw: DataFrame) -> DataFrame:
-    """Add ``_whole`` (the value parsed as sent) and ``_tail`` (parsed from its first '{')."""
-    whole = parse_json_object(F.col("value"))
-    tail = F.when(whole.isNull(), parse_json_object(_tail_from_brace(F.col("value"))))
+def _with_parse(raw: DataFrame, names: Iterable[str] = ()) -> DataFrame:
+    """Add ``_whole`` (the fields of the value as sent) and ``_tail`` (those from its first '{')."""
+    whole = parse_json_object(F.col("value"), names)
+    tail = F.when(F.col("_whole").isNull(), parse_json_object(_tail_from_brace(F.col("value")), names))
     return raw.withColumn("_whole", whole).withColumn("_tail", tail)
 
 
@@ -72,33 +72,28 @@ def decode_events(raw: DataFrame, event_class: str = ACTIVITY_EVENT_CLASS,
     ``page`` come from it.  Values are copied, never trimmed or case-folded.  With ``only``
     no other fields are read and returned.
     """
-    parsed = _with_parse(raw).withColumn("_obj", F.coalesce("_whole", "_tail"))
+    names = {
+        "event_class": "@class", "activity_type": "type", "txn_id": "txnId", "site_id": "siteId",
+        "username": "username", "node_type": "nodeType", "event_ms": "timestamp", "node_id_raw": "nodeId",
+        "mime_type": "mimeType", "paths": "paths", "title": "activityData", "page": "activityData",
+    }
+    if only is not None:
+        wanted = set(only)
+        names = {column: name for column, name in names.items() if column in wanted}
+    parsed = _with_parse(raw, dict.fromkeys(["@class", *names.values()])).withColumn("_obj", F.coalesce("_whole", "_tail"))
     obj = F.col("_obj")
-    event_cls = field(obj, "@class")
     status = (
         F.when(obj.isNull(), F.lit("rejected"))
-        .when(event_cls.isNull() | (event_cls != F.lit(event_class)), F.lit("other_class"))
+        .when(obj["@class"].isNull() | (obj["@class"] != F.lit(event_class)), F.lit("other_class"))
         .otherwise(F.lit("ok"))
     )
     ok = F.col("status") == "ok"
-    activity_data = field(obj, "activityData")
-    fields = {
-        "event_class": event_cls,
-        "activity_type": field(obj, "type"),
-        "txn_id": field(obj, "txnId"),
-        "site_id": field(obj, "siteId"),
-        "username": field(obj, "username"),
-        "node_type": field(obj, "nodeType"),
-        "event_ms": field(obj, "timestamp", "bigint"),
-        "node_id_raw": field(obj, "nodeId"),
-        "mime_type": field(obj, "mimeType"),
-        "paths": field(obj, "paths", "array<string>"),
-        "title": F.get_json_object(activity_data, "$.title"),
-        "page": F.get_json_object(activity_data, "$.page"),
+    read = {
+        "event_ms": whole_number, "paths": text_list,
+        "title": lambda data: F.get_json_object(data, "$.title"),
+        "page": lambda data: F.get_json_object(data, "$.page"),
     }
-    if only is not None:
-        wanted = set(only)
-        fields = {name: expr for name, expr in fields.items() if name in wanted}
+    fields = {column: read.get(column, lambda text: text)(obj[name]) for column, name in names.items()}
     passthrough = [c for c in keep if c in raw.columns]
     decoded = F.struct(
         F.col("status"), *[F.when(ok, expr).alias(name) for name, expr in fields.items()]
@@ -214,12 +209,9 @@ def activity_feed(raw: DataFrame, shape: str = "whole") -> DataFrame:
     if shape == "wrapped":
         value = F.to_json(F.struct(value.alias("msg")))
     elif shape == "cut":
-        obj = F.coalesce(parse_json_object(value), parse_json_object(_tail_from_brace(value)))
-        value = F.to_json(F.struct(
-            field(obj, "nodeId").alias("nodeId"),
-            field(obj, "activityData").alias("path"),
-            field(obj, "type").alias("type"),
-        ))
+        names = ["nodeId", "activityData", "type"]
+        obj = F.coalesce(parse_json_object(value, names), parse_json_object(_tail_from_brace(value), names))
+        value = F.to_json(F.struct(obj["nodeId"].alias("nodeId"), obj["activityData"].alias("path"), obj["type"].alias("type")))
     elif shape != "whole":
         raise ValueError(f"unknown feed shape {shape!r}")
     return raw.select(*RECORD_KEY, value.alias("value"))

@@ -17,9 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # A JSON object with a repeated key is still valid JSON; accept it (the last value wins)
-    # instead of treating the payload as undecodable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Let Spark remove checkpoint files of frames that are no longer referenced, so long-lived
     # live jobs do not fill the shared folder with per-batch checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -100,6 +100,6 @@ def test_edges_read_no_other_event_fields(spark, data_dir):
     from docpulse.plans.events import event_user_node_edges
 
     plan = event_user_node_edges(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().toString()
-    assert "['nodeId']" in plan
-    for name in ("$.title", "txnId", "mimeType", "['paths']"):
+    assert "StructField(nodeId," in plan
+    for name in ("$.title", "StructField(txnId", "StructField(mimeType", "StructField(paths"):
         assert name not in plan

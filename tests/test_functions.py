@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from docpulse.functions.ids import node_id_from_page, strip_version_suffix
-from docpulse.functions.jsonx import is_json_object
+from docpulse.functions.jsonx import is_json_object, parse_json_object
 from docpulse.functions.time import utc_month
 from docpulse.vocabulary import DOCUMENT_PAGE_PREFIX, FOLDER_PAGE_PREFIX
 
@@ -63,6 +63,16 @@ def test_json_objects(spark, values):
     assert evaluate(spark, values, is_json_object) == [python_is_object(v) for v in values]
 
 
+def test_json_objects_that_other_parsers_disagree_on(spark):
+    right = ['{"a":1,"a":2}', '{"a":{"x":1,"x":2}}', '{"a":' + "[" * 3000 + "]" * 3000 + "}", '{"a":' + "1" * 3000 + "}",
+             ' \n{"a":"]"}\t', '{"a":1E5}', "{}"]
+    wrong = ['{"a":1}]', '{"a":1}] x', '{"a":1},{"a":2}', '{"a":1}}', '{"a":NaN}', '{"a":01}', "{'a':1}", '{"a":1,}',
+             '{"a":1}\u00a0', '{"a":"x"}/**/', "{a:1}", '{"a":.5}', "null", "[{}]", "", None]
+    assert evaluate(spark, right + wrong, is_json_object) == [True] * len(right) + [False] * len(wrong)
+    fields = evaluate(spark, ['{"a":1,"a":"2","b":[1,{"c":null}]}'], lambda v: parse_json_object(v, ["a", "b", "c"]))
+    assert fields[0][:3] == ("2", '[1,{"c":null}]', None)
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.integers(min_value=0, max_value=4_102_444_800_000), min_size=1, max_size=40))
 def test_utc_month(spark, millis):
