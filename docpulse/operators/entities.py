@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import math
+import itertools
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -150,50 +151,87 @@ def load_weights(weights: DataFrame) -> dict[tuple[str, str], dict[str, int]]:
     return model
 
 
-def sequence_tagger(model: dict[tuple[str, str], dict[str, int]]) -> Callable[[str], list[tuple]]:
-    """A tagger for :func:`tag_entities_with` that labels the words of a line together.
+class SequenceTagger:
+    """Labels the words of many lines at once with a model from :func:`load_weights`.
 
     A label scores the weights of its word, the word before, the case of its first letter and the label
     before.  The labels of a line are those with the highest total; ties go to the label that sorts first.
     The probability of a mention compares its label with the others at its place, between the same neighbours,
     with 100 points as one unit of log-odds.
     """
-    labels = sorted({label for by_label in model.values() for label in by_label})
-
-    def scores(feature: str, value: str) -> list[int]:
-        found = model.get((feature, value), {})
-        return [found.get(label, 0) for label in labels]
-
-    start, after = scores("label", "START"), [scores("label", label) for label in labels]
-    places = range(len(labels))
-
-    def tag(line: str) -> list[tuple]:
-        words, begins, ends = tokens_of(line)
-        if not words or not labels:
-            return []
-        local, best, back = [], [], []
-        for i, word in enumerate(words):
-            parts = [scores("word", word), scores("shape", "upper" if word[0].isupper() else "lower")]
-            if i:
-                parts.append(scores("before", words[i - 1]))
-            local.append([sum(p) for p in zip(*parts)])
-            if i:
-                back.append([max(places, key=lambda p: best[-1][p] + after[p][k]) for k in places])
-                best.append([best[-1][back[-1][k]] + after[back[-1][k]][k] + local[i][k] for k in places])
-            else:
-                best.append([start[k] + local[0][k] for k in places])
-        path = [max(places, key=lambda k: best[-1][k])]
-        for step in reversed(back):
-            path.append(step[path[-1]])
-        path.reverse()
-        found = []
-        for i, label in enumerate(path):
-            if labels[label] not in ENTITY_LABELS:
-                continue
-            before = after[path[i - 1]] if i else start
-            here = [before[k] + local[i][k] + (after[k][path[i + 1]] if i + 1 < len(path) else 0) for k in places]
-            probability = 1 / sum(math.exp((score - here[label]) / 100) for score in here)
-            found.append((words[i], ENTITY_LABELS[labels[label]], begins[i], ends[i], probability))
-        return found
-
-    return tag
+
+    def __init__(self, model: dict[tuple[str, str], dict[str, int]]) -> None:
+        self.model = model
+        self.labels = sorted({label for by_label in model.values() for label in by_label})
+        self.types = np.array([ENTITY_LABELS.get(label) for label in self.labels], object)
+        self.start = self.scores("label", ["START"])[0]
+        self.after = self.scores("label", self.labels)
+
+    def scores(self, feature: str, values: Iterable[str]) -> np.ndarray:
+        """The weights of each value of a feature, a column for each label."""
+        found = [self.model.get((feature, value), {}) for value in values]
+        return np.array([[f.get(label, 0) for label in self.labels] for f in found], np.int64).reshape(-1, len(self.labels))
+
+    def __call__(self, lines: Iterable[str]) -> pd.DataFrame:
+        """``(line, entity, entity_type, begin, end, probability)``; ``line`` is the place of the line."""
+        cut = [tokens_of(line) for line in lines]
+        sizes = np.array([len(words) for words, _, _ in cut], np.int64)
+        words, begins, ends = (np.array([*itertools.chain.from_iterable(c[k] for c in cut)], kind)
+                               for k, kind in enumerate((object, np.int64, np.int64)))
+        labels = self._labels(words, sizes) if len(words) and self.labels else (np.zeros(0, np.int64), np.zeros(0))
+        named = np.flatnonzero(pd.notna(self.types[labels[0]]))
+        return pd.DataFrame({
+            "line": np.repeat(np.arange(len(sizes)), sizes)[named], "entity": words[named],
+            "entity_type": self.types[labels[0][named]], "begin": begins[named], "end": ends[named],
+            "probability": labels[1][named]})
+
+    def _labels(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The label of each word and its probability."""
+        codes, distinct = pd.factorize(words)
+        shapes = self.scores("shape", ["upper" if word[0].isupper() else "lower" for word in distinct])
+        local = (self.scores("word", distinct) + shapes)[codes]
+        first = (np.cumsum(sizes) - sizes)[sizes > 0]
+        inner = np.ones(len(words), bool)
+        inner[first] = False
+        inner = np.flatnonzero(inner)
+        local[inner] += self.scores("before", distinct)[codes[inner - 1]]
+        # All lines go on by one word together; the longest come first, so that the others drop out at the end.
+        sizes = sizes[sizes > 0]
+        order = np.argsort(-sizes, kind="stable")
+        first, sizes = first[order], sizes[order]
+        going = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")
+        best, back = self.start + local[first], np.zeros(local.shape, np.int64)
+        path = np.zeros(len(words), np.int64)
+        for step in range(1, sizes[0]):
+            ended = slice(going[step], going[step - 1])
+            path[first[ended] + step - 1] = best[ended].argmax(1)
+            total = best[:going[step], :, None] + self.after
+            at = first[:going[step]] + step
+            back[at] = total.argmax(1)
+            best = total.max(1) + local[at]
+        path[first[:len(best)] + sizes[0] - 1] = best.argmax(1)
+        for step in range(sizes[0] - 1, 0, -1):
+            at = first[:going[step]] + step
+            path[at - 1] = back[at, path[at]]
+        before = np.broadcast_to(self.start, local.shape).copy()
+        before[inner] = self.after[path[inner - 1]]
+        here = before + local
+        here[inner - 1] += self.after[:, path[inner]].T
+        own = np.take_along_axis(here, path[:, None], 1)
+        return path, 1 / np.exp((here - own) / 100).sum(1)
+
+
+def tag_entities_by_weights(records: DataFrame, model: dict[tuple[str, str], dict[str, int]]) -> DataFrame:
+    """:func:`tag_entities_with` for a :class:`SequenceTagger`, which takes a batch of lines at once."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tagger = SequenceTagger(model)
+        for batch in batches:
+            found = tagger(batch["line"])
+            about = batch.iloc[found["line"]].reset_index(drop=True)
+            yield pd.DataFrame({
+                "node_id": about["node_id"], "node_version": about["node_version"], "entity_type": found["entity_type"],
+                "entity": found["entity"], "begin_offset": about["char_offset"] + found["begin"],
+                "end_offset": about["char_offset"] + found["end"], "probability": found["probability"],
+                "context": "", "count": 1})
+
+    return records.select("node_id", "node_version", "char_offset", "line").mapInPandas(run, MENTION_SCHEMA)

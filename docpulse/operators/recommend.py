@@ -11,21 +11,34 @@ from __future__ import annotations
 
 import itertools
 import math
+import sys
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docpulse.session import materialize
 
+# Tasks run this module's code in Python workers; pickling it by value ships it with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Parameter grid: rank, regularisation and iteration counts; 8 fits in all.
 DEFAULT_GRID = {"rank": (8, 12), "reg_param": (1.0, 10.0), "max_iter": (10, 20)}
 
 # Blocks of users and of items.  The fitted model depends on their number, so it is fixed.
 BLOCKS = 10
 
+# Numbers of the document vectors that tasks get at once, and documents scored together in a task.
+BAND_VALUES = 1 << 22
+ITEMS_AT_ONCE = 2048
+# More than the relative error of a product of two vectors.
+ROUNDING = 1e-12
+
 GRID_SCHEMA = "rank int, reg_param double, max_iter int, validation_rmse double, chosen boolean"
 
 
@@ -139,50 +152,85 @@ def baseline_report(splits: DataFrame, test_rmse: float) -> DataFrame:
     )
 
 
+def _improve(users: pd.DataFrame, items: pd.DataFrame, k: int) -> pd.DataFrame:
+    """``users`` with their ``k`` best unrated documents among those so far and ``items``, longest vectors first.
+
+    No score exceeds the product of both lengths.  A user whose ``k``-th score is above that for the next
+    items is done with, so most items are not scored for most users.
+    """
+    vectors, targets = np.stack(users["vector"]).astype(np.float64), np.stack(items["vector"]).astype(np.float64)
+    lengths, reach = np.linalg.norm(vectors, axis=1), items["length"].to_numpy()
+    nodes, codes = items["node_id"].to_numpy(), items["item_code"].to_numpy()
+    best = [sorted(zip(-np.asarray(s), n)) for s, n in zip(users["scores"], users["nodes"])]
+    least = np.array([-b[k - 1][0] if len(b) == k else -np.inf for b in best])
+    for begin in range(0, len(items), ITEMS_AT_ONCE):
+        part = slice(begin, begin + ITEMS_AT_ONCE)
+        rows = np.flatnonzero(least <= lengths * reach[begin] * (1 + ROUNDING))
+        if not len(rows):
+            break
+        # Products of whole blocks may differ in the last digits, so they only choose what is scored in full.
+        rough = vectors[rows] @ targets[part].T
+        for row, near in zip(rows, rough):
+            slack = ROUNDING * lengths[row] * reach[begin]
+            at = np.flatnonzero((near >= least[row] - slack) & ~np.isin(codes[part], users["seen"].iat[row]))
+            if len(at) > k:
+                at = at[near[at] >= np.partition(near[at], -k)[-k] - 2 * slack]
+            if len(at):
+                scores = (targets[part][at] * vectors[row]).sum(1)
+                best[row] = sorted([*best[row], *zip(-scores, nodes[part][at])])[:k]
+                least[row] = -best[row][k - 1][0] if len(best[row]) == k else -np.inf
+    return users.assign(scores=[[-s for s, _ in b] for b in best], nodes=[[n for _, n in b] for b in best],
+                        reach=np.where(np.isfinite(least), least, -np.inf) / np.maximum(lengths, np.finfo(float).tiny))
+
+
 def recommend(model: ALSModel, users: DataFrame, items: DataFrame, rated: DataFrame,
-              requested: DataFrame, k: int = 5) -> DataFrame:
+              requested: DataFrame, k: int = 5, band_values: int = BAND_VALUES) -> DataFrame:
     """The ``k`` best-predicted documents each requested user has not rated.
 
-    ``rated`` holds ``(username, node_id)`` rows; ``requested`` holds ``username``.  A user
-    who rated ``s`` items needs the model's top ``k + s`` to be sure of ``k`` unrated ones
-    (or all of them).  Users are grouped in bands of ``s`` (powers of two), and each band
-    asks the model for ``k`` plus its band's bound, so a heavy user does not widen the
-    top-N of everyone else.  Ties in score go to the smaller ``node_id``.  The model cuts its
-    list without regard to ties, so a user whose ``k``-th score is also the last in the list is
-    asked for again with twice the length, until it is not or the list holds every item.
+    ``rated`` holds ``(username, node_id)`` rows; ``requested`` holds ``username``.  Ties in score go to
+    the smaller ``node_id``.  Users without a vector in the model have no rows.
+
+    Documents are scored in bands of ``band_values`` numbers at most, the longest vectors first.  Tasks get
+    one band at a time.  A user is asked about in the next band only if it can hold a document as good as
+    the ``k``-th, so short vectors are rarely scored, and the result is still that of scoring them all.
     """
-    wanted = requested.select("username").distinct().join(users, "username")
-    seen = (
-        rated.select("username", "node_id").distinct()
-        .join(wanted.select("username"), "username", "left_semi")
-    )
-    seen_counts = seen.groupBy("username").agg(F.count(F.lit(1)).alias("s"))
-    banded = wanted.join(seen_counts, "username", "left").select(
-        "username", "user_code",
-        F.ceil(F.log2(F.coalesce(F.col("s"), F.lit(0)) + 1)).cast("int").alias("band"),
-    )
-    bands = sorted(r.band for r in banded.select("band").distinct().collect())
-    order = Window.partitionBy("username").orderBy(F.col("score").desc(), F.col("node_id").asc())
-    best = requested.sparkSession.createDataFrame([], "username string, rank int, node_id string, score float")
-    for band in bands:
-        pending, length = banded.where(F.col("band") == band), k + (1 << band)
-        while True:
-            lists = materialize(
-                model.recommendForUserSubset(pending.select("user_code"), length).join(pending, "user_code").select(
-                    "username", "recommendations", (F.size("recommendations") == length).alias("cut"),
-                    F.element_at("recommendations", -1)["rating"].alias("last")))
-            found = lists.select("username", "cut", "last", F.explode("recommendations").alias("r")).select(
-                "username", "cut", "last", F.col("r.item_code").alias("item_code"), F.col("r.rating").alias("score"))
-            ranked = materialize(
-                found.join(items, "item_code").join(seen, ["username", "node_id"], "left_anti")
-                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
-            tied = materialize(
-                ranked.where(F.col("cut") & (F.col("rank") == k) & (F.col("score") == F.col("last"))).select("username"))
-            best = best.unionByName(ranked.join(tied, "username", "left_anti").select(best.columns))
-            if tied.isEmpty():
-                break
-            pending, length = pending.join(tied, "username", "left_semi"), 2 * length
-    return best.withColumn("score", F.col("score").cast("double"))
+    factors = model.itemFactors.select(F.col("id").alias("item_code"), F.col("features").alias("vector"))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    ranked = materialize(factors.join(items, "item_code").select("item_code", "node_id", "vector", length.alias("length")))
+    seen = rated.select("username", "node_id").distinct().join(items, "node_id").groupBy("username").agg(
+        F.collect_list("item_code").alias("seen"))
+    vectors = model.userFactors.select(F.col("id").alias("user_code"), F.col("features").alias("vector"))
+    state = "username string, vector array<float>, seen array<int>, scores array<double>, nodes array<string>, reach double"
+    pending = requested.select("username").distinct().join(users, "username").join(vectors, "user_code").join(
+        seen, "username", "left").select(
+        "username", "vector", F.coalesce("seen", F.array().cast("array<int>")).alias("seen"),
+        F.array().cast("array<double>").alias("scores"), F.array().cast("array<string>").alias("nodes"),
+        F.lit(float("-inf")).alias("reach"))
+    done = requested.sparkSession.createDataFrame([], state)
+    order = [F.desc("length"), "item_code"]
+    left = ranked
+    while True:
+        band = left.orderBy(*order).limit(max(1, band_values // model.rank)).toPandas()
+        if band.empty:
+            break
+
+        def run(batches: Iterator[pd.DataFrame], band: pd.DataFrame = band) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if len(batch):
+                    yield _improve(batch, band, k)
+
+        asked = materialize(pending.mapInPandas(run, state))
+        last = band.iloc[-1]
+        left = ranked.where((F.col("length") < float(last["length"])) | (
+            (F.col("length") == float(last["length"])) & (F.col("item_code") > int(last["item_code"]))))
+        # What is left is at most as long as the last document of the band.
+        open_still = F.col("reach") <= float(last["length"]) * (1 + ROUNDING)
+        done, pending = done.unionByName(asked.where(~open_still)), asked.where(open_still)
+        if pending.isEmpty():
+            break
+    found = F.posexplode(F.arrays_zip("scores", "nodes")).alias("place", "best")
+    return done.unionByName(pending).select("username", found).select(
+        "username", (F.col("place") + 1).alias("rank"), F.col("best.nodes").alias("node_id"), F.col("best.scores").alias("score"))
 
 
 def serve(spark: SparkSession, path: str, rated: DataFrame, requested: DataFrame, k: int = 5) -> DataFrame:

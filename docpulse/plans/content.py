@@ -141,7 +141,7 @@ def entities_by_node(spark: SparkSession, root: str) -> DataFrame:
 def tag_entities_with_model(spark: SparkSession, root: str) -> DataFrame:
     """Entity mentions from the stored sequence model, which looks at a word's neighbours too."""
     model = en.load_weights(tables.tagger_weights(spark, root))
-    return en.tag_entities_with(tx.split_records(texts(spark, root)), lambda: en.sequence_tagger(model))
+    return en.tag_entities_by_weights(tx.split_records(texts(spark, root)), model)
 
 
 def popular_entities_job(spark: SparkSession, root: str) -> DataFrame:

@@ -126,19 +126,44 @@ def test_saved_model_is_the_chosen_grid_point(spark, scratch):
     assert again == pytest.approx(chosen[0].validation_rmse, rel=1e-9)
 
 
-def test_recommendations_with_more_ties_than_the_first_list_holds(spark):
-    from pyspark.sql import functions as F
+class Factors:
+    """A model with given vectors, as lists by code."""
 
-    class EqualScores:
-        """Scores every item alike and lists those with the largest codes."""
+    def __init__(self, spark, users, items):
+        self.rank = len(items[0])
+        self.userFactors, self.itemFactors = (
+            spark.createDataFrame(list(enumerate(rows)), "id int, features array<float>") for rows in (users, items))
 
-        def recommendForUserSubset(self, users, length):
-            codes = F.expr(f"slice(reverse(sequence(0, 39)), 1, {length})")
-            scored = F.transform(codes, lambda c: F.struct(c.alias("item_code"), F.lit(1.5).cast("float").alias("rating")))
-            return users.select("user_code", scored.alias("recommendations"))
 
+def test_recommendations_among_equal_scores(spark):
     users = spark.createDataFrame([("u", 0)], "username string, user_code int")
-    items = spark.createDataFrame([(f"n{i:02d}", i) for i in range(40)], "node_id string, item_code int")
+    items = spark.createDataFrame([(f"n{i:02d}", 39 - i) for i in range(40)], "node_id string, item_code int")
     rated = spark.createDataFrame([("u", "n00")], "username string, node_id string")
-    rows = rec.recommend(EqualScores(), users, items, rated, users.select("username"), k=3).orderBy("rank").collect()
-    assert [(r["rank"], r["node_id"]) for r in rows] == [(1, "n01"), (2, "n02"), (3, "n03")]
+    model = Factors(spark, [[1.5, 0.3]], [[0.7, 0.1]] * 40)
+    for band_values in (6, 10**6):
+        rows = rec.recommend(model, users, items, rated, users.select("username"), 3, band_values).orderBy("rank").collect()
+        assert [(r["rank"], r["node_id"]) for r in rows] == [(1, "n01"), (2, "n02"), (3, "n03")]
+
+
+def test_recommendations_equal_scoring_every_document(spark, monkeypatch):
+    import numpy as np
+
+    random = np.random.default_rng(4)
+    people = random.normal(size=(30, 4)).astype(np.float32)
+    things = (random.normal(size=(200, 4)) * random.lognormal(0, 1.5, (200, 1))).astype(np.float32)
+    people[3], things[50:60] = 0, things[40:50]
+    users = spark.createDataFrame([(f"u{i}", i) for i in range(31)], "username string, user_code int")
+    items = spark.createDataFrame([(f"n{i:03d}", i) for i in range(200)], "node_id string, item_code int")
+    # Invented history: the last user has rated all but two documents.
+    history = {(int(u), int(i)) for u, i in random.integers(0, [29, 200], (900, 2))} | {(29, i) for i in range(198)}
+    rated = spark.createDataFrame([(f"u{u}", f"n{i:03d}") for u, i in history] * 2, "username string, node_id string")
+    model = Factors(spark, people.tolist(), things.tolist())
+    monkeypatch.setattr(rec, "ITEMS_AT_ONCE", 16)
+    want = set()
+    for u, vector in enumerate(people.astype(float)):
+        scores = (things.astype(float) * vector).sum(1)
+        best = sorted((-s, f"n{i:03d}") for i, s in enumerate(scores) if (u, i) not in history)[:5]
+        want |= {(f"u{u}", rank + 1, node) for rank, (_, node) in enumerate(best)}
+    for band_values in (80, 10**6):
+        got = rec.recommend(model, users, items, rated, users.select("username"), 5, band_values).collect()
+        assert {(r.username, r["rank"], r.node_id) for r in got} == want and len(got) == len(want)

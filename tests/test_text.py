@@ -184,14 +184,15 @@ def test_sequence_tagger_finds_the_best_labels():
             score += model["before", line[i - 1]][label] if i else 0
         return score
 
-    tag = en.sequence_tagger(model)
-    for _ in range(50):
-        line = rng.choices(words, k=rng.randint(1, 5))
-        found = {begin: entity_type for _, entity_type, begin, _, _ in tag(" ".join(line))}
+    tag = en.SequenceTagger(model)
+    lines = [rng.choices(words, k=rng.randint(0, 5)) for _ in range(50)]
+    tagged = tag([" ".join(line) for line in lines])
+    for k, line in enumerate(lines):
+        found = {row.begin: row.entity_type for row in tagged[tagged.line == k].itertuples()}
         begins = [sum(len(w) + 1 for w in line[:i]) for i in range(len(line))]
         got = [{"location": "LOCATION", "person": "PERSON", None: "O"}[found.get(b)] for b in begins]
         assert total(line, got) == max(total(line, path) for path in itertools.product(labels, repeat=len(line)))
-    assert tag("") == [] and all(0 < m[4] <= 1 for m in tag("Ada met Ada in Paris"))
+    assert tag([""]).empty and tag([]).empty and tagged.probability.between(0, 1, "right").all()
 
 
 def test_popular_entities(spark):
