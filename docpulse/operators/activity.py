@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNION_COLUMNS = [
@@ -56,6 +56,27 @@ def union_log_and_events(log_rows: DataFrame, events: DataFrame) -> DataFrame:
     return union_activities(log_part.select(*UNION_COLUMNS), event_part.select(*UNION_COLUMNS))
 
 
+def user_retention(activity: DataFrame) -> DataFrame:
+    """How many of the users who are first active in a month are active in each later one.
+
+    ``(cohort, year_month, cohort_users, active_users)``, a row for each month with new users and calendar
+    month from then to the latest one, those without activity too.  Rows without a user are left out.
+    """
+    # A user has one row, with as many months as the calendar; a cohort after that as well.
+    months = activity.where(F.col("username").isNotNull()).groupBy("username").agg(F.collect_set("year_month").alias("months"))
+    counts = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("year_month")).groupBy(
+        "cohort", "year_month").count()
+    cohorts = counts.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct("year_month", "count"))).alias("active"), F.max("year_month").alias("last"))
+    latest = F.max("last").over(Window.partitionBy())
+    calendar = cohorts.withColumn("latest", latest).select("cohort", "active", F.explode(F.sequence(
+        F.to_date("cohort", "yyyyMM"), F.to_date("latest", "yyyyMM"), F.expr("interval 1 month"))).alias("day")
+    ).withColumn("year_month", F.date_format("day", "yyyyMM"))
+    return calendar.select(
+        "cohort", "year_month", F.try_element_at("active", F.col("cohort")).alias("cohort_users"),
+        F.coalesce(F.try_element_at("active", F.col("year_month")), F.lit(0)).cast("long").alias("active_users"))
+
+
 def latest_activity(activity: DataFrame) -> DataFrame:
     """Each user's most recent action on each document.
 

@@ -12,8 +12,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docpulse.operators.interest import join_in_parts
 from docpulse.operators.text import tokens_of
-from docpulse.session import broadcast_if_small, row_count_at_most
+from docpulse.session import broadcast_if_small, materialize, row_count_at_most
 from docpulse.vocabulary import ENTITY_LABELS
 
 # Tasks run this module's code in Python workers; pickling it by value ships it with the
@@ -140,6 +141,23 @@ def popular_entities(mentions: DataFrame, popular_content: DataFrame) -> DataFra
     return totals.withColumn("rank", F.row_number().over(order))
 
 
+def entity_experts(mentions: DataFrame, engagement: DataFrame, k: int = 10) -> DataFrame:
+    """For each entity, the ``k`` users who work with the most documents that name it.
+
+    ``documents`` counts a user's documents that name the entity, however often, ``count`` the rows of
+    ``engagement`` for them, repeated ones too.  Ties go to the larger ``count``, then the smaller name.
+    Rows without a user are left out.
+    """
+    # Both sides are read more than once; tagging texts again would cost more than storing the names.
+    named = materialize(mentions.select("node_id", "entity_type", "entity").distinct())
+    work = materialize(engagement.where(F.col("username").isNotNull()).groupBy("node_id", "username").count())
+    totals = join_in_parts(named, work, ["node_id"]).groupBy("entity_type", "entity", "username").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("count").alias("count"))
+    order = Window.partitionBy("entity_type", "entity").orderBy(F.desc("documents"), F.desc("count"), "username")
+    return totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "entity_type", "entity", "rank", "username", "documents", "count")
+
+
 def load_weights(weights: DataFrame) -> dict[tuple[str, str], dict[str, int]]:
     """A sequence model's ``(feature, value, label, weight)`` rows as label weights per feature value."""
     if not row_count_at_most(weights, MODEL_ROWS):

@@ -13,7 +13,7 @@ from docpulse.operators import content as ct
 from docpulse.operators import entities as en
 from docpulse.operators import events as ev
 from docpulse.operators import text as tx
-from docpulse.operators.popularity import popular_content
+from docpulse.operators.popularity import filter_codes, popular_content
 from docpulse.plans.events import ACTIVITY_SQL, activities
 from docpulse.plans.logs import accepted_rows
 from docpulse.session import run_dir, spread_small_input
@@ -155,6 +155,16 @@ def popular_entities_job(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_table(spark, path, ranked.schema).select(*ranked.columns)
 
 
+def entity_experts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whom to ask about each person, place or organisation in the current documents, stored by entity."""
+    current = ct.extract_text(ct.latest_content_versions(spread_content(spark, root))).where(F.col("status") == "ok")
+    experts = en.entity_experts(en.tag_entities(tx.tokenize(current), tables.gazetteer(spark, root)),
+                                filter_codes(accepted_rows(spark, root)))
+    path = f"{run_dir(spark, 'entity-experts')}/entity_experts"
+    sinks.write_table(experts, path, ["entity_type"], ["entity", "rank"], cluster=True)
+    return sinks.read_table(spark, path, experts.schema).select(*experts.columns)
+
+
 def entity_counts(spark: SparkSession, root: str) -> DataFrame:
     """Mentions per entity and document version, with the first offset."""
     return en.entity_counts(mentions(spark, root))

@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docpulse.operators import activity as act
 from docpulse.operators import interest as gi
 from docpulse.operators import popularity as pop
 from docpulse.session import materialize, run_dir
@@ -195,6 +196,21 @@ FROM accepted WHERE activity_code IN ({_CODES})
 GROUP BY node_id HAVING max(ts) < TIMESTAMP '{REVIEW_DATE:%Y-%m-%d %H:%M:%S}' - INTERVAL {STALE_MONTHS} MONTH
 """
 
+USER_RETENTION_SQL = ACCEPTED_LOG_SQL + f""", active AS (
+  SELECT DISTINCT username, year_month FROM accepted WHERE activity_code IN ({_CODES}) AND username IS NOT NULL
+), cohorts AS (
+  SELECT username, min(year_month) AS cohort FROM active GROUP BY username
+), months AS (
+  SELECT strftime(unnest(generate_series(
+    (SELECT strptime(min(year_month), '%Y%m') FROM active), (SELECT strptime(max(year_month), '%Y%m') FROM active),
+    INTERVAL 1 MONTH)), '%Y%m') AS year_month
+)
+SELECT cohort, m.year_month, count(DISTINCT c.username) AS cohort_users, count(a.username) AS active_users
+FROM cohorts c JOIN months m ON m.year_month >= cohort
+LEFT JOIN active a ON a.username = c.username AND a.year_month = m.year_month
+GROUP BY cohort, m.year_month
+"""
+
 SUGGESTION_BACKTEST_SQL = _INTEREST_SQL + """, suggested AS (
   SELECT DISTINCT year_month, username, node_id FROM interest
   EXCEPT SELECT year_month, username, node_id FROM edges
@@ -440,6 +456,11 @@ def stale_content(spark: SparkSession, root: str, as_of: datetime = REVIEW_DATE,
     return pop.stale_content(accepted_rows(spark, root), as_of, months)
 
 
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users who first engage with content in a month, how many are active in each later month."""
+    return act.user_retention(pop.filter_codes(accepted_rows(spark, root)))
+
+
 def suggestion_backtest_job(spark: SparkSession, root: str) -> DataFrame:
     """How many of each month's suggestions came true in the next month."""
     return gi.suggestion_backtest(materialize(log_edges(spark, root)))

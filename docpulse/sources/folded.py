@@ -18,13 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docpulse.sources.sinks import partition_values, read_or_empty, write_table
+from docpulse.sources.sinks import NULL_PARTITION, partition_values, read_or_empty, write_table
 
 
 @dataclass
@@ -68,17 +66,16 @@ class FoldedTable:
 
     def _rows(self, spark: SparkSession, newest: dict, parts: set | None, before: int | None) -> DataFrame:
         """Folded rows and later changes.  All conditions are on folder names, so Spark lists few folders."""
-        def is_part(value: str | None) -> Column:
-            return F.col(self.part).cast("string").eqNullSafe(F.lit(value))
-
+        name = F.coalesce(F.col(self.part).cast("string"), F.lit(NULL_PARTITION))
         changes = read_or_empty(spark, f"{self.path}/changes", f"{self.schema}, span long")
-        folded = read_or_empty(spark, f"{self.path}/folded", f"{self.schema}, upto long")
         if parts is not None:
-            changes = changes.where(reduce(or_, map(is_part, parts), F.lit(False)))
+            changes = changes.where(name.isin([NULL_PARTITION if p is None else p for p in parts]))
             newest = {part: upto for part, upto in newest.items() if part in parts}
         if before is not None:
             changes = changes.where(F.col("span") < before)
-        since = F.coalesce(*[F.when(is_part(part), F.lit(upto)) for part, upto in newest.items()], F.lit(0))
-        current = [is_part(part) & (F.col("upto") == upto) for part, upto in newest.items()]
-        return changes.where(F.col("span") >= since).drop("span").unionByName(
-            folded.where(reduce(or_, current, F.lit(False))).drop("upto"))
+        if not newest:
+            return changes.drop("span")
+        since = F.try_element_at(F.create_map(*[
+            F.lit(x) for part, upto in newest.items() for x in (NULL_PARTITION if part is None else part, upto)]), name)
+        folded = read_or_empty(spark, f"{self.path}/folded", f"{self.schema}, upto long").where(F.col("upto") == since)
+        return changes.where(F.col("span") >= F.coalesce(since, F.lit(0))).drop("span").unionByName(folded.drop("upto"))

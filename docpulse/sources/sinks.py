@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from docpulse.session import materialize
 
 
+# Spark's name for the folder of rows without a partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -63,7 +67,7 @@ def partition_values(spark: SparkSession, path: str, columns: Sequence[str]) ->
     for status in found or []:
         names = status.getPath().toString().split("/")[-len(columns):]
         values = [unescape(name.split("=", 1)[1]) for name in names]
-        out.append(tuple(None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in values))
+        out.append(tuple(None if v == NULL_PARTITION else v for v in values))
     return out
 
 
@@ -194,7 +198,7 @@ def erase_rows(spark: SparkSession, path: str, schema, gone: Column, month: str
         # A month that held nothing else got no new rows, so it still has the old ones.
         emptied = read_table(spark, path, schema).where(gone).select(month).distinct().collect()
         for (value,) in emptied:
-            name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            name = NULL_PARTITION if value is None else value
             table.limit(0).drop(month).write.mode("overwrite").parquet(f"{path}/{month}={name}")
     return removed, kept
 

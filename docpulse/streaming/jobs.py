@@ -181,7 +181,7 @@ def start_site_counts(raw: DataFrame, stored: DataFrame, counts_out: str, checkp
 
 
 # Folders that each copy of the latest actions is split into.
-LATEST_BUCKETS = 64
+LATEST_BUCKETS = 32
 
 
 def latest_activity_tables(path: str, buckets: int = LATEST_BUCKETS) -> dict[str, FoldedTable]:
@@ -252,7 +252,7 @@ class LiveEdges:
     A batch looks up the edges of a few documents and users, and opens only their buckets.
     """
 
-    def __init__(self, path: str, buckets: int = 256) -> None:
+    def __init__(self, path: str, buckets: int = 32) -> None:
         self.buckets = buckets
         self.tables = {key: FoldedTable(f"{path}/{name}", f"{EDGE_SCHEMA}, part string", self._fold_for(key), "part")
                        for key, name in (("node_id", "by_node"), ("username", "by_user"))}

@@ -13,7 +13,7 @@ CASES = [
         "popular_sites", "site_active_users", "content_type_mix", "content_totals", "ranked_content", "monthly_top_content", "monthly_top_sites",
         "user_node_edges", "node_pair_counts", "co_visitors", "user_node_interest",
         "unseen_node_interest", "user_node_interest_all_time", "node_user_lists", "user_node_lists",
-        "popular_content_messages", "stale_content",
+        "popular_content_messages", "stale_content", "user_retention",
     )
 ] + [
     (events, name) for name in (

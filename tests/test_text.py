@@ -205,3 +205,16 @@ def test_popular_entities(spark):
         "year_month", "rank", "entity", "documents", "count").collect())
     assert got == [("201501", 1, "Ada", 2, 5), ("201501", 2, "Bo", 1, 3), ("201501", 3, "ada", 1, 3),
                    ("201502", 1, "Bo", 1, 1)]
+
+
+def test_entity_experts(spark):
+    # Invented names and work: Ada is named twice in d1, and somebody unknown works with it too.
+    mentions = spark.createDataFrame(
+        [("d1", "person", "Ada"), ("d1", "person", "Ada"), ("d2", "person", "Ada"), ("d2", "location", "Ada"), ("d4", "org", "Acme")],
+        "node_id string, entity_type string, entity string")
+    work = spark.createDataFrame(
+        [("d1", "zoe"), ("d2", "zoe"), ("d1", "bob"), ("d1", "bob"), ("d1", "bob"), ("d2", "amy"), ("d1", None), ("d3", "amy"),
+         ("d1", "Amy")], "node_id string, username string")
+    got = sorted(tuple(r) for r in en.entity_experts(mentions, work, k=3).collect())
+    assert got == [("location", "Ada", 1, "amy", 1, 1), ("location", "Ada", 2, "zoe", 1, 1),
+                   ("person", "Ada", 1, "zoe", 2, 2), ("person", "Ada", 2, "bob", 1, 3), ("person", "Ada", 3, "Amy", 1, 1)]
