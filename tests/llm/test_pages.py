@@ -1,6 +1,7 @@
 import gzip
 import glob
 import hashlib
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -49,6 +50,42 @@ def test_formulas_are_text():
     assert [text for _, text in parse(f"<p>So {formula}, and <math>y</math>.</p>")[1]] == ["So x=1 20 x , and y."]
 
 
+# Made up for the test: what may stand between two paragraphs of an article, and what stands beside one.
+BETWEEN = [
+    "<ul><li><a href=a>First report on fish</a></li><li><a href=b>Second report</a></li><li><a href=c>Third one</a></li></ul>",
+    "<ul><li><a href=a>The report</a>, published in May</li><li><a href=b>The other</a>, published in June</li></ul>",
+    "<p><a href=a>Read the full report of the committee on fish</a></p>",
+    "<table><tr><td><a href=a>One</a></td><td><a href=b>Two</a></td></tr><tr><td><a href=c>Three</a></td></tr></table>",
+    '<div class="section-header"><h2>The second part</h2></div>',
+    '<div class="message"><p>He wrote that all was well.</p></div>',
+    '<aside class="infobox"><p>Born 1920 in Ulm</p><p>Died 1980</p></aside>',
+]
+BESIDE = [
+    '<div class="seitenleiste"><h3>Mehr</h3><p>Andere Artikel, die Sie lesen können</p></div>',
+    '<div id="kommentare"><p>Was für ein guter Artikel, vielen Dank.</p><p>Das finde ich auch.</p></div>',
+    '<div id="zqxkommt"><p>What a wonderful article, thanks.</p><p>Yes.</p></div>',
+    '<div class="related"><ul><li><a href=a>Other story of the day</a></li><li><a href=b>Another</a></li></ul></div>',
+]
+
+
+def test_linked_parts_of_an_article_stay_and_other_parts_go():
+    first, second = (f"<p>{text * 3}</p>" for text in (
+        "An ordinary paragraph of the article with enough words in it to be read, and a few more. ",
+        "The second paragraph follows what stands between the two and says something else, too. "))
+    for between, beside in [(x, "") for x in BETWEEN] + [("", x) for x in BESIDE]:
+        article = f"<h1>Title of it</h1>{first}{between}{second}"
+        page = (f"<html><body><nav><ul><li><a href=/>Home</a></li><li><a href=n>News</a></li></ul></nav>"
+                f"<article>{article}</article>{beside}<footer>&copy; 2020 Me</footer></body></html>")
+        assert trained_extractor()([page])[0] == "\n\n".join(text for _, text in parse(article)[1]), between + beside
+
+
+def test_end_tags_without_a_start_and_deep_pages_take_linear_time():
+    begin = time.process_time()
+    assert parse("<div>" * 20_000 + "</x>" * 200_000 + "end")[1] == [(20_000, "end")]
+    assert parse("<li><b>x" + "<x>" * 50_000 + "<li>" * 50_000)[1] == [(1, "x")]
+    assert time.process_time() - begin < 20
+
+
 def test_main_text_of_layouts_not_trained_on():
     random, right = np.random.default_rng(99), 0
     for _ in range(150):
