@@ -41,12 +41,31 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
+def one_of_each_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     digest: Callable[[Column], Column] = F.md5) -> DataFrame:
+    """The rows of ``docs`` without exact copies, grouped as in :func:`find_exact_duplicates`.
+
+    Of the rows with a text, the one with the largest id stays; of those that share this id too,
+    the one with the largest other values.  So of equal rows one stays, and a text that stands
+    once stays even if its id repeats.  A row without an id stays only if no copy has one.
+    A null text is an empty one.
+    """
+    # The text itself is the key of its group, so it is not carried a second time.
+    others = [docs[c] for c in docs.columns if c not in (id_col, text_col)]
+    others = [F.struct(*others).alias("others")] if others else []
+    text = F.coalesce(docs[text_col], F.lit(""))
+    row = F.struct(docs[id_col].alias("id"), docs[text_col].isNotNull().alias("has_text"), *others)
+    groups = docs.select(digest(text).alias("digest"), text.alias("text"), row.alias("row")).groupBy(
+        "digest", "text").agg(F.max("row").alias("row"))
+    special = {id_col: F.col("row.id"), text_col: F.when(F.col("row.has_text"), F.col("text"))}
+    return groups.select(*[(special[c] if c in special else F.col("row.others").getField(c)).alias(c) for c in docs.columns])
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which of its exact copies stays: the one with the largest id."""
     return find_exact_duplicates(read(spark, root, "documents"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without their exact copies; documents without an id stay."""
-    dropped = find_exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each text, as :func:`one_of_each_text` picks it."""
+    return one_of_each_text(docs)

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,32 +35,35 @@ def rotation(size: int) -> np.ndarray:
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``(vec_id, vector)`` of the vectors that can be compared.
 
-    Left out are rows without an id, vectors that are null or zero or hold a null or a value
-    that is not finite, and vectors of another size than most.
+    Left out are rows without an id and vectors that are null or zero or hold a null or a value
+    that is not finite.
     """
     vector = F.col("vector")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    rows = rows.select(rows[id_col].cast("long").alias("vec_id"), rows[vector_col].cast("array<float>").alias("vector")).where(
+    return rows.select(rows[id_col].cast("long").alias("vec_id"), rows[vector_col].cast("array<float>").alias("vector")).where(
         F.col("vec_id").isNotNull() & vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0))
-    common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size("vector") == (common["size"] if common else 0))
+
+
+def of_one_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, apart for each size of vector."""
+    sizes = pc.list_value_length(batch.column(1))
+    for size in sizes.unique():
+        yield batch.filter(pc.equal(sizes, size))
 
 
 def encode_vectors(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, vector, signs, length, fit)``: packed signs and the numbers for estimates."""
+    """``(vec_id, size, vector, signs, length, fit)``: packed signs and the numbers for estimates."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            plain = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
+        for part in (p for batch in batches for p in of_one_size(batch)):
+            plain = part.column(1).flatten().to_numpy().reshape(part.num_rows, -1)
             length = np.linalg.norm(plain.astype(np.float64), axis=1)
             turned = (plain / length[:, None]).astype(np.float32) @ rotation(plain.shape[1])
             yield pa.RecordBatch.from_pydict({
-                "vec_id": batch.column(0), "vector": [v.tobytes() for v in plain],
+                "vec_id": part.column(0), "size": np.full(len(plain), plain.shape[1], np.int32), "vector": [v.tobytes() for v in plain],
                 "signs": [s.tobytes() for s in np.packbits(turned > 0, axis=1)], "length": length,
                 "fit": np.abs(turned).sum(1).astype(np.float64) / plain.shape[1] ** 0.5})
 
-    return vectors.mapInArrow(run, "vec_id long, vector binary, signs binary, length double, fit double")
+    return vectors.mapInArrow(run, "vec_id long, size int, vector binary, signs binary, length double, fit double")
 
 
 def search(candidates: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -101,7 +105,8 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 20, id_col: str
 
     Queries are the rows for which ``is_query``, a condition on ``vec_id``, holds; every other
     vector is a candidate.  ``score`` is the inner product of the original vectors in double
-    precision; ties go to the smaller id.  With fewer candidates, all are returned.
+    precision; ties go to the smaller id.  With fewer candidates, all are returned.  Vectors
+    are compared with those of their own size.
 
     Blocks of queries meet blocks of candidates, each pair in a task of its own, so no task
     or broadcast grows with the table.  Unusable vectors take no part, see ``usable_vectors``.
@@ -115,8 +120,8 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 20, id_col: str
         every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
         return frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int")).withColumn(other, every)
 
-    candidates = blocks(codes, "block", n_blocks, "query_block", n_query_blocks).groupBy("block", "query_block")
-    asked = blocks(queries, "query_block", n_query_blocks, "block", n_blocks).groupBy("block", "query_block")
+    candidates = blocks(codes, "block", n_blocks, "query_block", n_query_blocks).groupBy("size", "block", "query_block")
+    asked = blocks(queries, "query_block", n_query_blocks, "block", n_blocks).groupBy("size", "block", "query_block")
     found = candidates.cogroup(asked).applyInPandas(
         lambda left, right: search(left, right, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -221,7 +221,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that are not toxic by the threshold of their language."""
+    """Documents that are not toxic by the threshold of their language.
+
+    Each row is judged by its own text, also where ids repeat or are null.
+    """
     network = fit_toxicity(docs, read(spark, root, "labels"))
-    toxic = score_toxicity(docs, network).where("toxic").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", "lang")
+    return score_toxicity(rows, network, id_col="row").where("not toxic").select("row.*")

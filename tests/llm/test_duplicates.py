@@ -92,6 +92,15 @@ def test_dropping_exact_duplicates_keeps_the_columns(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, None}
 
 
+def test_exact_duplicates_are_dropped_by_row(spark):
+    long = "x" * 2_000_000
+    rows = [(1, "a", "en", "s", 1), (1, "b", "en", "s", 1), (1, "b", "en", "s", 1), (2, "a", "en", "s", 1), (None, "a", "en", "s", 1),
+            (3, None, "en", "s", 1), (None, None, "en", "s", 1), (4, long, None, None, None), (5, long, None, None, None)]
+    kept = drop_exact_duplicates(spark, spark.createDataFrame(rows, DOCUMENT), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[1], rows[3], rows[5], rows[8]], key=str)
+    assert drop_exact_duplicates(spark, spark.createDataFrame([], DOCUMENT), "").collect() == []
+
+
 def test_dropping_near_duplicates_keeps_documents_without_an_id(spark):
     text = "a b c d e f g"
     rows = [(1, text, "en", "s", 1), (2, text, "en", "s", 1), (None, text, None, "s", 1), (None, None, None, "s", 1)]

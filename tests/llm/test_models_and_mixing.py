@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from docpulse.llm.nearest_vectors import nearest_vectors
 from docpulse.llm.source_mixing import mix_sources, repeat_by_mix
-from docpulse.llm.toxicity import fit_toxicity, held_out, score_toxicity
+from docpulse.llm.toxicity import drop_toxic, fit_toxicity, held_out, score_toxicity
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -34,6 +34,18 @@ def test_toxicity_on_held_out_documents(spark):
     assert score_toxicity(odd.limit(0), network).collect() == []
 
 
+def test_toxic_documents_are_dropped_by_row(spark, scratch):
+    # Made-up words; "zurk" is the toxic one.
+    rows = [(k, f"w{k % 50} w{k % 7} w{k % 11} " + "zurk zurk" * (k % 2), "en", "s", 1) for k in range(600)]
+    labels = spark.createDataFrame([(k, 0, k % 2) for k in range(600)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    odd = [(1000, "w1 w2 w3", "en", "s", 1), (1000, "w1 zurk zurk", "en", "s", 1), (None, "w4 zurk zurk", None, "s", 1),
+           (None, "w4 w5", None, None, None), (None, None, None, None, None)]
+    kept = drop_toxic(spark, spark.createDataFrame(rows + odd, DOCUMENT), scratch)
+    assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[::2], odd[0], *odd[3:]], key=str)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b", "en")], "doc_id long, text string, lang string")
     network = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
@@ -58,6 +70,13 @@ def test_nearest_vectors_match_brute_force(spark):
         hits += len(set(best) & set(own.vec_id))
         assert own["rank"].tolist() == list(range(1, 11)) and np.allclose(own.score, scores[own.vec_id], rtol=1e-12)
     assert hits >= 0.98 * len(found)
+    shorter = spark.createDataFrame([(k, v[:8].tolist(), 0) for k, v in enumerate(vectors[:60], 5001)], table.schema)
+    mixed = nearest_vectors(table.union(shorter), F.col("vec_id") % 20 == 0, 10).toPandas()
+    assert mixed[mixed.query_id < 5000].sort_values(["query_id", "rank"]).vec_id.tolist() == found.sort_values(["query_id", "rank"]).vec_id.tolist()
+    own = vectors[:60, :8].astype(float)
+    for query in (5020, 5040, 5060):
+        best = [k + 5001 for k in np.lexsort([np.arange(60), -(own * own[query - 5001]).sum(1)]) if k + 5001 != query][:10]
+        assert len(set(best) & set(mixed[mixed.query_id == query].vec_id)) >= 9
     few = nearest_vectors(table.where("vec_id < 3"), F.col("vec_id") == 0, 10).collect()
     assert [r["rank"] for r in few] == [1, 2]
     assert nearest_vectors(table.limit(0), F.col("vec_id") == 0).collect() == []
