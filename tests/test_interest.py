@@ -141,3 +141,30 @@ def test_interesting_nodes_without_pairs_equals_the_sum_over_pairs(spark):
         for k in (3, 20):
             want = gi.interesting_nodes(gi.related_nodes(delta, edges), k).collect()
             assert gi.interesting_nodes_of(delta, edges, k).collect() == want
+
+
+def shuffles(rows):
+    """Exchanges of the plan that are no broadcasts."""
+    return rows._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "").count("Exchange ")
+
+
+def test_pairs_are_made_without_being_shuffled(spark):
+    edges = gi.user_node_edges(delta(spark)).localCheckpoint()
+    assert shuffles(gi.co_visitors(edges)) == 1
+    assert shuffles(gi.user_node_interest(edges)) == 1
+    assert shuffles(gi.user_node_interest(edges, exclude_seen=True)) == 1
+
+
+def test_interest_of_blocks_that_are_paired_a_few_rows_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(gi, "PAIRS_AT_A_TIME", 5)
+    rng = random.Random(5)
+    rows = sorted({(f"20160{rng.randint(1, 2)}", f"u{rng.randint(0, 9)}", f"d{rng.randint(0, 12)}") for _ in range(70)})
+    edges = spark.createDataFrame(rows, "year_month string, username string, node_id string")
+    touched = {}
+    for month, user, node in rows:
+        touched.setdefault((month, user), set()).add(node)
+    want = [(u, node, v, m) for (m, u), own in touched.items() for (month, v), theirs in touched.items()
+            if m == month and u != v and own & theirs for node in theirs]
+    assert sorted(map(tuple, gi.user_node_interest(edges, part_rows=20).collect())) == sorted(want)
+    unseen = [row for row in want if row[1] not in touched[row[3], row[0]]]
+    assert sorted(map(tuple, gi.user_node_interest(edges, exclude_seen=True, part_rows=20).collect())) == sorted(unseen)
