@@ -168,3 +168,8 @@ def test_interest_of_blocks_that_are_paired_a_few_rows_at_a_time(spark, monkeypa
     assert sorted(map(tuple, gi.user_node_interest(edges, part_rows=20).collect())) == sorted(want)
     unseen = [row for row in want if row[1] not in touched[row[3], row[0]]]
     assert sorted(map(tuple, gi.user_node_interest(edges, exclude_seen=True, part_rows=20).collect())) == sorted(unseen)
+
+
+def test_related_pairs_are_made_without_being_shuffled(spark):
+    d = delta(spark)
+    assert shuffles(gi.related_nodes(d, gi.user_node_edges(d))) == 1
