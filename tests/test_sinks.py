@@ -125,3 +125,12 @@ def test_folded_table_adds_folds_and_opens_only_what_it_needs(spark, scratch):
     damage(f"{scratch}/folded/changes/year_month=201601/span=0")
     damage(f"{scratch}/folded/folded/year_month=201602/upto=2")
     assert table.read(spark, {"201601"}).count() == 1
+
+
+def test_rows_written_where_made_replace_their_months(spark, scratch):
+    path, before = f"{scratch}/made", spark.conf.get(sinks.OPEN_FILES_SETTING)
+    rows = spark.range(20).selectExpr("id", "if(id % 2 = 0, '201601', '201602') AS year_month")
+    sinks.write_where_made(rows, path, ["year_month"])
+    sinks.write_where_made(rows.where("id = 3"), path, ["year_month"])
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 2, 3, 4, 6, 8, 10, 12, 14, 16, 18]
+    assert spark.conf.get(sinks.OPEN_FILES_SETTING) == before
