@@ -1,16 +1,18 @@
 """Document text to records and tokens with exact offsets.
 
 Offsets need a running sum over the pieces of one text.  Computing that with a window
-would shuffle every record by document; instead each text is cut in an Arrow-batched
-pandas UDF that returns the pieces with their offsets, and Spark explodes them.  A
+would shuffle every record by document; instead each text is cut in Arrow-batched
+Python that returns the pieces with their offsets, and Spark explodes them.  A
 document's text never leaves the task that read it.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -35,6 +37,9 @@ TOKEN_TYPE = T.StructType([
 # A token is a maximal run of letters (L), marks (M) and decimal digits (Nd).
 TOKEN_PATTERN = regex.compile(r"[\p{L}\p{M}\p{Nd}]+")
 
+# Tokens after which a task passes on those it has, before it reads the next text.
+TOKENS_AT_A_TIME = 50_000
+
 # Characters trimmed from both ends of a record: code points up to U+0020.
 TRIMMED = "".join(chr(c) for c in range(0x21))
 
@@ -85,22 +90,33 @@ def split_records(docs: DataFrame, delimiter: str = "\n") -> DataFrame:
     ).select("node_id", "node_version", "r.byte_offset", "r.char_offset", "r.line")
 
 
-@F.pandas_udf(TOKEN_TYPE)
-def _tokenize(texts: pd.Series) -> pd.DataFrame:
-    tokens, begins, ends = zip(*texts.map(tokens_of)) if len(texts) else ((), (), ())
-    return pd.DataFrame({"token": list(tokens), "begin_offset": list(begins), "end_offset": list(ends)})
+def token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of each text, passed on whenever those at hand are many."""
+    for batch in batches:
+        first, lists, size = 0, ([], [], []), 0
+        for at, text in enumerate(batch["text"], 1):
+            for found, values in zip(lists, tokens_of(text.as_py())):
+                found.append(values)
+            size += len(lists[0][-1] or ())
+            if size >= TOKENS_AT_A_TIME or at == batch.num_rows:
+                about = batch.slice(first, at - first)
+                yield pa.RecordBatch.from_arrays(
+                    [about["node_id"], about["node_version"], pa.array(lists[0], pa.list_(pa.string())),
+                     *(pa.array(offsets, pa.list_(pa.int64())) for offsets in lists[1:])],
+                    ["node_id", "node_version", *TOKEN_TYPE.names])
+                first, lists, size = at, ([], [], []), 0
 
 
 def tokenize(docs: DataFrame) -> DataFrame:
     """One row per token of each text, with code-point offsets (end exclusive).
 
-    The UDF returns three parallel arrays per text (cheap to move through Arrow); Spark
-    zips and explodes them.
+    Python returns three parallel arrays per text (cheap to move through Arrow); Spark
+    zips and explodes them.  A task holds the tokens of few texts at a time, however many it reads.
     """
-    cut = _tokenize(F.col("text"))
-    return docs.select(
-        "node_id", "node_version",
-        F.explode(F.arrays_zip(cut["token"], cut["begin_offset"], cut["end_offset"])).alias("t"),
+    keys = [docs.schema["node_id"], docs.schema["node_version"]]
+    return docs.select("node_id", "node_version", "text").mapInArrow(
+        token_batches, T.StructType([*keys, *TOKEN_TYPE.fields])).select(
+        "node_id", "node_version", F.explode(F.arrays_zip("token", "begin_offset", "end_offset")).alias("t"),
     ).select(
         "node_id", "node_version",
         F.col("t.token").alias("token"),

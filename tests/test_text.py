@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import pyarrow as pa
 import regex
 
 from docpulse.operators import content as ct
@@ -218,3 +219,13 @@ def test_entity_experts(spark):
     got = sorted(tuple(r) for r in en.entity_experts(mentions, work, k=3).collect())
     assert got == [("location", "Ada", 1, "amy", 1, 1), ("location", "Ada", 2, "zoe", 1, 1),
                    ("person", "Ada", 1, "zoe", 2, 2), ("person", "Ada", 2, "bob", 1, 3), ("person", "Ada", 3, "Amy", 1, 1)]
+
+
+def test_tokens_are_passed_on_before_all_texts_are_read(monkeypatch):
+    monkeypatch.setattr(tx, "TOKENS_AT_A_TIME", 3)
+    batch = pa.RecordBatch.from_pydict({"node_id": list("abcde"), "node_version": [1] * 5,
+                                        "text": ["one two", "three", None, "four", "five"]})
+    parts = [part.to_pydict() for part in tx.token_batches(iter([batch]))]
+    assert [part["node_id"] for part in parts] == [["a", "b"], ["c", "d", "e"]]
+    assert [part["token"] for part in parts] == [[["one", "two"], ["three"]], [None, ["four"], ["five"]]]
+    assert parts[0]["begin_offset"] == [[0, 4], [0]]
