@@ -155,6 +155,20 @@ def test_pairs_are_made_without_being_shuffled(spark):
     assert shuffles(gi.user_node_interest(edges, exclude_seen=True)) == 1
 
 
+def test_part_size_reaches_the_blocks_and_no_unused_places_are_made(spark, monkeypatch):
+    asked, shared_keys = [], gi.shared_keys
+
+    def noted(left, right, places=False, part_rows=None):
+        asked.append((places, part_rows))
+        return shared_keys(left, right, places, part_rows)
+
+    monkeypatch.setattr(gi, "shared_keys", noted)
+    edges = gi.user_node_edges(delta(spark))
+    gi.co_visitors(edges, part_rows=7)
+    gi.related_nodes(edges, edges, part_rows=8)
+    assert asked == [(False, 7), (False, 8)]
+
+
 def test_interest_of_blocks_that_are_paired_a_few_rows_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(gi, "PAIRS_AT_A_TIME", 5)
     rng = random.Random(5)
