@@ -98,12 +98,12 @@ def entities_by_type(mentions: DataFrame, entity_type: str = "person") -> DataFr
 
 
 def first_tagged_version(mentions: DataFrame) -> DataFrame:
-    """``(node_id, node_version)``: the smallest tagged document and its newest tagged version."""
-    keys = mentions.select("node_id", "node_version")
-    first = keys.agg(F.min("node_id").alias("node_id"))
-    return keys.join(first, "node_id").groupBy("node_id").agg(
-        F.max("node_version").alias("node_version")
-    )
+    """``(node_id, node_version)``: the smallest tagged document and its newest tagged version, from one pass."""
+    version = mentions.schema["node_version"].dataType
+    # A version that is null comes after all others of its document.
+    newest_first = F.struct("node_id", F.col("node_version").isNull(), (-F.col("node_version").cast("bigint")).alias("before"))
+    return mentions.where(F.col("node_id").isNotNull()).agg(F.min(newest_first).alias("first")).where(
+        "first is not null").select("first.node_id", (-F.col("first.before")).cast(version).alias("node_version"))
 
 
 def entities_by_node(mentions: DataFrame, node_id: str | None = None,
@@ -113,7 +113,8 @@ def entities_by_node(mentions: DataFrame, node_id: str | None = None,
     Without arguments the version is the one chosen by :func:`first_tagged_version`.
     """
     if node_id is None:
-        picked = mentions.join(first_tagged_version(mentions), ["node_id", "node_version"], "left_semi")
+        # The version is one row, so the mentions need not be shuffled to find its own.
+        picked = mentions.join(F.broadcast(first_tagged_version(mentions)), ["node_id", "node_version"], "left_semi")
     else:
         picked = mentions.where(F.col("node_id") == node_id)
         if node_version is not None:

@@ -143,6 +143,17 @@ def test_mention_lookups(spark):
     assert people == [("d0", 0), ("d0", 8), ("d0", 12), ("d1", 0), ("d1", 8)]
 
 
+def test_mentions_of_the_first_document_are_found_without_a_shuffle_by_key(spark):
+    rows = [("b", 9, "person", 1), ("a", 2, "place", 7), ("a", 10, "person", 4), ("a", 10, "person", 2), ("a", None, "person", 3),
+            (None, 11, "person", 5)]
+    mentions = spark.createDataFrame(rows, "node_id string, node_version int, entity_type string, begin_offset bigint")
+    found = en.entities_by_node(mentions)
+    assert [tuple(r) for r in found.select("node_id", "node_version", "begin_offset").collect()] == [("a", 10, 2), ("a", 10, 4)]
+    assert "hashpartitioning(node" not in found._jdf.queryExecution().executedPlan().toString()
+    assert en.entities_by_node(mentions.where("node_version is null")).count() == 0
+    assert en.entities_by_node(mentions.limit(0)).count() == 0
+
+
 def test_tagging_with_a_callers_model(spark):
     records = tx.split_records(docs(spark, [TEXT]))
 
