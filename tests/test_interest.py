@@ -187,3 +187,47 @@ def test_interest_of_blocks_that_are_paired_a_few_rows_at_a_time(spark, monkeypa
 def test_related_pairs_are_made_without_being_shuffled(spark):
     d = delta(spark)
     assert shuffles(gi.related_nodes(d, gi.user_node_edges(d))) == 1
+
+
+def interest_of(edges):
+    """The interest table of a set of edges ``(year_month, username, node_id)``, without its co-visitors."""
+    return {(month, u, n) for month, u, shared in edges for m2, v, other in edges for m3, w, n in edges
+            if month == m2 == m3 and u != v == w and shared == other}
+
+
+def random_edges(users, nodes, count):
+    rng = random.Random(7)
+    return sorted({(rng.choice(["201511", "201512", "201601", "201603"]), f"u{int(rng.paretovariate(0.7)) % users}",
+                    f"n{int(rng.paretovariate(0.5)) % nodes}") for _ in range(count)})
+
+
+def test_backtest_of_random_edges(spark):
+    rows = random_edges(40, 150, 400)
+    edges, interest = spark.createDataFrame(rows, "year_month string, username string, node_id string"), interest_of(rows)
+    want = []
+    for month, following in (("201511", "201512"), ("201512", "201601")):
+        now = {(u, n) for m, u, n in rows if m == month}
+        suggested = {(u, n) for m, u, n in interest if m == month} - now
+        new = {(u, n) for m, u, n in rows if m == following and u in {u for u, _ in now}} - now
+        want.append((month, len(suggested), len(new), len(new & suggested)))
+    assert sorted(map(tuple, gi.suggestion_backtest(edges).collect())) == want
+
+
+def shuffled_rows(plan):
+    """Rows that the exchanges of an executed plan have written."""
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_backtest_shuffle_no_suggestions(spark):
+    # One user of all documents and many users of one: each of them is led to every document.
+    rows = [("201511", "u0", f"n{i}") for i in range(300)] + [("201511", f"u{i}", "n0") for i in range(1, 300)]
+    edges = spark.createDataFrame(rows + [("201512", "u1", "n1")], "year_month string, username string, node_id string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job, count in ((gi.suggestion_backtest, 1),):
+            result = job(edges)
+            assert len(result.collect()) == count
+            assert shuffled_rows(result._jdf.queryExecution().executedPlan()) < 20 * len(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
