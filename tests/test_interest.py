@@ -201,9 +201,11 @@ def random_edges(users, nodes, count):
                     f"n{int(rng.paretovariate(0.5)) % nodes}") for _ in range(count)})
 
 
-def test_backtest_of_random_edges(spark):
+def test_all_time_interest_and_backtest_of_random_edges(spark):
     rows = random_edges(40, 150, 400)
     edges, interest = spark.createDataFrame(rows, "year_month string, username string, node_id string"), interest_of(rows)
+    found = [tuple(r) for r in gi.user_node_interest_all_time(edges).collect()]
+    assert sorted(found) == sorted({(u, n) for _, u, n in interest})
     want = []
     for month, following in (("201511", "201512"), ("201512", "201601")):
         now = {(u, n) for m, u, n in rows if m == month}
@@ -219,13 +221,13 @@ def shuffled_rows(plan):
     return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
 
 
-def test_backtest_shuffle_no_suggestions(spark):
+def test_all_time_interest_and_backtest_shuffle_no_suggestions(spark):
     # One user of all documents and many users of one: each of them is led to every document.
     rows = [("201511", "u0", f"n{i}") for i in range(300)] + [("201511", f"u{i}", "n0") for i in range(1, 300)]
     edges = spark.createDataFrame(rows + [("201512", "u1", "n1")], "year_month string, username string, node_id string")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        for job, count in ((gi.suggestion_backtest, 1),):
+        for job, count in ((gi.user_node_interest_all_time, 299 * 300 + 1), (gi.suggestion_backtest, 1)):
             result = job(edges)
             assert len(result.collect()) == count
             assert shuffled_rows(result._jdf.queryExecution().executedPlan()) < 20 * len(rows)
